@@ -7,12 +7,19 @@ columns, so one job answers a whole request table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.numeric import unit
+from cadenza.functions.numeric import dot, unit
+from cadenza.functions.text import query_text
 from cadenza.operators.scaling import weighted_z
-from cadenza.operators.similarity import QUERY_BROADCAST_ROWS, all_pairs_top_k, top_k_for_queries, unit_columns
+from cadenza.operators.similarity import (
+    QUERY_BROADCAST_ROWS,
+    all_pairs_top_k,
+    rank_order,
+    top_k_for_queries,
+    unit_columns,
+)
 from cadenza.schema import DEFAULT_LIST_LENGTH, TRACK_INFO, Z_FEATURES
 
 DIMS = len(Z_FEATURES)
@@ -130,10 +137,6 @@ def profile_recommendations(
     if not stats["users"]:
         return _empty_like(spark, TASTE_SCHEMA)
     side = F.broadcast(qvec) if stats["users"] <= QUERY_BROADCAST_ROWS else qvec
-    from cadenza.functions.numeric import dot
-    from pyspark.sql import Window
-    from cadenza.operators.similarity import rank_order
-
     pairs = vectors.crossJoin(side).withColumn(
         "score", dot([F.col(f"q{i}") for i in range(DIMS)], [F.col(f"u{i}") for i in range(DIMS)])
     )
@@ -164,3 +167,44 @@ def item_neighbors(vectors: DataFrame, k: int = DEFAULT_LIST_LENGTH) -> DataFram
         .join(ids.select(F.col("row_no").alias("dst"), F.col("track_id").alias("neighbor_id")), "dst")
         .select("track_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", F.bround("score", 4).alias("similarity_score"))
     )
+
+
+def holdout_split(likes: DataFrame) -> DataFrame:
+    """(user_id, pos, name, role): the highest position of each user with at
+    least two positions is 'heldout', the rest 'train'."""
+    w = Window.partitionBy("user_id")
+    return (
+        likes.withColumn("_last", F.max("pos").over(w))
+        .withColumn("_count", F.count(F.lit(1)).over(w))
+        .where(F.col("_count") >= 2)
+        .select("user_id", "pos", "name", F.when(F.col("pos") == F.col("_last"), "heldout").otherwise("train").alias("role"))
+    )
+
+
+HOLDOUT_SCHEMA = "user_id long, found boolean, rank int, total int"
+
+
+def holdout_evaluation(split: DataFrame, resolve_training, tracks: DataFrame, vectors: DataFrame, n: int = 20) -> DataFrame:
+    """Leave-last-out hit test per user.
+
+    `split` is `holdout_split(...)`; `resolve_training` maps the training
+    likes to their resolved rows (user_id, pos, track_id, row_no). A user's
+    hit is the smallest rank whose lower-cased name contains the held-out
+    name, stripped and lower-cased, as a literal substring.
+    """
+    train = split.where(F.col("role") == "train")
+    held = split.where(F.col("role") == "heldout").select("user_id", query_text(F.col("name")).alias("_held"))
+    resolved = resolve_training(train)
+    recs = profile_recommendations(user_profiles(resolved, tracks), resolved, vectors, n)
+    hits = (
+        recs.join(held, "user_id")
+        .where(F.col("_held").isNotNull() & F.lower("track_name").contains(F.col("_held")))
+        .groupBy("user_id")
+        .agg(F.min("rank").alias("rank"))
+    )
+    return held.join(hits, "user_id", "left").select(
+        "user_id",
+        F.col("rank").isNotNull().alias("found"),
+        F.col("rank").cast("int").alias("rank"),
+        F.lit(n).cast("int").alias("total"),
+    )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.operators import cleaning, recommend, resolve, scaling
+from cadenza.operators import cleaning, metrics, popularity, recommend, resolve, scaling
 from cadenza.plans.catalog import catalog_for
 from cadenza.schema import CATALOG_COLUMNS, MERGED_CATALOG_COLUMNS, Z_FEATURES
 from cadenza.sources import tables
@@ -68,3 +68,133 @@ def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _seeds(spark, data_dir)
     seeds = resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq)
     return recommend.similar_tracks(requests, seeds, cat.vectors)
+
+
+def _genre_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_genre_requests(spark, tables.table_path(data_dir, "genre_requests"))
+
+
+def _exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_exclusions(spark, tables.table_path(data_dir, "request_exclusions"))
+
+
+def _similar(spark: SparkSession, data_dir: str, weighted: bool = False, one_minus_distance: bool = False, artist: str | None = "artist") -> DataFrame:
+    cat = catalog_for(spark, data_dir)
+    requests = _seeds(spark, data_dir)
+    seeds = resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq, artist=artist)
+    vectors = recommend.scoring_vectors(cat.tracks, weighted=True) if weighted else cat.vectors
+    return recommend.similar_tracks(requests, seeds, vectors, one_minus_distance=one_minus_distance)
+
+
+def knn_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact cosine neighbours scored as one minus cosine distance."""
+    return _similar(spark, data_dir, one_minus_distance=True)
+
+
+def weighted_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Similar tracks by cosine of feature-weighted z-scores."""
+    return _similar(spark, data_dir, weighted=True)
+
+
+def _resolved_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    cat = catalog_for(spark, data_dir)
+    return resolve.resolve_likes(_likes(spark, data_dir), cat.names, cat.grams, cat.gram_freq)
+
+
+def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean z-vector of the tracks each user's likes resolve to."""
+    cat = catalog_for(spark, data_dir)
+    return recommend.user_profiles(_resolved_likes(spark, data_dir), cat.tracks)
+
+
+def taste_profile_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten tracks per user closest to the user's taste profile."""
+    cat = catalog_for(spark, data_dir)
+    resolved = _resolved_likes(spark, data_dir)
+    return recommend.profile_recommendations(recommend.user_profiles(resolved, cat.tracks), resolved, cat.vectors, 10)
+
+
+def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.holdout_split(_likes(spark, data_dir))
+
+
+def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave-last-out test of the taste-profile recommender at 20."""
+    cat = catalog_for(spark, data_dir)
+    split = recommend.holdout_split(_likes(spark, data_dir))
+
+    def resolve_training(train: DataFrame) -> DataFrame:
+        return resolve.resolve_likes(train, cat.names, cat.grams, cat.gram_freq)
+
+    return recommend.holdout_evaluation(split, resolve_training, cat.tracks, cat.vectors, 20)
+
+
+def unresolved_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: positions, located positions and the names not found."""
+    return resolve.unresolved_likes(_likes(spark, data_dir), _resolved_likes(spark, data_dir))
+
+
+def seed_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resolve.seed_genre(_seeds(spark, data_dir), catalog_for(spark, data_dir).tracks)
+
+
+def ambiguous_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resolve.ambiguous_matches(_seeds(spark, data_dir), catalog_for(spark, data_dir).names)
+
+
+def popular_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most popular tracks for each request without a genre, after exclusions."""
+    cat = catalog_for(spark, data_dir)
+    return popularity.popular_top_n(cat.tracks, _genre_requests(spark, data_dir), _exclusions(spark, data_dir))
+
+
+def genre_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most popular tracks of the requested genre, after exclusions."""
+    cat = catalog_for(spark, data_dir)
+    return popularity.genre_top_n(cat.tracks, _genre_requests(spark, data_dir), _exclusions(spark, data_dir))
+
+
+def top_seed_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return popularity.top_seed_per_genre(catalog_for(spark, data_dir).tracks).drop("row_no")
+
+
+def prolific_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return popularity.prolific_artists(catalog_for(spark, data_dir).tracks)
+
+
+def distinct_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return popularity.distinct_genres(catalog_for(spark, data_dir).tracks)
+
+
+def _lists_and_genres(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    requests = _seeds(spark, data_dir)
+    lists = similar_tracks(spark, data_dir)
+    genres = resolve.seed_genre(requests, catalog_for(spark, data_dir).tracks)
+    return requests, lists, genres
+
+
+def genre_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests, lists, genres = _lists_and_genres(spark, data_dir)
+    return metrics.genre_consistency(requests, lists, genres)
+
+
+def similarity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.score_stats(similar_tracks(spark, data_dir))
+
+
+def diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.diversity(_seeds(spark, data_dir), similar_tracks(spark, data_dir))
+
+
+def rec_genre_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, lists, genres = _lists_and_genres(spark, data_dir)
+    return metrics.rec_genre_share(lists, genres)
+
+
+def score_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.score_labels(similar_tracks(spark, data_dir))
+
+
+def seed_list_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests, lists, genres = _lists_and_genres(spark, data_dir)
+    return metrics.seed_list_metrics(requests, lists, genres)
