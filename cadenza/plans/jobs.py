@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.operators import cleaning, metrics, popularity, recommend, resolve, scaling
+from cadenza.operators import cleaning, metrics, popularity, profiling, recommend, reports, resolve, scaling
 from cadenza.plans.catalog import catalog_for
 from cadenza.schema import CATALOG_COLUMNS, MERGED_CATALOG_COLUMNS, Z_FEATURES
 from cadenza.sources import tables
@@ -198,3 +198,92 @@ def score_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_list_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, lists, genres = _lists_and_genres(spark, data_dir)
     return metrics.seed_list_metrics(requests, lists, genres)
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.table_shape(catalog_for(spark, data_dir).lines)
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.null_profile(catalog_for(spark, data_dir).lines)
+
+
+def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.duplicate_counts(catalog_for(spark, data_dir).lines)
+
+
+def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.numeric_summary(catalog_for(spark, data_dir).lines)
+
+
+def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.numeric_summary(catalog_for(spark, data_dir).lines, approx=True)
+
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.approx_distinct_counts(catalog_for(spark, data_dir).lines)
+
+
+def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.genre_counts(catalog_for(spark, data_dir).lines)
+
+
+def head_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.head_preview(catalog_for(spark, data_dir).lines)
+
+
+def range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.range_audit(catalog_for(spark, data_dir).lines)
+
+
+def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.cleaning_report(catalog_for(spark, data_dir).lines)
+
+
+def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.catalog_summary(catalog_for(spark, data_dir).tracks)
+
+
+def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scaling.feature_stats(catalog_for(spark, data_dir).tracks)
+
+
+def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.label_dictionary(catalog_for(spark, data_dir).tracks)
+
+
+def label_encode_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    tracks = catalog_for(spark, data_dir).tracks
+    return profiling.label_encode(tracks, profiling.label_dictionary(tracks))
+
+
+def popularity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.histogram(catalog_for(spark, data_dir).tracks, "track_popularity", 50, with_median=True)
+
+
+def tempo_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.histogram(catalog_for(spark, data_dir).tracks, "tempo", 60)
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.correlation_matrix(catalog_for(spark, data_dir).tracks)
+
+
+def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_correlations(reports.correlation_matrix(catalog_for(spark, data_dir).tracks))
+
+
+def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.box_stats(catalog_for(spark, data_dir).tracks)
+
+
+def density_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.density_by_genre(catalog_for(spark, data_dir).tracks)
+
+
+def grid_mean_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.grid_mean_popularity(catalog_for(spark, data_dir).tracks)
+
+
+def genre_median_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.genre_median_order(catalog_for(spark, data_dir).tracks)
