@@ -22,7 +22,8 @@ def dense_ordinal(df: DataFrame, key: str, out: str = "row_no") -> DataFrame:
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
     if not n:
         return df.withColumn(out, F.lit(None).cast("long")).limit(0)
-    buckets = max(1, min(MAX_BUCKETS, -(-n // ROWS_PER_BUCKET)))
+    parallel = df.sparkSession.sparkContext.defaultParallelism
+    buckets = max(1, min(MAX_BUCKETS, n, max(parallel, -(-n // ROWS_PER_BUCKET))))
     width = max(1, -(-(hi - lo + 1) // buckets))
     with_bucket = df.withColumn("_bucket", F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("long"))
     counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))

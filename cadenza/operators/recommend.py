@@ -208,3 +208,37 @@ def holdout_evaluation(split: DataFrame, resolve_training, tracks: DataFrame, ve
         F.col("rank").cast("int").alias("rank"),
         F.lit(n).cast("int").alias("total"),
     )
+
+
+CLUSTER_REC_SCHEMA = (
+    "query_id long, rank int, track_id string, track_name string, track_artist string, "
+    "playlist_genre string, track_popularity double, distance_to_centroid double"
+)
+
+
+def cluster_recommendations(
+    requests: DataFrame, seeds: DataFrame, tracks: DataFrame, assigned: DataFrame, default_n: int = DEFAULT_LIST_LENGTH
+) -> DataFrame:
+    """Other tracks of each seed's cluster, by distance to the cluster's
+    centroid (not to the seed), then row_no.
+
+    Each cluster is ranked once, cut to the longest list any request wants
+    plus one (the seed may be among them) per partition before the shuffle,
+    and that short ranking is joined to the requests by cluster.
+    """
+    wanted = requests.select("query_id", list_length(default=default_n).alias("_n")).where(F.col("_n") > 0)
+    with_seed = wanted.join(seeds.select("query_id", F.col("track_id").alias("_seed")), "query_id").join(
+        assigned.select(F.col("track_id").alias("_seed"), "cluster"), "_seed"
+    )
+    k = with_seed.agg(F.max("_n")).first()[0]
+    if not k:
+        return requests.sparkSession.createDataFrame([], CLUSTER_REC_SCHEMA)
+    members = assigned.join(tracks.select(*TRACK_INFO, "row_no"), "track_id")
+    w = Window.partitionBy("cluster").orderBy("distance_to_centroid", "row_no")
+    short = members.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.lit(int(k) + 1))
+    pairs = with_seed.join(short, "cluster").where(F.col("track_id") != F.col("_seed"))
+    wq = Window.partitionBy("query_id").orderBy("distance_to_centroid", "row_no")
+    ranked = pairs.withColumn("rank", F.row_number().over(wq)).where(F.col("rank") <= F.col("_n"))
+    return ranked.select(
+        "query_id", F.col("rank").cast("int").alias("rank"), *TRACK_INFO[:4], "track_popularity", "distance_to_centroid"
+    )

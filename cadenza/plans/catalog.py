@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators.cleaning import clean_catalog
 from cadenza.operators.recommend import scoring_vectors
 from cadenza.operators.resolve import catalog_names, gram_frequency, name_grams
 from cadenza.operators.scaling import apply_scaler, fit_scaler
-from cadenza.session import durable
+from cadenza.session import durable, spread
 from cadenza.sources.tables import ingest_export, read_export, table_path
 
 EXPORT = "playlist_tracks"
@@ -38,8 +39,11 @@ _BUILT: dict[tuple[str, str], Catalog] = {}
 
 def build_catalog(spark: SparkSession, export_path: str) -> Catalog:
     """Ingest, clean and scale one export, writing reusable copies."""
-    lines = durable(ingest_export(read_export(spark, export_path)))
-    clean = clean_catalog(lines)
+    # The ingested lines have a short lineage (one scan and a dedup), so they
+    # are kept in memory and recomputed from the export if an executor is lost;
+    # the catalog's longer lineage is cut by writing it to the checkpoint folder.
+    lines = ingest_export(read_export(spark, export_path)).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = durable(spread(clean_catalog(lines)))
     scaler = durable(fit_scaler(clean))
     tracks = durable(apply_scaler(clean, scaler))
     vectors = durable(scoring_vectors(tracks))
@@ -56,3 +60,27 @@ def catalog_for(spark: SparkSession, data_dir: str) -> Catalog:
     if key not in _BUILT:
         _BUILT[key] = build_catalog(spark, path)
     return _BUILT[key]
+
+
+@dataclass
+class Clustering:
+    fit: object  # clustering.KMeansFit
+    centroids: DataFrame  # fitted centres (cluster, c_<feature>...)
+    assigned: DataFrame  # (track_id, cluster, distance_to_centroid)
+
+
+_CLUSTERED: dict[tuple[str, str], Clustering] = {}
+
+
+def clustering_for(spark: SparkSession, data_dir: str, k: int = 8, starts: int = 10) -> Clustering:
+    """The catalog's k-means fit (best of `starts`), fitted on first use."""
+    from cadenza.operators import clustering
+
+    key = (spark.sparkContext.applicationId, table_path(data_dir, EXPORT), k, starts)
+    if key not in _CLUSTERED:
+        tracks = catalog_for(spark, data_dir).tracks
+        fit = clustering.best_fit(tracks, k=k, starts=starts)
+        centroids = clustering.centroid_frame(spark, fit)
+        assigned = durable(clustering.assign_clusters(tracks, centroids))
+        _CLUSTERED[key] = Clustering(fit, centroids, assigned)
+    return _CLUSTERED[key]

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.operators import cleaning, metrics, popularity, profiling, recommend, reports, resolve, scaling
-from cadenza.plans.catalog import catalog_for
+from pyspark.sql import functions as F
+
+from cadenza.operators import cleaning, clustering, metrics, pca, popularity, profiling, recommend, reports, resolve, scaling
+from cadenza.plans.catalog import catalog_for, clustering_for
 from cadenza.schema import CATALOG_COLUMNS, MERGED_CATALOG_COLUMNS, Z_FEATURES
 from cadenza.sources import tables
 
@@ -287,3 +289,50 @@ def grid_mean_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_median_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.genre_median_order(catalog_for(spark, data_dir).tracks)
+
+
+def cluster_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each track's k-means cluster (K = 8, best of 10) and centroid distance."""
+    return clustering_for(spark, data_dir).assigned
+
+
+def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted centroids as member means, with size and inertia."""
+    fitted = clustering_for(spark, data_dir)
+    table = clustering.cluster_centroids(fitted.assigned, catalog_for(spark, data_dir).tracks)
+    return table.select(F.col("cluster").cast("int").alias("cluster"), *[c for c in table.columns if c != "cluster"])
+
+
+def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.cluster_sizes(clustering_for(spark, data_dir).assigned)
+
+
+def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.cluster_profiles(clustering_for(spark, data_dir).assigned, catalog_for(spark, data_dir).tracks)
+
+
+def cluster_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Other tracks of each seed's cluster, nearest to the centroid first."""
+    cat = catalog_for(spark, data_dir)
+    requests = _seeds(spark, data_dir)
+    seeds = resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq, artist=None)
+    return recommend.cluster_recommendations(requests, seeds, cat.tracks, clustering_for(spark, data_dir).assigned)
+
+
+def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest inertia of 10 k-means starts for each K from 2 to 15."""
+    rows = clustering.elbow(catalog_for(spark, data_dir).tracks, list(range(2, 16)))
+    return spark.createDataFrame([(k, float(v)) for k, v in rows], "k int, inertia double")
+
+
+def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First two principal coordinates of every track's z-vector."""
+    tracks = catalog_for(spark, data_dir).tracks
+    comps, _ = pca.components(pca.covariance(tracks))
+    return pca.project(tracks, comps)
+
+
+def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    tracks = catalog_for(spark, data_dir).tracks
+    _, values = pca.components(pca.covariance(tracks))
+    return pca.explained_variance(spark, values)

@@ -18,6 +18,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "cad
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
@@ -44,6 +45,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a shared folder for lineage cuts")
 
 
+# Rows per partition aimed for when spreading a reused table over the cluster.
+ROWS_PER_PARTITION = 500_000
+
+
+def spread(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Round-robin the table over at least one partition per core (more for
+    large tables), so CPU-heavy steps that scan it use the whole cluster."""
+    spark = df.sparkSession
+    if rows is None:
+        rows = df.count()
+    parts = max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION))
+    return df.repartition(parts)
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Write `df` to the checkpoint folder and continue from the written copy.
 
