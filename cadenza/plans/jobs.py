@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from cadenza.operators import cleaning, clustering, metrics, pca, popularity, profiling, recommend, reports, resolve, scaling
+from cadenza.operators import cleaning, clustering, evaluate, metrics, pca, popularity, profiling, recommend, reports, resolve, scaling
 from cadenza.plans.catalog import catalog_for, clustering_for
 from cadenza.schema import CATALOG_COLUMNS, MERGED_CATALOG_COLUMNS, Z_FEATURES
 from cadenza.sources import tables
@@ -336,3 +336,105 @@ def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     tracks = catalog_for(spark, data_dir).tracks
     _, values = pca.components(pca.covariance(tracks))
     return pca.explained_variance(spark, values)
+
+
+def explain_top_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw feature values of each seed against its top similar track."""
+    cat = catalog_for(spark, data_dir)
+    requests = _seeds(spark, data_dir)
+    seeds = resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq)
+    lists = recommend.similar_tracks(requests, seeds, cat.vectors)
+    return evaluate.explain_top_match(lists, seeds, cat.tracks)
+
+
+def profile_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.profile_long(user_profile(spark, data_dir))
+
+
+def _name_requests(tracks: DataFrame, n: int) -> DataFrame:
+    """Seed requests made from catalog tracks, by name only (no artist)."""
+    return tracks.select(
+        F.col("row_no").alias("query_id"), F.col("track_name").alias("name"), F.lit(None).cast("string").alias("artist"), F.lit(n).alias("n")
+    )
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four recommenders compared on each genre's most popular track."""
+    cat = catalog_for(spark, data_dir)
+    top = popularity.top_seed_per_genre(cat.tracks)
+    requests = _name_requests(top, 10)
+    genres = resolve.seed_genre(requests, cat.tracks)
+    seeds = resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq, artist=None)
+    cosine = recommend.similar_tracks(requests, seeds, cat.vectors)
+    knn = recommend.similar_tracks(requests, seeds, cat.vectors, one_minus_distance=True)
+    genre_reqs = top.select(F.col("row_no").alias("query_id"), "playlist_genre").withColumnRenamed("playlist_genre", "genre").withColumn("n", F.lit(10))
+    none = spark.createDataFrame([], "query_id long, track_id string")
+    by_genre = popularity.genre_top_n(cat.tracks, genre_reqs, none)
+    overall = popularity.popular_top_n(cat.tracks, genre_reqs.withColumn("genre", F.lit(None).cast("string")), none)
+    per_seed = (
+        evaluate.model_metrics("popularity", overall, genres, scored=False)
+        .unionByName(evaluate.model_metrics("genre_popularity", by_genre, genres, scored=False))
+        .unionByName(evaluate.model_metrics("content_cosine", cosine, genres, scored=True))
+        .unionByName(evaluate.model_metrics("nearest_neighbors", knn, genres, scored=True))
+    )
+    return evaluate.compare_models(per_seed)
+
+
+def comparison_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.comparison_long(model_comparison(spark, data_dir))
+
+
+def seed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each request resolves and how many tracks it gets at n = 5."""
+    cat = catalog_for(spark, data_dir)
+    requests = _seeds(spark, data_dir)
+    seeds = resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq)
+    lists = recommend.similar_tracks(requests.withColumn("n", F.lit(5)), seeds, cat.vectors)
+    return evaluate.seed_coverage(requests, seeds, lists)
+
+
+def niche_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations for the first track with popularity below 5."""
+    cat = catalog_for(spark, data_dir)
+    niche = evaluate.first_track(cat.tracks, F.col("track_popularity") < 5)
+    requests = _name_requests(niche, 5)
+    seeds = resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq, artist=None)
+    lists = recommend.similar_tracks(requests, seeds, cat.vectors)
+    stats = lists.groupBy("query_id").agg(F.count(F.lit(1)).alias("_c"), F.avg("track_popularity").alias("mean_popularity"))
+    return (
+        niche.select(F.col("row_no").alias("query_id"), F.col("track_id").alias("niche_track_id"))
+        .join(seeds.select("query_id", F.col("track_id").alias("seed_track_id")), "query_id", "left")
+        .join(stats, "query_id", "left")
+        .select(
+            "niche_track_id",
+            "seed_track_id",
+            F.coalesce("_c", F.lit(0)).cast("int").alias("n_results"),
+            "mean_popularity",
+        )
+    )
+
+
+def same_artist_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the top 10 by the seed's own artist, for the two most
+    prolific artists' first tracks."""
+    cat = catalog_for(spark, data_dir)
+    artists = popularity.prolific_artists(cat.tracks).select("track_artist")
+    firsts = (
+        cat.tracks.join(F.broadcast(artists), "track_artist")
+        .groupBy("track_artist")
+        .agg(F.min(F.struct("row_no", "track_name")).alias("_f"))
+        .select("track_artist", F.col("_f.row_no").alias("query_id"), F.col("_f.track_name").alias("name"))
+    )
+    requests = firsts.select("query_id", "name", F.lit(None).cast("string").alias("artist"), F.lit(10).alias("n"))
+    seeds = resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq, artist=None)
+    lists = recommend.similar_tracks(requests, seeds, cat.vectors)
+    shares = (
+        lists.join(firsts.select("query_id", F.col("track_artist").alias("_artist")), "query_id")
+        .groupBy("query_id")
+        .agg((F.count_if(F.col("track_artist") == F.col("_artist")) / F.count(F.lit(1))).alias("same_artist_share"))
+    )
+    return (
+        firsts.join(seeds.select("query_id", F.col("track_id").alias("seed_track_id")), "query_id", "left")
+        .join(shares, "query_id", "left")
+        .select("track_artist", "seed_track_id", "same_artist_share", (F.col("same_artist_share") > 0.5).alias("flagged"))
+    )
