@@ -16,6 +16,7 @@ from cadenza.operators.scaling import weighted_z
 from cadenza.operators.similarity import (
     QUERY_BROADCAST_ROWS,
     all_pairs_top_k,
+    probe_top_k,
     rank_order,
     top_k_for_queries,
     unit_columns,
@@ -160,13 +161,8 @@ def profile_recommendations(
 
 def item_neighbors(vectors: DataFrame, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
     """(track_id, rank, neighbor_id, similarity_score) for every catalog track."""
-    ids = vectors.select("row_no", "track_id")
     pairs = all_pairs_top_k(vectors.select("row_no", *[f"u{i}" for i in range(DIMS)]), k)
-    return (
-        pairs.join(ids.withColumnRenamed("row_no", "src"), "src")
-        .join(ids.select(F.col("row_no").alias("dst"), F.col("track_id").alias("neighbor_id")), "dst")
-        .select("track_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", F.bround("score", 4).alias("similarity_score"))
-    )
+    return _neighbor_table(pairs, vectors)
 
 
 def holdout_split(likes: DataFrame) -> DataFrame:
@@ -242,3 +238,33 @@ def cluster_recommendations(
     return ranked.select(
         "query_id", F.col("rank").cast("int").alias("rank"), *TRACK_INFO[:4], "track_popularity", "distance_to_centroid"
     )
+
+
+def _neighbor_table(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    ids = vectors.select("row_no", "track_id")
+    return (
+        pairs.join(ids.withColumnRenamed("row_no", "src"), "src")
+        .join(ids.select(F.col("row_no").alias("dst"), F.col("track_id").alias("neighbor_id")), "dst")
+        .select("track_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", F.bround("score", 4).alias("similarity_score"))
+    )
+
+
+def approx_item_neighbors(
+    vectors: DataFrame, k: int = DEFAULT_LIST_LENGTH, rows_per_cell: int = 1000, probes: int = 8, seed: int = 7
+) -> DataFrame:
+    """Approximate neighbour table: an inverted file over k-means cells of
+    the unit vectors (about `rows_per_cell` tracks per cell), each track
+    searching its `probes` nearest cells. Work grows as N * probes *
+    rows_per_cell instead of N squared."""
+    from cadenza.operators.clustering import fit_many
+
+    spark = vectors.sparkSession
+    ucols = [f"u{i}" for i in range(DIMS)]
+    n = vectors.count()
+    cells = max(1, min(n, -(-n // rows_per_cell)))
+    fit = fit_many(vectors, [cells], [seed], columns=ucols, max_iter=20, tol=1e-3)[0]
+    norms = (fit.centroids**2).sum(1) ** 0.5
+    rows = [(i, *[float(x / nrm) if nrm > 0 else 0.0 for x in c]) for i, (c, nrm) in enumerate(zip(fit.centroids, norms, strict=True))]
+    centres = spark.createDataFrame(rows, "cell int, " + ", ".join(f"c{i} double" for i in range(DIMS)))
+    pairs = probe_top_k(vectors.select("row_no", *ucols), centres, k, min(probes, cells))
+    return _neighbor_table(pairs, vectors)

@@ -79,17 +79,20 @@ def top_k_for_queries(
 
 
 def _block_top_k(k: int, dims: int):
-    """Per (left block, right block): the k best right rows for each left row."""
+    """Per (left block, right block): the k best right rows for each left row.
+
+    The right side carries its columns under other names (r_row_no, v0..),
+    since both sides come from one table and must not share column names.
+    """
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"src": pd.Series([], dtype="int64"), "dst": pd.Series([], dtype="int64"), "score": pd.Series([], dtype="float64")})
         if left.empty or right.empty:
             return empty
-        ucols = [f"u{i}" for i in range(dims)]
-        lv = left[ucols].to_numpy(dtype=np.float64)
-        rv = right[ucols].to_numpy(dtype=np.float64)
+        lv = left[[f"u{i}" for i in range(dims)]].to_numpy(dtype=np.float64)
+        rv = right[[f"v{i}" for i in range(dims)]].to_numpy(dtype=np.float64)
         lrow = left["row_no"].to_numpy(dtype=np.int64)
-        rrow = right["row_no"].to_numpy(dtype=np.int64)
+        rrow = right["r_row_no"].to_numpy(dtype=np.int64)
         out = []
         for s in range(0, len(lv), SUB_BLOCK):
             sc = lv[s : s + SUB_BLOCK] @ rv.T
@@ -129,7 +132,9 @@ def all_pairs_top_k(vectors: DataFrame, k: int, dims: int = len(Z_FEATURES), n_r
     base = vectors.select(*cols).withColumn("_blk", F.pmod(F.col("row_no"), F.lit(blocks)))
     others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     left = base.select(F.col("_blk").alias("lb"), others.alias("rb"), *cols)
-    right = base.select(others.alias("lb"), F.col("_blk").alias("rb"), *cols)
+    right = base.select(
+        others.alias("lb"), F.col("_blk").alias("rb"), F.col("row_no").alias("r_row_no"), *[F.col(f"u{i}").alias(f"v{i}") for i in range(dims)]
+    )
     partial = (
         left.groupBy("lb", "rb")
         .cogroup(right.groupBy("lb", "rb"))
@@ -137,3 +142,45 @@ def all_pairs_top_k(vectors: DataFrame, k: int, dims: int = len(Z_FEATURES), n_r
     )
     w = Window.partitionBy("src").orderBy(F.desc(F.bround("score", 9)), F.asc("dst"))
     return partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def probe_top_k(
+    vectors: DataFrame,
+    centres: DataFrame,
+    k: int,
+    probes: int,
+    dims: int = len(Z_FEATURES),
+) -> DataFrame:
+    """Approximate all-pairs top-k through an inverted file.
+
+    Each track is filed under its nearest centre (`centres`: cell, c0..c9,
+    unit length) and searches the cells of its `probes` nearest centres.
+    Cells are cut into chunks of at most BLOCK_ROWS tracks and every
+    (cell, chunk) pair is scored as one NumPy matrix product, so no task holds
+    more than one chunk of a large cell. Scores are exact cosines; only
+    neighbours outside the probed cells can be missed.
+    """
+    ucols = [F.col(f"u{i}") for i in range(dims)]
+    ccols = [F.col(f"c{i}") for i in range(dims)]
+    scored = vectors.select("row_no", *ucols).crossJoin(F.broadcast(centres)).withColumn("_d", dot(ucols, ccols))
+    w = Window.partitionBy("row_no").orderBy(F.desc("_d"), "cell")
+    ranked = scored.withColumn("_p", F.row_number().over(w)).where(F.col("_p") <= F.lit(probes)).select("row_no", "cell", "_p", *ucols)
+    home = ranked.where(F.col("_p") == 1).drop("_p")
+    sizes = home.groupBy("cell").agg(F.count(F.lit(1)).alias("_size"))
+    chunks = sizes.select("cell", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(BLOCK_ROWS))).cast("int").alias("_chunks"))
+    right = home.join(F.broadcast(chunks), "cell").select(
+        F.col("cell").alias("lb"),
+        F.pmod(F.col("row_no"), F.col("_chunks")).cast("int").alias("rb"),
+        F.col("row_no").alias("r_row_no"),
+        *[F.col(f"u{i}").alias(f"v{i}") for i in range(dims)],
+    )
+    left = ranked.join(F.broadcast(chunks), "cell").select(
+        F.col("cell").alias("lb"), F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("rb"), "row_no", *ucols
+    )
+    partial = (
+        left.groupBy("lb", "rb")
+        .cogroup(right.groupBy("lb", "rb"))
+        .applyInPandas(_block_top_k(k, dims), "src long, dst long, score double")
+    )
+    wk = Window.partitionBy("src").orderBy(F.desc(F.bround("score", 9)), F.asc("dst"))
+    return partial.withColumn("rank", F.row_number().over(wk)).where(F.col("rank") <= k)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from cadenza.operators import cleaning, clustering, evaluate, metrics, pca, popularity, profiling, recommend, reports, resolve, scaling
 from cadenza.plans.catalog import catalog_for, clustering_for
 from cadenza.schema import CATALOG_COLUMNS, MERGED_CATALOG_COLUMNS, Z_FEATURES
-from cadenza.sources import tables
+from cadenza.session import checkpoint_dir
+from cadenza.sources import csv_files, tables
 
 
 def _seeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,3 +439,43 @@ def same_artist_bias(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(shares, "query_id", "left")
         .select("track_artist", "seed_track_id", "same_artist_share", (F.col("same_artist_share") > 0.5).alias("flagged"))
     )
+
+
+def item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar other tracks of every catalog track (exact)."""
+    return recommend.item_neighbors(catalog_for(spark, data_dir).vectors)
+
+
+def approx_item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate ten nearest tracks of every track via an inverted file."""
+    return recommend.approx_item_neighbors(catalog_for(spark, data_dir).vectors)
+
+
+EXPORT_SCHEMA = (
+    "seed_song string, model string, query_id long, rank int, track_name string, track_artist string, "
+    "playlist_genre string, track_popularity double, similarity_score double"
+)
+
+
+def tagged_lists(requests: DataFrame, lists: DataFrame, model: str = "content_based_cosine") -> DataFrame:
+    """Lists tagged with the request's name as given and the model name."""
+    return lists.join(requests.select("query_id", F.col("name").alias("seed_song")), "query_id").select(
+        "seed_song", F.lit(model).alias("model"), "query_id", "rank", "track_name", "track_artist", "playlist_genre", "track_popularity", "similarity_score"
+    )
+
+
+def export_recommendations(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame | None:
+    """Write every similar-tracks list as one headed CSV under `out_dir` and
+    return the rows read back (None when there were no lists)."""
+    rows = tagged_lists(_seeds(spark, data_dir), similar_tracks(spark, data_dir))
+    if csv_files.write_csv(rows, out_dir) is None:
+        return None
+    return csv_files.read_csv(spark, out_dir, EXPORT_SCHEMA)
+
+
+def recommendation_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the lists to a CSV folder beside the checkpoints; the rows as
+    read back from the file."""
+    out = f"{checkpoint_dir(spark).rstrip('/')}/exports/recommendation_export"
+    back = export_recommendations(spark, data_dir, out)
+    return back if back is not None else spark.createDataFrame([], EXPORT_SCHEMA)
