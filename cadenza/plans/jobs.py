@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import cleaning, clustering, evaluate, metrics, pca, popularity, profiling, recommend, reports, resolve, scaling
+from cadenza.plans import merge
 from cadenza.plans.catalog import catalog_for, clustering_for
 from cadenza.schema import CATALOG_COLUMNS, MERGED_CATALOG_COLUMNS, Z_FEATURES
 from cadenza.session import checkpoint_dir
 from cadenza.sources import csv_files, tables
+from cadenza.streaming import catalog_upsert, like_stream, quality, request_stream
 
 
 def _seeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -479,3 +481,56 @@ def recommendation_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{checkpoint_dir(spark).rstrip('/')}/exports/recommendation_export"
     back = export_recommendations(spark, data_dir, out)
     return back if back is not None else spark.createDataFrame([], EXPORT_SCHEMA)
+
+
+def _scratch(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's stream output and checkpoints, under the
+    session's shared checkpoint folder."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex}"
+
+
+def catalog_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog maintained from the export read as a stream."""
+    work = _scratch(spark, "catalog_stream_upsert")
+    return catalog_upsert.run(spark, data_dir, f"{work}/table", f"{work}/checkpoint", "playlist_tracks.parquet")
+
+
+def quality_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts per arrival day and genre from the export stream."""
+    work = _scratch(spark, "quality_stream_counts")
+    return quality.run(spark, data_dir, f"{work}/table", f"{work}/checkpoint", "playlist_tracks.parquet")
+
+
+def seed_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Similar tracks for seed requests read as a stream."""
+    work = _scratch(spark, "seed_request_stream")
+    cat = catalog_for(spark, data_dir)
+    return request_stream.run(spark, data_dir, f"{work}/table", f"{work}/checkpoint", cat, "seed_requests.parquet")
+
+
+def liked_stream_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taste profiles from liked songs read as a stream."""
+    work = _scratch(spark, "liked_stream_profiles")
+    cat = catalog_for(spark, data_dir)
+    return like_stream.run(spark, data_dir, f"{work}/table", f"{work}/checkpoint", cat, "liked_songs.parquet")
+
+
+# Lines ingested before this instant (2026-03-16 00:00 UTC) form the first
+# batch; later lines are merged in.
+MERGE_SPLIT_MICROS = 1_773_619_200_000_000
+
+
+def catalog_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the catalog table from lines before the split time, then merge
+    the later lines into it (twice; the second merge changes nothing)."""
+    work = _scratch(spark, "catalog_batch_merge")
+    lines = tables.read_export(spark, tables.table_path(data_dir, "playlist_tracks"))
+    split = F.timestamp_micros(F.lit(MERGE_SPLIT_MICROS))
+    before = lines.where(F.col("ingested_at") < split)
+    after = lines.where(F.col("ingested_at") >= split)
+    merge.create(before, f"{work}/table")
+    merge.merge(spark, after, f"{work}/table")
+    merge.merge(spark, after, f"{work}/table")
+    return merge.read_table(spark, f"{work}/table")

@@ -12,11 +12,10 @@ interrupted write is never read.
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from cadenza.sources.versions import latest_version, new_version
+
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "", "emptyValue": '""'}
 
 
@@ -27,29 +26,11 @@ def write_csv(df: DataFrame, folder: str) -> str | None:
     """
     if df.isEmpty():
         return None
-    version = f"{folder.rstrip('/')}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = new_version(folder)
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(version)
     return version
 
 
-def latest_version(spark: SparkSession, folder: str) -> str | None:
-    """The newest version folder holding a _SUCCESS marker."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    versions = sorted(
-        (s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory() and s.getPath().getName().startswith("v=")),
-        reverse=True,
-    )
-    for name in versions:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}/_SUCCESS")):
-            return f"{folder.rstrip('/')}/{name}"
-    return None
-
-
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
     """The newest complete version read under a declared schema."""
     version = latest_version(spark, folder)
