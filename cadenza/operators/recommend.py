@@ -7,6 +7,7 @@ columns, so one job answers a whole request table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,7 +81,7 @@ def similar_tracks(
     )
     qvec = wanted.join(
         vectors.select(F.col("track_id").alias("_seed"), *[F.col(f"u{i}").alias(f"q{i}") for i in range(DIMS)]), "_seed"
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     stats = qvec.agg(F.count(F.lit(1)).alias("c"), F.max("_n").alias("k")).first()
     if not stats["c"]:
         return _empty_like(requests.sparkSession, SIMILAR_SCHEMA)

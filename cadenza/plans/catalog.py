@@ -84,3 +84,16 @@ def clustering_for(spark: SparkSession, data_dir: str, k: int = 8, starts: int =
         assigned = durable(clustering.assign_clusters(tracks, centroids))
         _CLUSTERED[key] = Clustering(fit, centroids, assigned)
     return _CLUSTERED[key]
+
+
+_SHARED: dict[tuple, DataFrame] = {}
+
+
+def shared(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """A result several jobs reuse (resolved seeds, similar-track lists),
+    built once per session and data folder and written to the checkpoint
+    folder, so later jobs neither recompute it nor depend on its lineage."""
+    key = (spark.sparkContext.applicationId, table_path(data_dir, EXPORT), name)
+    if key not in _SHARED:
+        _SHARED[key] = durable(build())
+    return _SHARED[key]

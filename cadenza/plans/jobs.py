@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import cleaning, clustering, evaluate, metrics, pca, popularity, profiling, recommend, reports, resolve, scaling
 from cadenza.plans import merge
-from cadenza.plans.catalog import catalog_for, clustering_for
+from cadenza.plans.catalog import catalog_for, clustering_for, shared
 from cadenza.schema import CATALOG_COLUMNS, MERGED_CATALOG_COLUMNS, Z_FEATURES
 from cadenza.session import checkpoint_dir
 from cadenza.sources import csv_files, tables
@@ -58,21 +58,33 @@ def resolve_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_seed(spark: SparkSession, data_dir: str) -> DataFrame:
-    cat = catalog_for(spark, data_dir)
-    return resolve.resolve_seed(_seeds(spark, data_dir), cat.names, cat.grams, cat.gram_freq)
+    """Each seed request's track: exact match first, else substring."""
+
+    def build() -> DataFrame:
+        cat = catalog_for(spark, data_dir)
+        return resolve.resolve_seed(_seeds(spark, data_dir), cat.names, cat.grams, cat.gram_freq)
+
+    return shared(spark, data_dir, "resolve_seed", build)
 
 
 def resolve_likes(spark: SparkSession, data_dir: str) -> DataFrame:
-    cat = catalog_for(spark, data_dir)
-    return resolve.resolve_likes(_likes(spark, data_dir), cat.names, cat.grams, cat.gram_freq)
+    """Each liked position's track: the first name containing it."""
+
+    def build() -> DataFrame:
+        cat = catalog_for(spark, data_dir)
+        return resolve.resolve_likes(_likes(spark, data_dir), cat.names, cat.grams, cat.gram_freq)
+
+    return shared(spark, data_dir, "resolve_likes", build)
 
 
 def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The n most similar tracks for every seed request."""
-    cat = catalog_for(spark, data_dir)
-    requests = _seeds(spark, data_dir)
-    seeds = resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq)
-    return recommend.similar_tracks(requests, seeds, cat.vectors)
+
+    def build() -> DataFrame:
+        cat = catalog_for(spark, data_dir)
+        return recommend.similar_tracks(_seeds(spark, data_dir), resolve_seed(spark, data_dir), cat.vectors)
+
+    return shared(spark, data_dir, "similar_tracks", build)
 
 
 def _genre_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +95,10 @@ def _exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_exclusions(spark, tables.table_path(data_dir, "request_exclusions"))
 
 
-def _similar(spark: SparkSession, data_dir: str, weighted: bool = False, one_minus_distance: bool = False, artist: str | None = "artist") -> DataFrame:
+def _similar(spark: SparkSession, data_dir: str, weighted: bool = False, one_minus_distance: bool = False) -> DataFrame:
     cat = catalog_for(spark, data_dir)
     requests = _seeds(spark, data_dir)
-    seeds = resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq, artist=artist)
+    seeds = resolve_seed(spark, data_dir)
     vectors = recommend.scoring_vectors(cat.tracks, weighted=True) if weighted else cat.vectors
     return recommend.similar_tracks(requests, seeds, vectors, one_minus_distance=one_minus_distance)
 
@@ -102,8 +114,7 @@ def weighted_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _resolved_likes(spark: SparkSession, data_dir: str) -> DataFrame:
-    cat = catalog_for(spark, data_dir)
-    return resolve.resolve_likes(_likes(spark, data_dir), cat.names, cat.grams, cat.gram_freq)
+    return resolve_likes(spark, data_dir)
 
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,10 +355,7 @@ def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_top_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw feature values of each seed against its top similar track."""
     cat = catalog_for(spark, data_dir)
-    requests = _seeds(spark, data_dir)
-    seeds = resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq)
-    lists = recommend.similar_tracks(requests, seeds, cat.vectors)
-    return evaluate.explain_top_match(lists, seeds, cat.tracks)
+    return evaluate.explain_top_match(similar_tracks(spark, data_dir), resolve_seed(spark, data_dir), cat.tracks)
 
 
 def profile_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,7 +399,7 @@ def seed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each request resolves and how many tracks it gets at n = 5."""
     cat = catalog_for(spark, data_dir)
     requests = _seeds(spark, data_dir)
-    seeds = resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq)
+    seeds = resolve_seed(spark, data_dir)
     lists = recommend.similar_tracks(requests.withColumn("n", F.lit(5)), seeds, cat.vectors)
     return evaluate.seed_coverage(requests, seeds, lists)
 
