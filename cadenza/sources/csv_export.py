@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.schema import EXPORT_SCHEMA
+from cadenza.sources.csv_files import CSV_OPTIONS, EMPTY_MARK
 from cadenza.sources.tables import nan_as_null
 
 # Text read as missing, as spreadsheet and dataframe exports write it. An
@@ -28,10 +29,8 @@ def read_export_csv(spark: SparkSession, path: str, null_tokens: tuple[str, ...]
     """The export as the typed raw table; `line_no` is assigned from file
     order when the files have no line_no column."""
     text = (
-        spark.read.option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", "true")
+        spark.read.options(**CSV_OPTIONS)
+        .option("emptyValue", EMPTY_MARK)
         .option("mode", "PERMISSIVE")
         .csv(path)
         .select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_seq"))
@@ -42,7 +41,8 @@ def read_export_csv(spark: SparkSession, path: str, null_tokens: tuple[str, ...]
     tokens = list(null_tokens)
 
     def typed(field: T.StructField):
-        raw = F.when(~F.col(field.name).isin(tokens), F.col(field.name)) if tokens else F.col(field.name)
+        value = F.when(F.col(field.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(field.name))
+        raw = F.when(~value.isin(tokens), value) if tokens else value
         if isinstance(field.dataType, T.StringType):
             return raw.alias(field.name)
         return raw.try_cast(field.dataType).alias(field.name)

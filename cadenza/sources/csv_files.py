@@ -13,10 +13,21 @@ interrupted write is never read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadenza.sources.versions import latest_version, new_version
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "", "emptyValue": '""'}
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "nullValue": "",
+    # Spark trims text on write unless told not to; outer spaces are data.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(df: DataFrame, folder: str) -> str | None:
@@ -31,9 +42,22 @@ def write_csv(df: DataFrame, folder: str) -> str | None:
     return version
 
 
+# A quoted empty field is read as this marker and turned back into "", since
+# Spark would otherwise read it as the NULL an unquoted empty field stands for.
+EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
     """The newest complete version read under a declared schema."""
     version = latest_version(spark, folder)
     if version is None:
         return None
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(version)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARK).csv(version)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )

@@ -1,7 +1,6 @@
 import glob
 import os
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -29,15 +28,11 @@ def test_csv_round_trip_keeps_text_and_nulls(spark, tmp_path):
 
 def split_by_time(src: str, dest: str, column: str, parts: int) -> None:
     """Copy a table as several files in arrival order, one per micro-batch."""
-    table = pq.read_table(src).to_pandas().sort_values(column, kind="stable")
+    table = pq.read_table(src).sort_by(column)
     os.makedirs(dest, exist_ok=True)
-    for i, chunk in enumerate(_chunks(table, parts)):
-        chunk.to_parquet(os.path.join(dest, f"part-{i:03d}.parquet"), index=False)
-
-
-def _chunks(df, parts):
-    size = -(-len(df) // parts)
-    return [df.iloc[i : i + size] for i in range(0, len(df), size)]
+    size = -(-table.num_rows // parts)
+    for i, start in enumerate(range(0, table.num_rows, size)):
+        pq.write_table(table.slice(start, size), os.path.join(dest, f"part-{i:03d}.parquet"))
 
 
 @pytest.fixture(scope="module")
@@ -80,9 +75,12 @@ def test_catalog_upsert_survives_restart_and_matches_batch(spark, small_dir, tmp
 def test_quality_counts_stream_matches_batch(spark, small_dir, tmp_path):
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     run_in_two_parts(tmp_path, table_path(small_dir, "playlist_tracks"), "ingested_at", lambda d: quality.run(spark, d, table, ckpt))
-    got = sorted(map(tuple, quality.run(spark, str(tmp_path / "staged"), table, ckpt).collect()))
+    def key(r):
+        return tuple((v is None, "" if v is None else str(v)) for v in r)
+
+    got = sorted(map(tuple, quality.run(spark, str(tmp_path / "staged"), table, ckpt).collect()), key=key)
     lines = catalog_for(spark, small_dir).lines
-    assert got == sorted(map(tuple, quality.quality_counts(lines).collect()))
+    assert got == sorted(map(tuple, quality.quality_counts(lines).collect()), key=key)
 
 
 def test_request_and_like_streams_match_batch(spark, small_dir, tmp_path):
@@ -127,13 +125,16 @@ def test_csv_missing_tokens(spark, tmp_path):
     from cadenza.schema import EXPORT_SCHEMA
     from cadenza.sources.csv_export import read_export_csv
 
-    header = ",".join(f.name for f in EXPORT_SCHEMA.fields if f.name != "line_no")
-    # Made-up lines: one with NA tokens and a quoted empty name, one with a bad number.
-    body = ['t1,NA,"x, y",12,,,,,,,pop,,0.5,0.5,1,-5,1,0.1,0.1,0,0.1,0.5,NaN,1000,2026-03-01T00:00:00Z',
-            't2,"",Artist,oops,,,,,,,rock,,0.5,0.5,1,-5,1,0.1,0.1,0,0.1,0.5,120,1000,2026-03-01T00:01:00Z']
+    names = [f.name for f in EXPORT_SCHEMA.fields if f.name != "line_no"]
+    base = {n: "" for n in names}
+    base.update(danceability="0.5", energy="0.5", tempo="120", ingested_at="2026-03-01T00:00:00Z")
+    # Made-up lines: NA tokens and a quoted comma, a quoted empty name and a bad number.
+    first = dict(base, track_id="t1", track_name="NA", track_artist='"x, y"', track_popularity="12", playlist_genre="pop", tempo="NaN")
+    second = dict(base, track_id="t2", track_name='""', track_artist="Artist", track_popularity="oops", playlist_genre="rock")
     path = tmp_path / "export.csv"
-    path.write_text(header + "\n" + "\n".join(body) + "\n", encoding="utf-8")
+    body = [",".join(row[n] for n in names) for row in (first, second)]
+    path.write_text(",".join(names) + "\n" + "\n".join(body) + "\n", encoding="utf-8")
     rows = {r.track_id: r for r in read_export_csv(spark, str(path)).collect()}
     assert rows["t1"].track_name is None and rows["t1"].track_artist == "x, y" and rows["t1"].tempo is None
-    assert rows["t2"].track_name == "" and rows["t2"].track_popularity is None
+    assert rows["t2"].track_name == "" and rows["t2"].track_popularity is None and rows["t2"].tempo == 120.0
     assert (rows["t1"].line_no, rows["t2"].line_no) == (1, 2)
