@@ -250,20 +250,27 @@ def _neighbor_table(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
+# Cell centres are broadcast to every task and scored against every track, so
+# their number is bounded (100k centres of ten doubles is 8 MB); beyond it the
+# cells simply grow.
+MAX_CELLS = 100_000
+
+
 def approx_item_neighbors(
     vectors: DataFrame, k: int = DEFAULT_LIST_LENGTH, rows_per_cell: int = 1000, probes: int = 8, seed: int = 7
 ) -> DataFrame:
     """Approximate neighbour table: an inverted file over k-means cells of
     the unit vectors (about `rows_per_cell` tracks per cell), each track
     searching its `probes` nearest cells. Work grows as N * probes *
-    rows_per_cell instead of N squared."""
-    from cadenza.operators.clustering import fit_many
+    rows_per_cell instead of N squared. The cell centres (N / rows_per_cell
+    of them, ten doubles each) are broadcast."""
+    from cadenza.operators.clustering import fit_from_sample
 
     spark = vectors.sparkSession
     ucols = [f"u{i}" for i in range(DIMS)]
     n = vectors.count()
-    cells = max(1, min(n, -(-n // rows_per_cell)))
-    fit = fit_many(vectors, [cells], [seed], columns=ucols, max_iter=20, tol=1e-3)[0]
+    cells = max(1, min(n, MAX_CELLS, -(-n // rows_per_cell)))
+    fit = fit_from_sample(vectors, cells, seed, ucols)
     norms = (fit.centroids**2).sum(1) ** 0.5
     rows = [(i, *[float(x / nrm) if nrm > 0 else 0.0 for x in c]) for i, (c, nrm) in enumerate(zip(fit.centroids, norms, strict=True))]
     centres = spark.createDataFrame(rows, "cell int, " + ", ".join(f"c{i} double" for i in range(DIMS)))
