@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.numeric import clip_unit, exact_ratio
-from cadenza.functions.quantiles import approx_quantile, exact_median
+from cadenza.functions.quantiles import approx_quantile, exact_quantiles
 from cadenza.operators.ordinal import dense_ordinal
 from cadenza.schema import CATALOG_COLUMNS, FEATURES, REQUIRED_TEXT, UNIT_FEATURES
 
@@ -31,9 +31,16 @@ def drop_incomplete(lines: DataFrame) -> DataFrame:
 
 
 def median_fill_values(kept: DataFrame, features: list[str] = FEATURES, approx: bool = False) -> DataFrame:
-    """Step 2's fill values: one row with `median_<feature>` per feature."""
-    agg = (lambda c: approx_quantile(c, 0.5)) if approx else exact_median
-    return kept.agg(*[agg(F.col(f)).alias(f"median_{f}") for f in features])
+    """Step 2's fill values: one row with `median_<feature>` per feature.
+
+    Exact medians come from distributed selection (no column is gathered in
+    one task); the approximate ones from a one-pass sketch.
+    """
+    if approx:
+        return kept.agg(*[approx_quantile(F.col(f), 0.5).alias(f"median_{f}") for f in features])
+    medians = exact_quantiles(kept, features, [0.5])
+    row = [medians[(f, 0.5)] for f in features]
+    return kept.sparkSession.createDataFrame([row], ", ".join(f"median_{f} double" for f in features))
 
 
 def first_line_per_track(lines: DataFrame, columns: list[str] = _LINE_COLUMNS) -> DataFrame:

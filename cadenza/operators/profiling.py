@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.functions.numeric import exact_ratio
-from cadenza.functions.quantiles import approx_quantile, exact_quantile
+from cadenza.functions.quantiles import approx_quantile, exact_quantiles
 from cadenza.schema import SUMMARY_COLUMNS
 
 
@@ -64,19 +64,28 @@ def duplicate_counts(lines: DataFrame) -> DataFrame:
 
 
 def numeric_summary(lines: DataFrame, columns: list[str] = SUMMARY_COLUMNS, approx: bool = False) -> DataFrame:
-    """count, mean, std, min, q25, q50, q75, max per column (3 places)."""
-    q = approx_quantile if approx else exact_quantile
+    """count, mean, std, min, q25, q50, q75, max per column (3 places).
+
+    Exact quartiles come from distributed selection; approximate ones from a
+    one-pass sketch.
+    """
+    probs = [0.25, 0.5, 0.75]
+    exact = None if approx else exact_quantiles(lines, columns, probs)
     aggs = []
     for i, c in enumerate(columns):
         col = F.col(c)
+        if approx:
+            quartiles = [approx_quantile(col, p) for p in probs]
+        else:
+            quartiles = [F.lit(exact[(c, p)]).cast("double") for p in probs]
         aggs += [
             F.count(col).alias(f"c{i}"),
             F.avg(col).alias(f"m{i}"),
             F.stddev_samp(col).alias(f"s{i}"),
             F.min(col).alias(f"lo{i}"),
-            q(col, 0.25).alias(f"a{i}"),
-            q(col, 0.5).alias(f"b{i}"),
-            q(col, 0.75).alias(f"d{i}"),
+            quartiles[0].alias(f"a{i}"),
+            quartiles[1].alias(f"b{i}"),
+            quartiles[2].alias(f"d{i}"),
             F.max(col).alias(f"hi{i}"),
         ]
     wide = lines.agg(*aggs)
