@@ -9,7 +9,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.quantiles import exact_median, exact_quantile
+from cadenza.functions.quantiles import exact_median, exact_quantile, exact_quantiles
 from cadenza.schema import FEATURES
 
 
@@ -24,12 +24,10 @@ def histogram(df: DataFrame, column: str, bins: int, with_median: bool = False)
     """
     v = F.col(column)
     values = df.where(v.isNotNull()).select(v.cast("double").alias("v"))
-    stats = values.agg(
-        F.min("v").alias("_min"),
-        F.max("v").alias("_max"),
-        F.avg("v").alias("mean"),
-        *([exact_median(F.col("v")).alias("median")] if with_median else []),
-    ).where(F.col("_min").isNotNull())
+    median = [F.lit(exact_quantiles(values, ["v"], [0.5])[("v", 0.5)]).cast("double").alias("median")] if with_median else []
+    stats = values.agg(F.min("v").alias("_min"), F.max("v").alias("_max"), F.avg("v").alias("mean"), *median).where(
+        F.col("_min").isNotNull()
+    )
     lo = F.when(F.col("_min") == F.col("_max"), F.col("_min") - 0.5).otherwise(F.col("_min"))
     hi = F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max"))
     bounds = stats.select("*", lo.alias("lo0"), hi.alias("hi0")).withColumn("step", (F.col("hi0") - F.col("lo0")) / bins)
