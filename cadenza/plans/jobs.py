@@ -371,6 +371,10 @@ def _name_requests(tracks: DataFrame, n: int) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four recommenders compared on each genre's most popular track."""
+    return shared(spark, data_dir, "model_comparison", lambda: _model_comparison(spark, data_dir))
+
+
+def _model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = catalog_for(spark, data_dir)
     top = popularity.top_seed_per_genre(cat.tracks)
     requests = _name_requests(top, 10)
