@@ -135,12 +135,17 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leave-last-out test of the taste-profile recommender at 20."""
+    """Leave-last-out test of the taste-profile recommender at 20.
+
+    A like resolves on its own text alone, so the training likes' tracks are
+    the shared resolution of all likes restricted to training positions.
+    """
     cat = catalog_for(spark, data_dir)
     split = recommend.holdout_split(_likes(spark, data_dir))
+    resolved = resolve_likes(spark, data_dir)
 
     def resolve_training(train: DataFrame) -> DataFrame:
-        return resolve.resolve_likes(train, cat.names, cat.grams, cat.gram_freq)
+        return resolved.join(train.select("user_id", "pos"), ["user_id", "pos"], "left_semi")
 
     return recommend.holdout_evaluation(split, resolve_training, cat.tracks, cat.vectors, 20)
 
