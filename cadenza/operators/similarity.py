@@ -129,8 +129,10 @@ def all_pairs_top_k(vectors: DataFrame, k: int, dims: int = len(Z_FEATURES), n_r
         n_rows = vectors.count()
     blocks = max(1, math.ceil(n_rows / BLOCK_ROWS))
     cols = ["row_no", *[f"u{i}" for i in range(dims)]]
-    base = vectors.select(*cols).withColumn("_blk", F.pmod(F.col("row_no"), F.lit(blocks)))
-    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    # Both sides' group keys must have the same types, or equal keys would
+    # hash to different partitions and meet empty groups.
+    base = vectors.select(*cols).withColumn("_blk", F.pmod(F.col("row_no"), F.lit(blocks)).cast("int"))
+    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<int>"))
     left = base.select(F.col("_blk").alias("lb"), others.alias("rb"), *cols)
     right = base.select(
         others.alias("lb"), F.col("_blk").alias("rb"), F.col("row_no").alias("r_row_no"), *[F.col(f"u{i}").alias(f"v{i}") for i in range(dims)]
@@ -169,13 +171,16 @@ def probe_top_k(
     sizes = home.groupBy("cell").agg(F.count(F.lit(1)).alias("_size"))
     chunks = sizes.select("cell", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(BLOCK_ROWS))).cast("int").alias("_chunks"))
     right = home.join(F.broadcast(chunks), "cell").select(
-        F.col("cell").alias("lb"),
+        F.col("cell").cast("int").alias("lb"),
         F.pmod(F.col("row_no"), F.col("_chunks")).cast("int").alias("rb"),
         F.col("row_no").alias("r_row_no"),
         *[F.col(f"u{i}").alias(f"v{i}") for i in range(dims)],
     )
     left = ranked.join(F.broadcast(chunks), "cell").select(
-        F.col("cell").alias("lb"), F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("rb"), "row_no", *ucols
+        F.col("cell").cast("int").alias("lb"),
+        F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1).cast("array<int>")).alias("rb"),
+        "row_no",
+        *ucols,
     )
     partial = (
         left.groupBy("lb", "rb")
