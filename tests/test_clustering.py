@@ -78,3 +78,25 @@ def test_pca_matches_numpy(spark):
     assert np.allclose(proj[["pc1", "pc2"]].to_numpy(), x @ comps.T)
     ratios = [r.explained_variance_ratio for r in pca.explained_variance(spark, values).collect()]
     assert ratios[0] >= ratios[1] and sum(ratios) <= 1.0
+
+
+def test_cluster_recommendations_follow_the_assignment(spark, sf_dir):
+    from cadenza.operators import resolve
+    from cadenza.plans import jobs
+    from cadenza.plans.catalog import catalog_for
+
+    cat = catalog_for(spark, sf_dir)
+    requests = jobs._seeds(spark, sf_dir)
+    seeds = {r.query_id: r.track_id for r in resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq, artist=None).collect()}
+    wanted = {r.query_id: (10 if r.n is None else r.n) for r in requests.collect()}
+    table = jobs.cluster_catalog(spark, sf_dir).toPandas().merge(cat.tracks.select("track_id", "row_no").toPandas(), on="track_id")
+    recs = jobs.cluster_recommendations(spark, sf_dir).toPandas()
+    cluster_of = dict(zip(table.track_id, table.cluster))
+    for qid, n in wanted.items():
+        got = recs[recs.query_id == qid].sort_values("rank").track_id.tolist()
+        if qid not in seeds or n <= 0:
+            assert got == []
+            continue
+        seed = seeds[qid]
+        members = table[(table.cluster == cluster_of[seed]) & (table.track_id != seed)].sort_values(["distance_to_centroid", "row_no"])
+        assert got == members.track_id.tolist()[:n]

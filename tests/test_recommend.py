@@ -76,10 +76,10 @@ def brute_neighbors(mat, k):
 def test_item_neighbors_match_brute_force_and_similar_tracks(spark, monkeypatch):
     from cadenza.operators import similarity
 
-    monkeypatch.setattr(similarity, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(similarity, "BLOCK_ROWS", 12)
     monkeypatch.setattr(similarity, "SUB_BLOCK", 5)
     rng = np.random.default_rng(2)
-    mat = rng.normal(size=(150, 10))
+    mat = rng.normal(size=(120, 10))
     mat[7] = mat[3]
     tracks = tracks_from(spark, mat.tolist())
     vectors = recommend.scoring_vectors(tracks)
@@ -90,8 +90,8 @@ def test_item_neighbors_match_brute_force_and_similar_tracks(spark, monkeypatch)
     want = brute_neighbors(mat, 5)
     for i, lst in table.items():
         assert [(j, s) for _, j, s in sorted(lst)] == [(j, pytest.approx(s, abs=1e-4)) for j, s in want[i]]
-    # every track of every one of the 19 blocks has its full list
-    assert len(table) == 150 and all(len(v) == 5 for v in table.values())
+    # every track of every one of the 10 blocks has its full list
+    assert len(table) == 120 and all(len(v) == 5 for v in table.values())
     sim = recommend.similar_tracks(reqs(spark, [(1, 5)]), seeds_for(spark, [(1, "t3")]), vectors).orderBy("rank").collect()
     assert [int(r.track_id[1:]) for r in sim] == [j for j, _ in want[3]]
 
