@@ -6,14 +6,27 @@ seed_requests, liked_songs, genre_requests and request_exclusions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators import cleaning, clustering, evaluate, metrics, pca, popularity, profiling, recommend, reports, resolve, scaling
+from cadenza.operators import (
+    cleaning,
+    clustering,
+    evaluate,
+    metrics,
+    pca,
+    popularity,
+    profiling,
+    recommend,
+    reports,
+    resolve,
+    scaling,
+)
 from cadenza.plans import merge
 from cadenza.plans.catalog import catalog_for, clustering_for, shared
-from cadenza.schema import CATALOG_COLUMNS, MERGED_CATALOG_COLUMNS, Z_FEATURES
+from cadenza.schema import CATALOG_COLUMNS, Z_FEATURES
 from cadenza.session import checkpoint_dir
 from cadenza.sources import csv_files, tables
 from cadenza.streaming import catalog_upsert, like_stream, quality, request_stream
@@ -503,8 +516,6 @@ def recommendation_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scratch(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's stream output and checkpoints, under the
     session's shared checkpoint folder."""
-    import uuid
-
     return f"{checkpoint_dir(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex}"
 
 
