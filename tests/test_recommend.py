@@ -131,3 +131,18 @@ def test_holdout_finds_contained_name(spark):
     assert rows[1][0] is True and rows[1][2] == 20
     assert rows[2] == (False, None, 20)
     assert 3 not in rows
+
+
+def test_overfetch_exclusion_equals_broadcast_exclusion(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    tracks = tracks_from(spark, rng.normal(size=(60, 10)).tolist())
+    vectors = recommend.scoring_vectors(tracks)
+    resolved = spark.createDataFrame(
+        [(1, 1, "t1", 1), (1, 2, "t2", 2), (1, 3, "t1", 1), (2, 1, "t9", 9)], "user_id long, pos int, track_id string, row_no long"
+    )
+    profiles = recommend.user_profiles(resolved, tracks)
+    broadcast = sorted(map(tuple, recommend.profile_recommendations(profiles, resolved, vectors, 10).collect()))
+    monkeypatch.setattr(recommend, "EXCLUSION_BROADCAST_ROWS", 0)
+    fetched = sorted(map(tuple, recommend.profile_recommendations(profiles, resolved, vectors, 10).collect()))
+    assert fetched == broadcast and len(fetched) == 20
+    assert not {("t1", 1), ("t2", 1), ("t9", 2)} & {(r[2], r[0]) for r in fetched}
