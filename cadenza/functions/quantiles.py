@@ -50,7 +50,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> di
     their minimum and maximum) by a partially aggregated groupBy, and the
     bucket holding the wanted rank becomes the next range. Passes repeat until
     every range holds a single value, typically two to four passes. Only
-    bucket counts (columns x ranks x buckets rows) reach the driver.
+    bucket counts (columns x ranks x buckets rows) reach the Spark driver.
     """
     stats = df.agg(
         *[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)],

@@ -1,7 +1,7 @@
 """Principal components of the scaled features.
 
 The 10 x 10 covariance matrix is one aggregation pass (sums of products);
-only that matrix reaches the driver, where it is diagonalised. Projection is
+only that matrix reaches the Spark driver, where it is diagonalised. Projection is
 an unrolled dot product per row.
 """
 
