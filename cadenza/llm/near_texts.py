@@ -24,7 +24,7 @@ one class from the start, whatever their number. Rows with a null id are left ou
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ from cadenza.llm.words import hashed_words, mix, shingles, slices
 
 LONGEST = 1 << 32  # shingles of the largest set there is a band for
 SPARE = 4  # pieces beyond the bound, at least
+FEW = 8  # members of a key whose pairs are listed; beyond it they are compared in place
+SLOTS = 1 << 23  # bits of the map of wanted documents
 BLOCK = 1024  # texts with an equal piece that are compared in one place
 
 
@@ -63,9 +65,8 @@ def pieces_per_band(starts: np.ndarray, share: int) -> tuple[np.ndarray, np.ndar
     return np.where(d > 0, d + 1 + spare, 0), spare
 
 
-def piece_keys(own: np.ndarray, band: int, pieces: int, spare: int) -> tuple[np.ndarray, int]:
-    """Hashes of the pieces of a set's parity sketch, one per piece to join on,
-    and how many pieces may still be left out (negative if none)."""
+def piece_keys(own: np.ndarray, band: int, pieces: int, spare: int) -> np.ndarray:
+    """Hashes of the pieces of a set's parity sketch, one per piece to join on."""
     place = (own >> np.uint64(32)) * np.uint64(pieces)
     piece, bit = place >> np.uint64(32), own & np.uint64(0xFFFFFFFF)
     where = np.flatnonzero(np.append(True, piece[1:] != piece[:-1]))
@@ -73,11 +74,10 @@ def piece_keys(own: np.ndarray, band: int, pieces: int, spare: int) -> tuple[np.
     parity = np.bitwise_xor.reduceat(mix(bit + (piece << np.uint64(32))), where)
     filled = piece[where][parity != 0]
     keys = mix(parity[parity != 0] ^ mix(filled + np.uint64(band << 40)))
-    left = spare - (pieces - len(filled))
-    if left < 0:
+    if pieces - len(filled) > spare:
         blank = np.setdiff1d(np.arange(pieces, dtype=np.uint64), filled)
         keys = np.append(keys, mix(blank + np.uint64((band << 40) + (1 << 39))))
-    return keys, left
+    return keys
 
 
 class Sketcher:
@@ -87,13 +87,22 @@ class Sketcher:
         self.starts = bands(share)
         self.pieces, self.spare = pieces_per_band(self.starts, share)
 
-    def keys(self, own: np.ndarray) -> tuple[np.ndarray, int]:
-        """All keys of a set, and how many of them may be left out."""
+    def own_bands(self, own: np.ndarray) -> list[tuple[int, int, int]]:
+        """Band, pieces and spare pieces of each band the set is joined in."""
         band = int(np.searchsorted(self.starts, len(own), side="right")) - 1
-        found = [piece_keys(own, b, int(self.pieces[b]), int(self.spare[b])) for b in (band - 1, band) if b >= 0 and self.pieces[b]]
-        if not found:
-            return np.zeros(0, np.uint64), 0
-        return np.concatenate([k for k, _ in found]), min(left for _, left in found)
+        return [(b, int(self.pieces[b]), int(self.spare[b])) for b in (band - 1, band) if b >= 0 and self.pieces[b]]
+
+    def keys(self, own: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.zeros(0, np.uint64), *(piece_keys(own, *b) for b in self.own_bands(own))])
+
+    def slack(self, own: np.ndarray) -> int:
+        """How many of its keys the set may leave out (negative: none)."""
+        return min([spare - pieces + _filled(own, pieces) for _, pieces, spare in self.own_bands(own)], default=0)
+
+
+def _filled(own: np.ndarray, pieces: int) -> int:
+    piece = (own >> np.uint64(32)) * np.uint64(pieces) >> np.uint64(32)
+    return 1 + int(np.count_nonzero(piece[1:] != piece[:-1]))
 
 
 def whole_sketch(own: np.ndarray) -> bytes:
@@ -122,18 +131,21 @@ def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[pa.RecordBatch, l
         yield part, shingles(*hashed_words(part.column(1)), words)
 
 
-def set_sizes(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id) per row; equal sets have equal ids."""
+def set_sketches(docs: DataFrame, words: int, share: int) -> DataFrame:
+    """(doc_id, n_shingles, set_id, sketch, slack) per row: equal sets have equal
+    ids; slack is how many of its pieces a search may leave out."""
+    sketcher = Sketcher(share)
 
-    def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, sets in _sets(batch, words):
+                columns = [[len(s) for s in sets], [_set_id(s) for s in sets], [whole_sketch(s) for s in sets], [sketcher.slack(s) for s in sets]]
+                types = [pa.int64(), pa.int64(), pa.binary(), pa.int32()]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) for s in sets], pa.int64())],
-                    ["doc_id", "n_shingles", "set_id"],
+                    [part.column(0), *map(pa.array, columns, types)], ["doc_id", "n_shingles", "set_id", "sketch", "slack"]
                 )
 
-    return docs.mapInArrow(sized, "doc_id long, n_shingles long, set_id long")
+    return docs.mapInArrow(sketched, "doc_id long, n_shingles long, set_id long, sketch binary, slack int")
 
 
 def sketch_pieces(docs: DataFrame, words: int, share: int) -> DataFrame:
@@ -151,7 +163,7 @@ def sketch_pieces(docs: DataFrame, words: int, share: int) -> DataFrame:
                     if not len(own) or name in seen:
                         continue
                     seen.add(name)
-                    keys.append(sketcher.keys(own)[0])
+                    keys.append(sketcher.keys(own))
                     ids.append(np.full(len(keys[-1]), name))
                 if keys:
                     yield pa.RecordBatch.from_arrays(
@@ -161,39 +173,70 @@ def sketch_pieces(docs: DataFrame, words: int, share: int) -> DataFrame:
     return docs.mapInArrow(keyed, "key long, set_id long")
 
 
-def full_sets(docs: DataFrame, words: int, share: int) -> DataFrame:
-    """(doc_id, hashes, sketch, slack): the shingle hashes of each text as packed
-    longs, its whole sketch, and how many of its pieces a search may leave out."""
-    sketcher = Sketcher(share)
+def full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """(doc_id, set_id, hashes) with the shingle hashes, as packed longs, of the
+    documents in `ids`, and of some others.
+
+    A bitmap of fixed size says which ids are wanted, so that no text is shuffled
+    to find them; its false hits are left for the caller's join to drop.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    bucket, place = F.bitmap_bucket_number(slot + 1), F.bitmap_bit_position(slot + 1)
+    wanted = np.zeros(SLOTS // 8, dtype=np.uint8)
+    for row in ids.select(bucket.alias("bucket"), place.alias("place")).groupBy("bucket").agg(F.bitmap_construct_agg("place").alias("bits")).collect():
+        wanted[(row.bucket - 1) * 4096 : row.bucket * 4096] = np.frombuffer(row.bits, dtype=np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, sets in _sets(batch, words):
+            at = batch.column(2).to_numpy()
+            hit = shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1
+            for part, sets in _sets(batch.filter(pa.array(hit.astype(bool))), words):
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([whole_sketch(s) for s in sets], pa.binary()), pa.array([sketcher.keys(s)[1] for s in sets], pa.int32())],
-                    ["doc_id", "hashes", "sketch", "slack"],
+                    [part.column(0), pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                    ["doc_id", "set_id", "hashes"],
                 )
 
-    return docs.mapInArrow(packed, "doc_id long, hashes binary, sketch binary, slack int")
+    return docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(packed, "doc_id long, set_id long, hashes binary")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets (set_id, hashes) reach `share`."""
+def compared(pairs: DataFrame, sets: DataFrame, column: str, test: Callable[[np.ndarray, np.ndarray, int, int], bool]) -> DataFrame:
+    """The pairs (a, b) of set ids for which `test` holds, given a binary column of
+    both sets as 64-bit numbers and both sizes. `sets` has (set_id, size, column)."""
 
-    def reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (left, right))
-                both = np.sort(np.concatenate([x, y]))
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= share * (len(x) + len(y) - common))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            x, y = ([np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in batch.column(k)] for k in (2, 3))
+            keep = map(test, x, y, batch.column(4).to_pylist(), batch.column(5).to_pylist())
+            yield batch.select([0, 1]).filter(pa.array(list(keep), pa.bool_()))
+
+    left = sets.select(F.col("set_id").alias("a"), F.col(column).alias("x"), F.col("size").alias("m"))
+    right = sets.select(F.col("set_id").alias("b"), F.col(column).alias("y"), F.col("size").alias("n"))
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y", "m", "n")
+    return both.mapInArrow(kept, "a long, b long")
+
+
+def sketches_near(share: int) -> Callable[[np.ndarray, np.ndarray, int, int], bool]:
+    """Whether two sketches are as near as sets that reach `share` percent must be."""
 
-    left = sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("x"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("y"))
-    near = F.least(F.octet_length("x"), F.octet_length("y")) * 100 >= F.greatest(F.octet_length("x"), F.octet_length("y")) * share
-    return pairs.join(left, "a").join(right, "b").where(near).select("a", "b", "x", "y").mapInArrow(reached, "a long, b long")
+    def near(x: np.ndarray, y: np.ndarray, m: int, n: int) -> bool:
+        if 100 * min(m, n) < share * max(m, n):
+            return False
+        x, y = _folded([x, y])
+        return int(np.bitwise_count(x ^ y).sum()) <= (100 - share) * (m + n) // (100 + share)
+
+    return near
+
+
+def sets_near(share: int) -> Callable[[np.ndarray, np.ndarray, int, int], bool]:
+    """Whether two sets of hashes have a Jaccard similarity of `share` percent."""
+
+    def near(x: np.ndarray, y: np.ndarray, m: int, n: int) -> bool:
+        both = np.sort(np.concatenate([x, y]))
+        common = int(np.count_nonzero(both[1:] == both[:-1]))
+        return 100 * common >= share * (m + n - common)
+
+    return near
 
 
 def screened(members: DataFrame, share: int) -> DataFrame:
@@ -252,7 +295,8 @@ def near_text_groups(docs: DataFrame, words: int = 4, share: int = 85) -> DataFr
     """Per row of `docs` (doc_id, text): doc_id, n_shingles, and component_id, the
     smallest doc_id reachable over links of at least `share` percent."""
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    sizes = stored(set_sizes(docs, words), "set-sizes")
+    rows = stored(set_sketches(docs, words, share), "sketches")
+    classes = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     bucket = Window.partitionBy("key")
     shared = stored(
         sketch_pieces(docs, words, share)
@@ -261,40 +305,48 @@ def near_text_groups(docs: DataFrame, words: int = 4, share: int = 85) -> DataFr
         .select("key", "set_id", "n"),
         "shared-pieces",
     )
-    # One text of every set that shares a piece with another.
-    chosen = (
-        shared.select("set_id").distinct()
-        .join(sizes.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id")
-    )
-    sets = stored(
-        chosen.join(full_sets(docs.join(chosen.select("doc_id"), "doc_id", "left_semi"), words, share), "doc_id")
-        .select("set_id", "hashes", "sketch", "slack")
-        .dropDuplicates(["set_id"]),
-        "sets",
+    members = classes.join(shared.select("set_id").distinct(), "set_id")
+    sketches = stored(
+        rows.join(members, ["set_id", "doc_id"]).select("set_id", "slack", "sketch", F.col("n_shingles").alias("size")), "shared-sketches"
     )
 
+    def verified(pairs: DataFrame) -> DataFrame:
+        likely = stored(compared(pairs, sketches, "sketch", sketches_near(share)), "likely-pairs")
+        ids = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id")
+        sets = full_sets(docs, ids, words).join(ids, ["doc_id", "set_id"]).select("set_id", (F.octet_length("hashes") / 8).cast("long").alias("size"), "hashes")
+        return stored(compared(likely, stored(sets, "sets"), "hashes", sets_near(share)), "links")
+
     weighted = shared.join(shared.groupBy("set_id").agg(F.sum("n").alias("weight")), "set_id")
-    centre = F.max(F.struct("weight", "set_id"))
-    by_piece = weighted.groupBy("key").agg(centre.alias("centre"))
+    by_piece = weighted.groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("centre"))
     by_set = shared.join(by_piece, "key").groupBy("set_id").agg(F.max("centre").alias("centre"))
-    first = by_set.select(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).where("a <> b")
-    links = stored(verified(first, sets, share), "links")
+    first = stored(by_set.select(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).where("a <> b"), "centre-pairs")
+    links = verified(first)
     groups = connected(links)
 
     # Pairs that share a piece but are not yet in one group.
-    placed = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
-    mixed = placed.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("key")
     commonest = Window.partitionBy("set_id").orderBy(F.desc("n"), "key")
-    telling = placed.withColumn("place", F.row_number().over(commonest)).join(sets.select("set_id", "slack", "sketch", (F.octet_length("hashes") / 8).cast("long").alias("size")), "set_id").where("place > slack")
-    rest = screened(telling.join(mixed, "key").select("key", "n", "set_id", "group", "size", "sketch"), share).distinct()
-    groups = connected(links.union(verified(rest, sets, share)))
-
-    named = sizes.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("smallest"))
-    named = named.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+    placed = (
+        shared.withColumn("place", F.row_number().over(commonest))
+        .join(sketches.select("set_id", "slack"), "set_id")
+        .where("place > slack")
+        .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .select("key", "n", "set_id", F.coalesce("component", "set_id").alias("group"))
+    )
+    mixed = placed.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("key")
+    placed = stored(placed.join(mixed, "key"), "open-pieces")
+    few = placed.where(F.col("n") <= FEW)
+    other = few.select("key", F.col("set_id").alias("b"), F.col("group").alias("other"))
+    listed = few.withColumnRenamed("set_id", "a").join(other, "key").where("group <> other AND a < b").select("a", "b")
+    many = placed.where(F.col("n") > FEW).join(sketches.select("set_id", "size", "sketch"), "set_id")
+    tested = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = listed.union(screened(many, share)).distinct().join(tested, ["a", "b"], "left_anti")
+    groups = connected(links.union(verified(rest)))
+
+    named = classes.withColumnRenamed("doc_id", "smallest").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "smallest", F.coalesce("component", "set_id").alias("group")
     )
     smallest = named.groupBy("group").agg(F.min("smallest").alias("component_id"))
     by_set = named.join(smallest, "group").select("set_id", "component_id")
-    return sizes.join(by_set, "set_id", "left").select(
+    return rows.join(by_set, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )
