@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import benchmark_leaks, near_texts, secret_strings, tokens, toxicity
-from cadenza.llm.tables import read_table
+from cadenza.llm import benchmark_leaks, languages, near_texts, personal_data, secret_strings, sharding, tokens, toxicity, vector_links, web_archives
+from cadenza.llm.tables import fresh_folder, read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -57,3 +57,34 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = toxicity.score(docs, toxicity_model(docs, read_table(spark, data_dir, "labels")))
     return scored.select("doc_id", F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out"), "score", "predicted", "sentences")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned outside the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    model = languages.train(docs.where(fold(5) != 0))
+    # The fold is a function of doc_id, so it is computed from the result.
+    return languages.identify(docs, model).select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in one of 16 shards, and where it would be with 17."""
+    tree = sharding.tree_of(16)
+    return sharding.shard_documents(read_table(spark, data_dir, "documents"), tree, sharding.with_new_region(tree, 16))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, with the terms that disclose it."""
+    return personal_data.personal_data(read_table(spark, data_dir, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return vector_links.near_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.9)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page, written to web archives and read back from them."""
+    folder = fresh_folder(spark, "archives")
+    web_archives.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return web_archives.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
