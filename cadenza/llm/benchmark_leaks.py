@@ -1,9 +1,10 @@
 """Documents that hold benchmark items, with some edits allowed.
 
 An item may differ from a passage by as many edits (inserted, dropped or changed
-characters) as a share of its length. Cut into one piece more than that budget, it
-leaves at least one piece untouched in any such passage. All pieces of all items are
-looked up in one scan of each text, and where one occurs, the passage around it is
+characters) as a share of its length. Cut into more pieces than that budget, it leaves
+at least one piece untouched in any such passage, and, with the pieces taken in pairs,
+one whose partner has one edit at most. All pieces of all items are looked up in one
+scan of each text; where one occurs next to its partner, the passage around it is
 compared with the whole item by bit-parallel edit distance.
 
 Upper and lower case and runs of white space count as equal. Null texts hold nothing;
@@ -53,6 +54,15 @@ def edit_distance_within(pattern: str, text: str) -> int:
     return best
 
 
+def begins_within_one_edit(piece: str, text: str) -> bool:
+    """Whether `text` begins with `piece`, give or take one edit."""
+    n = 0
+    while n < len(piece) and n < len(text) and piece[n] == text[n]:
+        n += 1
+    rest = piece[n + 1 :]
+    return n >= len(piece) - 1 or text.startswith(rest, n + 1) or text.startswith(rest, n) or text.startswith(piece[n:], n + 1)
+
+
 class Matcher:
     """Finds the items of one block in texts."""
 
@@ -61,11 +71,15 @@ class Matcher:
 
     @cached_property
     def pieces(self) -> ahocorasick.Automaton:
-        where: dict[str, list[tuple[int, int]]] = defaultdict(list)
+        """Every piece with its places: item, end in the item, length, and partner, which
+        follows the piece or, spelt backwards, precedes it."""
+        where: dict[str, list[tuple[int, int, int, str, bool]]] = defaultdict(list)
         for k, (_, text, budget) in enumerate(self.items):
-            cuts = [len(text) * p // (budget + 1) for p in range(budget + 2)]
-            for a, b in zip(cuts, cuts[1:]):
-                where[text[a:b]].append((k, b))
+            pairs = budget // 2 + 1
+            cuts = [len(text) * p // (2 * pairs) for p in range(2 * pairs + 1)]
+            for a, b, c in zip(cuts[::2], cuts[1::2], cuts[2::2]):
+                where[text[a:b]].append((k, b, b - a, text[b:c], True))
+                where[text[b:c]].append((k, c, c - b, text[a:b][::-1], False))
         automaton = ahocorasick.Automaton()
         for piece, places in where.items():
             automaton.add_word(piece, places)
@@ -77,7 +91,12 @@ class Matcher:
         found: dict[int, int] = {}
         seen: set[tuple[int, int]] = set()
         for end, places in self.pieces.iter(text):
-            for k, offset in places:
+            for k, offset, length, partner, follows in places:
+                size = len(partner) + 1
+                start = end + 1 if follows else end + 1 - length
+                beside = text[start : start + size] if follows else text[max(0, start - size) : start][::-1]
+                if not begins_within_one_edit(partner, beside):
+                    continue
                 _, item, budget = self.items[k]
                 # Starts of the passage that are close together are checked as one.
                 near = (end + 1 - offset) // (budget + 1)

@@ -32,13 +32,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.components import connected
+from cadenza.llm.membership import hits, marked, slot
 from cadenza.llm.tables import stored
 from cadenza.llm.words import hashed_words, mix, shingles, slices
 
 LONGEST = 1 << 32  # shingles of the largest set there is a band for
 SPARE = 4  # pieces beyond the bound, at least
-FEW = 8  # members of a key whose pairs are listed; beyond it they are compared in place
-SLOTS = 1 << 23  # bits of the map of wanted documents
+FEW = 32  # members of a key whose pairs are listed; beyond it they are compared in place
 BLOCK = 1024  # texts with an equal piece that are compared in one place
 
 
@@ -180,24 +180,18 @@ def full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     A bitmap of fixed size says which ids are wanted, so that no text is shuffled
     to find them; its false hits are left for the caller's join to drop.
     """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
-    bucket, place = F.bitmap_bucket_number(slot + 1), F.bitmap_bit_position(slot + 1)
-    wanted = np.zeros(SLOTS // 8, dtype=np.uint8)
-    for row in ids.select(bucket.alias("bucket"), place.alias("place")).groupBy("bucket").agg(F.bitmap_construct_agg("place").alias("bits")).collect():
-        wanted[(row.bucket - 1) * 4096 : row.bucket * 4096] = np.frombuffer(row.bits, dtype=np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+    shared = docs.sparkSession.sparkContext.broadcast(marked(ids, "doc_id"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(2).to_numpy()
-            hit = shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1
-            for part, sets in _sets(batch.filter(pa.array(hit.astype(bool))), words):
+            hit = hits(shared.value, batch.column(2).to_numpy())
+            for part, sets in _sets(batch.filter(pa.array(hit)), words):
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
                     ["doc_id", "set_id", "hashes"],
                 )
 
-    return docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(packed, "doc_id long, set_id long, hashes binary")
+    return docs.select("doc_id", "text", slot("doc_id").alias("slot")).mapInArrow(packed, "doc_id long, set_id long, hashes binary")
 
 
 def compared(pairs: DataFrame, sets: DataFrame, column: str, test: Callable[[np.ndarray, np.ndarray, int, int], bool]) -> DataFrame:
@@ -327,17 +321,18 @@ def near_text_groups(docs: DataFrame, words: int = 4, share: int = 85) -> DataFr
     commonest = Window.partitionBy("set_id").orderBy(F.desc("n"), "key")
     placed = (
         shared.withColumn("place", F.row_number().over(commonest))
-        .join(sketches.select("set_id", "slack"), "set_id")
+        .join(sketches.select("set_id", "slack", "size"), "set_id")
         .where("place > slack")
         .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .select("key", "n", "set_id", F.coalesce("component", "set_id").alias("group"))
+        .select("key", "n", "set_id", "size", F.coalesce("component", "set_id").alias("group"))
     )
     mixed = placed.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("key")
     placed = stored(placed.join(mixed, "key"), "open-pieces")
     few = placed.where(F.col("n") <= FEW)
-    other = few.select("key", F.col("set_id").alias("b"), F.col("group").alias("other"))
-    listed = few.withColumnRenamed("set_id", "a").join(other, "key").where("group <> other AND a < b").select("a", "b")
-    many = placed.where(F.col("n") > FEW).join(sketches.select("set_id", "size", "sketch"), "set_id")
+    other = few.select("key", F.col("set_id").alias("b"), F.col("group").alias("other"), F.col("size").alias("other_size"))
+    alike = f"100 * least(size, other_size) >= {share} * greatest(size, other_size)"
+    listed = few.withColumnRenamed("set_id", "a").join(other, "key").where(f"group <> other AND a < b AND {alike}").select("a", "b")
+    many = placed.where(F.col("n") > FEW).join(sketches.select("set_id", "sketch"), "set_id")
     tested = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = listed.union(screened(many, share)).distinct().join(tested, ["a", "b"], "left_anti")
     groups = connected(links.union(verified(rest)))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHORT = 32  # bytes of the longest piece that is merged by rescanning
-CACHED_PIECES = 500_000  # pieces whose tokens a task remembers
+CACHED_PIECES = 250_000  # pieces whose tokens a task remembers
 CACHED_LENGTH = 40  # longer pieces are not remembered
 
 

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from cadenza.llm.words import hash_spans, slices, text_bytes, translated, word_spans
 
 THRESHOLD = 0.3
-SAMPLE_DOCS = 6000  # labelled documents the model is fitted on, at most
-SAMPLE_BYTES = 20_000  # longer texts are left out of that sample
+SAMPLE_DOCS = 2500  # labelled documents the model is fitted on, at most
+SAMPLE_BYTES = 10_000  # longer texts are left out of that sample
 MIN_DOCS = 8  # documents of the sample that must hold a feature for it to have a weight
 LIFT = 2.0
 PENALTY = 0.05  # on squared weights
