@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm import benchmark_leaks, near_texts, secret_strings, tokens, toxicity
+from cadenza.llm.membership import without
 from cadenza.llm.queries import rank_file, toxicity_model
 from cadenza.llm.tables import read_table, stored
 
@@ -28,13 +29,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """One document, that with the smallest id, of each group of near copies."""
     groups = near_texts.near_text_groups(docs, SHINGLE_WORDS, SHARE_PERCENT)
     others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    others = stored(others, "near-copies")
+    return without(docs, others)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     found = benchmark_leaks.leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, stored(found.select("doc_id").distinct(), "leaking"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
