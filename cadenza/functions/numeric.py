@@ -26,9 +26,15 @@ def round_half_even(col: Column, places: int) -> Column:
 
 
 def exact_ratio(num: Column, den: Column, places: int) -> Column:
-    """num / den rounded half-to-even on exact decimals; NULL when den is 0."""
-    q = F.try_divide(num.cast("decimal(38,0)"), den.cast("decimal(38,0)"))
-    return F.bround(q, places).cast("double")
+    """num / den of whole numbers, den positive, rounded once, half-to-even; NULL
+    when den is 0. Rounding looks at the remainder, not at a quotient that has been
+    rounded before."""
+    n = num.cast("decimal(38,0)") * F.lit(10**places)
+    d = F.when(den != 0, den.cast("decimal(38,0)"))
+    rest = F.pmod(n, d)
+    low = F.bround((n - rest) / d, 0).cast("long")
+    up = (2 * rest > d) | ((2 * rest == d) & (F.pmod(low, F.lit(2)) == 1))
+    return (low + up.cast("long")) / F.lit(float(10**places))
 
 
 def score_units(score: Column) -> Column:

@@ -138,7 +138,8 @@ def _as_text(field: T.StructField) -> Column:
 
 
 def head_preview(lines: DataFrame, rows: int = 3) -> DataFrame:
-    """The first lines (lowest line_no) transposed: one row per column."""
+    """The first lines (lowest line_no) transposed: one row per column.
+    Columns for lines that the table does not have are NULL."""
     first = lines.orderBy("line_no").limit(rows)
     fields = lines.schema.fields
     texts = first.select(F.col("line_no").alias("_k"), *[_as_text(f).alias(f"_{i}") for i, f in enumerate(fields)])
@@ -147,7 +148,7 @@ def head_preview(lines: DataFrame, rows: int = 3) -> DataFrame:
         F.struct(
             F.lit(i + 1).cast("int").alias("position"),
             F.lit(f.name).alias("column_name"),
-            *[F.element_at("_rows", j + 1)[f"_{i}"].alias(f"value_{j + 1}") for j in range(rows)],
+            *[F.get("_rows", F.lit(j))[f"_{i}"].alias(f"value_{j + 1}") for j in range(rows)],
         )
         for i, f in enumerate(fields)
     ]

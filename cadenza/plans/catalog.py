@@ -35,7 +35,7 @@ class Catalog:
     gram_freq: DataFrame  # postings per trigram
 
 
-_BUILT: dict[tuple[str, str], Catalog] = {}
+_BUILT: dict[tuple, Catalog] = {}
 
 
 def build_catalog(spark: SparkSession, export_path: str) -> Catalog:
@@ -54,10 +54,22 @@ def build_catalog(spark: SparkSession, export_path: str) -> Catalog:
     return Catalog(lines, tracks, scaler, vectors, names, grams, freq)
 
 
+def source_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Name, size and time of each file in a data folder. It is part of the key of
+    everything kept for the folder, so changed tables give new results."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def catalog_for(spark: SparkSession, data_dir: str) -> Catalog:
     """The built catalog of a data folder, built on first use in a session."""
     path = table_path(data_dir, EXPORT)
-    key = (spark.sparkContext.applicationId, path)
+    key = (spark.sparkContext.applicationId, path, source_state(spark, path))
     if key not in _BUILT:
         _BUILT[key] = build_catalog(spark, path)
     return _BUILT[key]
@@ -70,12 +82,12 @@ class Clustering:
     assigned: DataFrame  # (track_id, cluster, distance_to_centroid)
 
 
-_CLUSTERED: dict[tuple[str, str], Clustering] = {}
+_CLUSTERED: dict[tuple, Clustering] = {}
 
 
 def clustering_for(spark: SparkSession, data_dir: str, k: int = 8, starts: int = 10) -> Clustering:
     """The catalog's k-means fit (best of `starts`), fitted on first use."""
-    key = (spark.sparkContext.applicationId, table_path(data_dir, EXPORT), k, starts)
+    key = (spark.sparkContext.applicationId, table_path(data_dir, EXPORT), source_state(spark, table_path(data_dir, EXPORT)), k, starts)
     if key not in _CLUSTERED:
         tracks = catalog_for(spark, data_dir).tracks
         fit = clustering.best_fit(tracks, k=k, starts=starts)
@@ -92,7 +104,7 @@ def shared(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     """A result several jobs reuse (resolved seeds, similar-track lists),
     built once per session and data folder and written to the checkpoint
     folder, so later jobs neither recompute it nor depend on its lineage."""
-    key = (spark.sparkContext.applicationId, table_path(data_dir, EXPORT), name)
+    key = (spark.sparkContext.applicationId, data_dir, source_state(spark, data_dir), name)
     if key not in _SHARED:
         _SHARED[key] = durable(build())
     return _SHARED[key]

@@ -28,7 +28,7 @@ from cadenza.plans import merge
 from cadenza.plans.catalog import catalog_for, clustering_for, shared
 from cadenza.schema import CATALOG_COLUMNS, Z_FEATURES
 from cadenza.session import checkpoint_dir
-from cadenza.sources import csv_files, tables
+from cadenza.sources import csv_delivery, csv_files, tables
 from cadenza.streaming import catalog_upsert, like_stream, quality, request_stream
 
 
@@ -525,6 +525,15 @@ def catalog_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_upsert.run(spark, data_dir, f"{work}/table", f"{work}/checkpoint", "playlist_tracks.parquet")
 
 
+def catalog_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed raw table of an export delivered as CSV files, written once and
+    read back, so that numbering the lines does not parse the files again."""
+    folder = f"{_scratch(spark, 'catalog_from_csv')}/lines"
+    files = spark.read.parquet(tables.table_path(data_dir, "export_files"))
+    csv_delivery.parse_files(files).write.parquet(folder)
+    return csv_delivery.numbered_lines(spark.read.parquet(folder))
+
+
 def quality_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts per arrival day and genre from the export stream."""
     work = _scratch(spark, "quality_stream_counts")

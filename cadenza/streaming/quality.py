@@ -1,23 +1,27 @@
 """Data-quality counts of the export stream per arrival day and genre.
 
-Copies of a line share every column, including ingested_at, so they are
-removed by a dedup on line_no bounded by a watermark on ingested_at: the
-stream arrives in ingested_at order, and a copy is never later than the line
-it repeats. The counts are a streaming aggregation over (day, genre); in
+Copies of a line are removed by remembering every line_no. Files may arrive in
+any order of time, so no line_no is ever forgotten; the state is kept on disk,
+in RocksDB, and grows by one key per line. The counts are a streaming aggregation over (day, genre); in
 complete mode every micro-batch emits the whole (small) table and the newest
 committed batch is the answer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cadenza.schema import EXPORT_SCHEMA, FEATURES, REQUIRED_TEXT, UNIT_FEATURES
 from cadenza.sources.tables import nan_as_null
 from cadenza.streaming.sink import read_committed, write_batch
 from cadenza.streaming.sources import read_stream, run_available
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 COUNTS_SCHEMA = "day date, playlist_genre string, lines bigint, missing_required bigint, missing_feature bigint, out_of_range bigint"
 
 
@@ -43,14 +47,23 @@ def quality_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def start(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, file_glob: str = "*.parquet", delay: str = "1 day"):
+def start(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, file_glob: str = "*.parquet"):
     lines = nan_as_null(read_stream(spark, source_dir, EXPORT_SCHEMA, file_glob))
-    unique = lines.withWatermark("ingested_at", delay).dropDuplicatesWithinWatermark(["line_no"])
-    counts = quality_counts(unique)
+    counts = quality_counts(lines.dropDuplicates(["line_no"]))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table_dir, batch_id)
 
+    # A query keeps the settings it starts with, so the session's can be put back.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return _write(counts, sink, checkpoint)
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def _write(counts: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
     return (
         counts.writeStream.outputMode("complete")
         .foreachBatch(sink)
