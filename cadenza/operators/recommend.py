@@ -7,22 +7,14 @@ columns, so one job answers a whole request table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.numeric import dot, unit
+from cadenza.functions.numeric import unit
 from cadenza.functions.text import query_text
 from cadenza.operators.clustering import fit_from_sample
 from cadenza.operators.scaling import weighted_z
-from cadenza.operators.similarity import (
-    QUERY_BROADCAST_ROWS,
-    all_pairs_top_k,
-    probe_top_k,
-    rank_order,
-    top_k_for_queries,
-    unit_columns,
-)
+from cadenza.operators.similarity import all_pairs_top_k, best_per_block, probe_top_k, ranked, unit_columns
 from cadenza.schema import DEFAULT_LIST_LENGTH, TRACK_INFO, Z_FEATURES
 
 DIMS = len(Z_FEATURES)
@@ -50,10 +42,6 @@ def scoring_vectors(tracks: DataFrame, weighted: bool = False) -> DataFrame:
     return unit_columns(base.select(*TRACK_INFO, "row_no", *Z_FEATURES))
 
 
-def _empty_like(spark, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 SIMILAR_SCHEMA = (
     "query_id long, rank int, track_id string, track_name string, track_artist string, "
     "playlist_genre string, track_popularity double, similarity_score double"
@@ -78,22 +66,23 @@ def similar_tracks(
     wanted = (
         requests.select("query_id", list_length(default=default_n).alias("_n"))
         .where(F.col("_n") > 0)
-        .join(seeds.select("query_id", F.col("track_id").alias("_seed")), "query_id")
+        .join(seeds.select("query_id", "track_id"), "query_id")
     )
-    qvec = wanted.join(
-        vectors.select(F.col("track_id").alias("_seed"), *[F.col(f"u{i}").alias(f"q{i}") for i in range(DIMS)]), "_seed"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = qvec.agg(F.count(F.lit(1)).alias("c"), F.max("_n").alias("k")).first()
-    if not stats["c"]:
-        return _empty_like(requests.sparkSession, SIMILAR_SCHEMA)
-    top = top_k_for_queries(qvec, vectors, ["query_id"], int(stats["k"]), exclude_col="_seed", n_queries=stats["c"])
+    # Each distinct seed is scored once, for the longest list asked of it.
+    longest = wanted.groupBy("track_id").agg(F.max("_n").alias("n"))
+    queries = longest.join(vectors, "track_id").select(
+        F.col("row_no").alias("src"), "n", F.lit(1).alias("spare"), *[F.col(f"u{i}").alias(f"q{i}") for i in range(DIMS)]
+    )
+    nearest = ranked(best_per_block(queries, vectors, requests.count()).where("src <> dst"))
     score = (F.lit(1.0) - (F.lit(1.0) - F.col("score"))) if one_minus_distance else F.col("score")
-    return top.where(F.col("rank") <= F.col("_n")).select(
-        "query_id",
-        F.col("rank").cast("int").alias("rank"),
-        *TRACK_INFO[:4],
-        "track_popularity",
-        F.bround(score, 4).alias("similarity_score"),
+    lists = wanted.join(vectors.select("track_id", F.col("row_no").alias("src")), "track_id").drop("track_id").join(nearest, "src")
+    return _with_tracks(lists.where(F.col("rank") <= F.col("_n")), vectors, "query_id", score)
+
+
+def _with_tracks(lists: DataFrame, vectors: DataFrame, key: str, score: Column) -> DataFrame:
+    """Finished lists (key, rank, dst, score) with the columns of their tracks."""
+    return lists.join(vectors.select(F.col("row_no").alias("dst"), *TRACK_INFO), "dst").select(
+        key, F.col("rank").cast("int").alias("rank"), *TRACK_INFO[:4], "track_popularity", F.bround(score, 4).alias("similarity_score")
     )
 
 
@@ -109,56 +98,21 @@ def user_profiles(resolved_likes: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
-TASTE_SCHEMA = (
-    "user_id long, rank int, track_id string, track_name string, track_artist string, "
-    "playlist_genre string, track_popularity double, similarity_score double"
-)
-
-# Resolved (user, track) pairs broadcast for exclusion at most.
-EXCLUSION_BROADCAST_ROWS = 5_000_000
-
-
 def profile_recommendations(
     profiles: DataFrame, resolved_likes: DataFrame, vectors: DataFrame, k: int = DEFAULT_LIST_LENGTH
 ) -> DataFrame:
     """Top-k tracks per user by cosine similarity to the profile, leaving out
     the user's own resolved tracks.
 
-    The excluded (user, track) pairs are removed from the scored pairs by a
-    broadcast anti-join before ranking. When there are too many of them to
-    broadcast, each user's list is over-fetched by the user's largest number
-    of excluded tracks instead, and the exclusion is applied to that short
-    list, which is exact because at most that many listed tracks can go.
+    Each user's own number of such tracks is added to the list taken from a block,
+    so striking them out afterwards leaves enough.
     """
-    spark = profiles.sparkSession
-    qvec = profiles.select("user_id", *[u.alias(f"q{i}") for i, u in enumerate(unit([F.col(c) for c in Z_FEATURES]))])
-    excluded = resolved_likes.select("user_id", "track_id").distinct()
-    counts = excluded.groupBy("user_id").agg(F.count(F.lit(1)).alias("e"))
-    stats = qvec.agg(F.count(F.lit(1)).alias("users")).crossJoin(
-        excluded.agg(F.count(F.lit(1)).alias("pairs")).crossJoin(counts.agg(F.max("e").alias("emax")))
-    ).first()
-    if not stats["users"]:
-        return _empty_like(spark, TASTE_SCHEMA)
-    side = F.broadcast(qvec) if stats["users"] <= QUERY_BROADCAST_ROWS else qvec
-    pairs = vectors.crossJoin(side).withColumn(
-        "score", dot([F.col(f"q{i}") for i in range(DIMS)], [F.col(f"u{i}") for i in range(DIMS)])
-    )
-    w = Window.partitionBy("user_id").orderBy(*rank_order())
-    if stats["pairs"] <= EXCLUSION_BROADCAST_ROWS:
-        kept = pairs.join(F.broadcast(excluded), ["user_id", "track_id"], "left_anti")
-        ranked = kept.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(k))
-    else:
-        fetch = k + int(stats["emax"] or 0)
-        short = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(fetch))
-        kept = short.drop("rank").join(excluded, ["user_id", "track_id"], "left_anti")
-        ranked = kept.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(k))
-    return ranked.select(
-        "user_id",
-        F.col("rank").cast("int").alias("rank"),
-        *TRACK_INFO[:4],
-        "track_popularity",
-        F.bround("score", 4).alias("similarity_score"),
-    )
+    own = resolved_likes.select(F.col("user_id").alias("src"), F.col("row_no").alias("dst")).distinct()
+    spare = own.groupBy("src").agg(F.count(F.lit(1)).alias("spare"))
+    directions = [u.alias(f"q{i}") for i, u in enumerate(unit([F.col(c) for c in Z_FEATURES]))]
+    queries = profiles.select(F.col("user_id").alias("src"), F.lit(k).alias("n"), *directions).join(spare, "src")
+    pairs = best_per_block(queries, vectors, profiles.count()).join(own, ["src", "dst"], "left_anti")
+    return _with_tracks(ranked(pairs).withColumnRenamed("src", "user_id"), vectors, "user_id", F.col("score"))
 
 
 def item_neighbors(vectors: DataFrame, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:

@@ -1,24 +1,15 @@
-"""Cosine-similarity top-k between query vectors and the catalog.
-
-Two physical paths, same ordering rule (score rounded to 9 places descending,
-then candidate row_no ascending) and the same 4-place half-even output:
-
-* `top_k_for_queries`: query vectors (seed tracks, taste profiles) are joined
-  to every catalog row in a nested-loop join, scored with an unrolled dot
-  product inside whole-stage codegen, and cut to the top k per query by a
-  window whose limit Spark applies per partition before the shuffle. The
-  query side is broadcast when its row count is below a checked bound;
-  otherwise Spark pairs partitions in a cartesian product.
-* `all_pairs_top_k`: every track against every track. The catalog is cut into
-  blocks, each (left block, right block) pair is scored as one matrix product
-  in NumPy on an executor, and only the k best per left row and block pair are
-  emitted before the final per-track top-k.
+"""Cosine similarity between query vectors and the catalog: the best n per query.
+
+Seed tracks, taste profiles and the all-tracks neighbour table use one method.
+Queries and candidates are both cut into blocks, each pair of blocks is scored as
+matrix products in NumPy on an executor, and only each query's own n best of a
+block leave it, as (src, dst, score). `ranked` then picks the n best of those.
+Text columns are joined to the finished lists. Candidates are ordered by score
+rounded to 9 places, descending, then by row_no.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -27,12 +18,12 @@ from pyspark.sql import functions as F
 from cadenza.functions.numeric import dot, unit
 from cadenza.schema import Z_FEATURES
 
-# Query rows that may be broadcast to every catalog partition (each row holds
-# a key, a track id and ten doubles, so this stays under about 100 MB).
-QUERY_BROADCAST_ROWS = 500_000
-# Rows per block of the all-pairs path: a 2048 x 4096 score matrix is 64 MB.
-BLOCK_ROWS = 4096
-SUB_BLOCK = 2048
+# Rows of a block on either side (about 6 MB of vectors).
+BLOCK_ROWS = 65_536
+# Scores held at once while a pair of blocks is compared (64 MB).
+SCORES_AT_ONCE = 8 << 20
+
+PAIRS = "src long, dst long, score double, n long"
 
 
 def unit_columns(df: DataFrame, zcols: list[str] = Z_FEATURES, prefix: str = "u") -> DataFrame:
@@ -41,109 +32,84 @@ def unit_columns(df: DataFrame, zcols: list[str] = Z_FEATURES, prefix: str = "u"
     return df.select("*", *[u.alias(f"{prefix}{i}") for i, u in enumerate(us)])
 
 
-def _ucols(prefix: str, n: int) -> list[Column]:
-    return [F.col(f"{prefix}{i}") for i in range(n)]
+def _best(scores: np.ndarray, row_no: np.ndarray, want: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions (row, column) of the `want` best scores of each row."""
+    key = np.round(scores, 9)
+    most = min(int(want.max()), key.shape[1])
+    # Ties with the last wanted score are all kept, so that row_no can decide.
+    last = -np.partition(-key, most - 1, axis=1)[:, most - 1]
+    row, column = np.nonzero(key >= last[:, None])
+    order = np.lexsort((row_no[column], -key[row, column], row))
+    row, column = row[order], column[order]
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    chosen = place < want[row]
+    return row[chosen], column[chosen]
+
+
+def _best_of_block(dims: int):
+    """Scores a block of queries (src, n, spare, q0..) against a block of candidates
+    (row_no, u0..) and keeps the n + spare best per query."""
+
+    def run(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        # Long lists go together, so that they do not lengthen the others.
+        queries = queries.assign(want=queries["n"] + queries["spare"]).sort_values("want")
+        q = queries[[f"q{i}" for i in range(dims)]].to_numpy(dtype=np.float64)
+        u = candidates[[f"u{i}" for i in range(dims)]].to_numpy(dtype=np.float64)
+        src, n, want = (queries[c].to_numpy(dtype=np.int64) for c in ("src", "n", "want"))
+        row_no = candidates["row_no"].to_numpy(dtype=np.int64)
+        found = [pd.DataFrame({"src": src[:0], "dst": row_no[:0], "score": q[:0, 0], "n": n[:0]})]
+        step = max(1, SCORES_AT_ONCE // max(1, len(u)))
+        for at in range(0, len(q) if len(u) else 0, step):
+            part = slice(at, at + step)
+            scores = q[part] @ u.T
+            row, column = _best(scores, row_no, want[part])
+            found.append(pd.DataFrame({"src": src[part][row], "dst": row_no[column], "score": scores[row, column], "n": n[part][row]}))
+        return pd.concat(found, ignore_index=True)
 
+    return run
 
-def rank_order(score: str = "score") -> list[Column]:
-    """Ranking rule: 9-place score descending, then row_no ascending."""
-    return [F.desc(F.bround(F.col(score), 9)), F.asc("row_no")]
 
+def _block_numbers(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-def top_k_for_queries(
-    queries: DataFrame,
-    candidates: DataFrame,
-    query_key: list[str],
-    k: int,
-    dims: int = len(Z_FEATURES),
-    exclude_col: str | None = None,
-    n_queries: int | None = None,
-) -> DataFrame:
-    """Top-k candidates per query by cosine similarity.
 
-    `queries` holds `query_key`, `q0..q{dims-1}` (unit vectors) and optionally
-    `exclude_col`, a track_id that must not be returned for that query.
-    `candidates` holds track_id, row_no and `u0..u{dims-1}` plus any columns
-    to carry. Returns query_key + candidate columns + score + rank (1..k).
-    """
-    if n_queries is None:
-        n_queries = queries.count()
-    side = F.broadcast(queries) if n_queries <= QUERY_BROADCAST_ROWS else queries
-    cond = F.col(exclude_col) != F.col("track_id") if exclude_col else None
-    pairs = candidates.join(side, cond, "inner") if cond is not None else candidates.crossJoin(side)
-    scored = pairs.withColumn("score", dot(_ucols("q", dims), _ucols("u", dims)))
-    w = Window.partitionBy(*query_key).orderBy(*rank_order())
-    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(k))
-    drop = [f"q{i}" for i in range(dims)] + [f"u{i}" for i in range(dims)]
-    return ranked.drop(*drop)
-
-
-def _block_top_k(k: int, dims: int):
-    """Per (left block, right block): the k best right rows for each left row.
-
-    The right side carries its columns under other names (r_row_no, v0..),
-    since both sides come from one table and must not share column names.
+def best_per_block(queries: DataFrame, candidates: DataFrame, n_queries: int, dims: int = len(Z_FEATURES)) -> DataFrame:
+    """(src, dst, score, n): each query's n + spare best candidates of every block.
+
+    `queries` has src, n, spare and unit vectors q0..; spare says how many of its
+    best candidates the caller may strike out before calling `ranked`. `candidates`
+    has row_no and u0... `n_queries` is the number of queries, or a bound on it.
     """
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    across = max(1, -(-n_queries // BLOCK_ROWS))
+    down = max(3 * cores, -(-candidates.count() // BLOCK_ROWS))
+    # Both sides' block numbers must have the same type, or they would not meet.
+    left = queries.select(
+        F.pmod(F.xxhash64("src"), F.lit(across)).cast("int").alias("i"), _block_numbers(down).alias("j"),
+        "src", F.col("n").cast("long").alias("n"), "spare", *[f"q{i}" for i in range(dims)],
+    )
+    right = candidates.select(
+        _block_numbers(across).alias("i"), F.pmod("row_no", F.lit(down)).cast("int").alias("j"), "row_no", *[f"u{i}" for i in range(dims)]
+    )
+    return left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInPandas(_best_of_block(dims), PAIRS)
 
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"src": pd.Series([], dtype="int64"), "dst": pd.Series([], dtype="int64"), "score": pd.Series([], dtype="float64")})
-        if left.empty or right.empty:
-            return empty
-        lv = left[[f"u{i}" for i in range(dims)]].to_numpy(dtype=np.float64)
-        rv = right[[f"v{i}" for i in range(dims)]].to_numpy(dtype=np.float64)
-        lrow = left["row_no"].to_numpy(dtype=np.int64)
-        rrow = right["r_row_no"].to_numpy(dtype=np.int64)
-        out = []
-        for s in range(0, len(lv), SUB_BLOCK):
-            sc = lv[s : s + SUB_BLOCK] @ rv.T
-            src = lrow[s : s + SUB_BLOCK]
-            sc[src[:, None] == rrow[None, :]] = -np.inf
-            key = np.round(sc, 9)
-            kk = min(k, sc.shape[1])
-            # Threshold per row: the kk-th largest rounded score; ties with it
-            # are all kept so the row_no tie-break can be applied exactly.
-            thr = -np.partition(-key, kk - 1, axis=1)[:, kk - 1]
-            ri, ci = np.nonzero(key >= thr[:, None])
-            keep = np.isfinite(key[ri, ci])
-            ri, ci = ri[keep], ci[keep]
-            order = np.lexsort((rrow[ci], -key[ri, ci], ri))
-            ri, ci = ri[order], ci[order]
-            first = np.r_[0, np.flatnonzero(np.diff(ri)) + 1]
-            pos = np.arange(len(ri)) - np.repeat(first, np.diff(np.r_[first, len(ri)]))
-            sel = pos < kk
-            out.append(pd.DataFrame({"src": src[ri[sel]], "dst": rrow[ci[sel]], "score": sc[ri[sel], ci[sel]]}))
-        return pd.concat(out, ignore_index=True) if out else empty
 
-    return run
+def ranked(pairs: DataFrame) -> DataFrame:
+    """The n best pairs of each src, with their rank from 1."""
+    best_first = Window.partitionBy("src").orderBy(F.desc(F.bround("score", 9)), "dst")
+    return pairs.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= F.col("n")).drop("n")
 
 
-def all_pairs_top_k(vectors: DataFrame, k: int, dims: int = len(Z_FEATURES), n_rows: int | None = None) -> DataFrame:
-    """(src, dst, score, rank): for every row_no, its k most similar others.
+def as_queries(vectors: DataFrame, n: int, dims: int = len(Z_FEATURES)) -> list[Column]:
+    """Columns that make each track a query for its n nearest other tracks."""
+    return [F.col("row_no").alias("src"), F.lit(n).cast("long").alias("n"), F.lit(1).alias("spare"), *[vectors[f"u{i}"].alias(f"q{i}") for i in range(dims)]]
 
-    `vectors` holds row_no and unit columns `u0..u{dims-1}`. Work is
-    quadratic by nature; the catalog is split into B blocks and each row is
-    replicated B times per side, so the shuffle is 2 * N * B rows while the
-    number of scored pairs per task stays bounded by BLOCK_ROWS squared.
-    """
-    if n_rows is None:
-        n_rows = vectors.count()
-    blocks = max(1, math.ceil(n_rows / BLOCK_ROWS))
-    cols = ["row_no", *[f"u{i}" for i in range(dims)]]
-    # Both sides' group keys must have the same types, or equal keys would
-    # hash to different partitions and meet empty groups.
-    base = vectors.select(*cols).withColumn("_blk", F.pmod(F.col("row_no"), F.lit(blocks)).cast("int"))
-    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<int>"))
-    left = base.select(F.col("_blk").alias("lb"), others.alias("rb"), *cols)
-    right = base.select(
-        others.alias("lb"), F.col("_blk").alias("rb"), F.col("row_no").alias("r_row_no"), *[F.col(f"u{i}").alias(f"v{i}") for i in range(dims)]
-    )
-    partial = (
-        left.groupBy("lb", "rb")
-        .cogroup(right.groupBy("lb", "rb"))
-        .applyInPandas(_block_top_k(k, dims), "src long, dst long, score double")
-    )
-    w = Window.partitionBy("src").orderBy(F.desc(F.bround("score", 9)), F.asc("dst"))
-    return partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+def all_pairs_top_k(vectors: DataFrame, k: int) -> DataFrame:
+    """(src, dst, score, rank): for every row_no, its k most similar others.
+    Every pair is scored, so work grows with the square of the catalog."""
+    pairs = best_per_block(vectors.select(*as_queries(vectors, k)), vectors, vectors.count())
+    return ranked(pairs.where("src <> dst"))
 
 
 def probe_top_k(
@@ -166,26 +132,15 @@ def probe_top_k(
     ccols = [F.col(f"c{i}") for i in range(dims)]
     scored = vectors.select("row_no", *ucols).crossJoin(F.broadcast(centres)).withColumn("_d", dot(ucols, ccols))
     w = Window.partitionBy("row_no").orderBy(F.desc("_d"), "cell")
-    ranked = scored.withColumn("_p", F.row_number().over(w)).where(F.col("_p") <= F.lit(probes)).select("row_no", "cell", "_p", *ucols)
-    home = ranked.where(F.col("_p") == 1).drop("_p")
+    ranked_cells = scored.withColumn("_p", F.row_number().over(w)).where(F.col("_p") <= F.lit(probes)).select("row_no", "cell", "_p", *ucols)
+    home = ranked_cells.where(F.col("_p") == 1).drop("_p")
     sizes = home.groupBy("cell").agg(F.count(F.lit(1)).alias("_size"))
     chunks = sizes.select("cell", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(BLOCK_ROWS))).cast("int").alias("_chunks"))
     right = home.join(F.broadcast(chunks), "cell").select(
-        F.col("cell").cast("int").alias("lb"),
-        F.pmod(F.col("row_no"), F.col("_chunks")).cast("int").alias("rb"),
-        F.col("row_no").alias("r_row_no"),
-        *[F.col(f"u{i}").alias(f"v{i}") for i in range(dims)],
-    )
-    left = ranked.join(F.broadcast(chunks), "cell").select(
-        F.col("cell").cast("int").alias("lb"),
-        F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1).cast("array<int>")).alias("rb"),
-        "row_no",
-        *ucols,
+        F.col("cell").alias("i"), F.pmod(F.col("row_no"), F.col("_chunks")).cast("int").alias("j"), "row_no", *[f"u{i}" for i in range(dims)]
     )
-    partial = (
-        left.groupBy("lb", "rb")
-        .cogroup(right.groupBy("lb", "rb"))
-        .applyInPandas(_block_top_k(k, dims), "src long, dst long, score double")
+    left = ranked_cells.join(F.broadcast(chunks), "cell").select(
+        F.col("cell").alias("i"), F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("j"), *as_queries(ranked_cells, k, dims)
     )
-    wk = Window.partitionBy("src").orderBy(F.desc(F.bround("score", 9)), F.asc("dst"))
-    return partial.withColumn("rank", F.row_number().over(wk)).where(F.col("rank") <= k)
+    pairs = left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInPandas(_best_of_block(dims), PAIRS)
+    return ranked(pairs.where("src <> dst"))

@@ -27,7 +27,7 @@ from cadenza.operators import (
 from cadenza.plans import merge
 from cadenza.plans.catalog import catalog_for, clustering_for, shared
 from cadenza.schema import CATALOG_COLUMNS, Z_FEATURES
-from cadenza.session import checkpoint_dir
+from cadenza.session import checkpoint_dir, durable
 from cadenza.sources import csv_delivery, csv_files, tables
 from cadenza.streaming import catalog_upsert, like_stream, quality, request_stream
 
@@ -347,7 +347,7 @@ def cluster_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Other tracks of each seed's cluster, nearest to the centroid first."""
     cat = catalog_for(spark, data_dir)
     requests = _seeds(spark, data_dir)
-    seeds = resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq, artist=None)
+    seeds = durable(resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq, artist=None))
     return recommend.cluster_recommendations(requests, seeds, cat.tracks, clustering_for(spark, data_dir).assigned)
 
 
@@ -397,7 +397,7 @@ def _model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     top = popularity.top_seed_per_genre(cat.tracks)
     requests = _name_requests(top, 10)
     genres = resolve.seed_genre(requests, cat.tracks)
-    seeds = resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq, artist=None)
+    seeds = durable(resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq, artist=None))
     cosine = recommend.similar_tracks(requests, seeds, cat.vectors)
     knn = recommend.similar_tracks(requests, seeds, cat.vectors, one_minus_distance=True)
     genre_reqs = top.select(F.col("row_no").alias("query_id"), "playlist_genre").withColumnRenamed("playlist_genre", "genre").withColumn("n", F.lit(10))
@@ -431,7 +431,7 @@ def niche_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = catalog_for(spark, data_dir)
     niche = evaluate.first_track(cat.tracks, F.col("track_popularity") < 5)
     requests = _name_requests(niche, 5)
-    seeds = resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq, artist=None)
+    seeds = durable(resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq, artist=None))
     lists = recommend.similar_tracks(requests, seeds, cat.vectors)
     stats = lists.groupBy("query_id").agg(F.count(F.lit(1)).alias("_c"), F.avg("track_popularity").alias("mean_popularity"))
     return (
@@ -459,7 +459,7 @@ def same_artist_bias(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("track_artist", F.col("_f.row_no").alias("query_id"), F.col("_f.track_name").alias("name"))
     )
     requests = firsts.select("query_id", "name", F.lit(None).cast("string").alias("artist"), F.lit(10).alias("n"))
-    seeds = resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq, artist=None)
+    seeds = durable(resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq, artist=None))
     lists = recommend.similar_tracks(requests, seeds, cat.vectors)
     shares = (
         lists.join(firsts.select("query_id", F.col("track_artist").alias("_artist")), "query_id")

@@ -1,5 +1,5 @@
-"""Physical plans: pruning reaches the scan, top-k is cut before the shuffle,
-and no row-at-a-time Python runs in the scoring path."""
+"""Physical plans: pruning reaches the scan, lists are cut inside each
+block, and no row-at-a-time Python runs in the scoring path."""
 
 import os
 
@@ -23,15 +23,16 @@ def test_scan_reads_only_needed_columns(spark, sf_dir):
     assert "playlist_genre" in schema and "track_name" not in schema and "tempo" not in schema
 
 
-def test_similar_tracks_cut_per_partition_and_stay_in_the_jvm(spark, sf_dir):
+def test_similar_tracks_sort_only_narrow_lists(spark, sf_dir):
     cat = catalog_for(spark, sf_dir)
     requests = read_seed_requests(spark, table_path(sf_dir, "seed_requests"))
-    seeds = resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq)
+    seeds = resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq).checkpoint()
     df = recommend.similar_tracks(requests, seeds, cat.vectors)
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString() + df._jdf.queryExecution().optimizedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    plan = plan_of(df)
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    window = next(line for line in df._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Window [" in line)
+    assert "src" in window and "track_name" not in window
 
 
 def test_catalog_numbering_has_no_global_window(spark, sf_dir):

@@ -77,7 +77,7 @@ def test_item_neighbors_match_brute_force_and_similar_tracks(spark, monkeypatch)
     from cadenza.operators import similarity
 
     monkeypatch.setattr(similarity, "BLOCK_ROWS", 12)
-    monkeypatch.setattr(similarity, "SUB_BLOCK", 5)
+    monkeypatch.setattr(similarity, "SCORES_AT_ONCE", 60)
     rng = np.random.default_rng(2)
     mat = rng.normal(size=(120, 10))
     mat[7] = mat[3]
@@ -133,16 +133,28 @@ def test_holdout_finds_contained_name(spark):
     assert 3 not in rows
 
 
-def test_overfetch_exclusion_equals_broadcast_exclusion(spark, monkeypatch):
+def test_profile_lists_leave_out_own_tracks_and_stay_full(spark):
     rng = np.random.default_rng(6)
-    tracks = tracks_from(spark, rng.normal(size=(60, 10)).tolist())
+    mat = rng.normal(size=(60, 10))
+    tracks = tracks_from(spark, mat.tolist())
     vectors = recommend.scoring_vectors(tracks)
+    liked = {1: [1, 2, 1], 2: [9], 3: list(range(45))}
     resolved = spark.createDataFrame(
-        [(1, 1, "t1", 1), (1, 2, "t2", 2), (1, 3, "t1", 1), (2, 1, "t9", 9)], "user_id long, pos int, track_id string, row_no long"
+        [(u, p, f"t{t}", t) for u, ts in liked.items() for p, t in enumerate(ts, 1)], "user_id long, pos int, track_id string, row_no long"
     )
-    profiles = recommend.user_profiles(resolved, tracks)
-    broadcast = sorted(map(tuple, recommend.profile_recommendations(profiles, resolved, vectors, 10).collect()))
-    monkeypatch.setattr(recommend, "EXCLUSION_BROADCAST_ROWS", 0)
-    fetched = sorted(map(tuple, recommend.profile_recommendations(profiles, resolved, vectors, 10).collect()))
-    assert fetched == broadcast and len(fetched) == 20
-    assert not {("t1", 1), ("t2", 1), ("t9", 2)} & {(r[2], r[0]) for r in fetched}
+    got = recommend.profile_recommendations(recommend.user_profiles(resolved, tracks), resolved, vectors, 10).orderBy("rank").collect()
+    unit = mat / np.linalg.norm(mat, axis=1, keepdims=True)
+    for user, ts in liked.items():
+        score = unit @ mat[ts].mean(0)
+        best = sorted(set(range(60)) - set(ts), key=lambda j: -score[j])[:10]
+        assert [r.track_id for r in got if r.user_id == user] == [f"t{j}" for j in best]
+
+
+def test_requests_for_one_seed_get_their_own_lengths(spark):
+    rng = np.random.default_rng(8)
+    vectors = recommend.scoring_vectors(tracks_from(spark, rng.normal(size=(50, 10)).tolist()))
+    asked = reqs(spark, [(1, 3), (2, 1000), (3, 1)])
+    got = recommend.similar_tracks(asked, seeds_for(spark, [(1, "t4"), (2, "t4"), (3, "t8")]), vectors).orderBy("rank").collect()
+    lists = {q: [r.track_id for r in got if r.query_id == q] for q in (1, 2, 3)}
+    assert [len(lists[q]) for q in (1, 2, 3)] == [3, 49, 1]
+    assert lists[1] == lists[2][:3]
