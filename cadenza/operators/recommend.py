@@ -7,7 +7,7 @@ columns, so one job answers a whole request table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.numeric import unit
@@ -52,16 +52,13 @@ def similar_tracks(
     requests: DataFrame,
     seeds: DataFrame,
     vectors: DataFrame,
-    one_minus_distance: bool = False,
     default_n: int = DEFAULT_LIST_LENGTH,
 ) -> DataFrame:
     """The n tracks most similar to each request's resolved seed.
 
     `requests` holds query_id and n; `seeds` holds query_id and the resolved
     track_id; `vectors` is `scoring_vectors(...)`. The seed itself is never
-    returned; other tracks with the same title stay. With
-    `one_minus_distance` the score is 1 - (1 - cosine), the cosine distance
-    form of the same ranking.
+    returned; other tracks with the same title stay.
     """
     wanted = (
         requests.select("query_id", list_length(default=default_n).alias("_n"))
@@ -74,18 +71,23 @@ def similar_tracks(
         F.col("row_no").alias("src"), "n", F.lit(1).alias("spare"), *[F.col(f"u{i}").alias(f"q{i}") for i in range(DIMS)]
     )
     nearest = ranked(best_per_block(queries, vectors, requests.count()).where("src <> dst"))
-    score = (F.lit(1.0) - (F.lit(1.0) - F.col("score"))) if one_minus_distance else F.col("score")
     lists = wanted.join(vectors.select("track_id", F.col("row_no").alias("src")), "track_id").drop("track_id").join(nearest, "src")
-    return _with_tracks(lists.where(F.col("rank") <= F.col("_n")), vectors, "query_id", score)
+    return _with_tracks(lists.where(F.col("rank") <= F.col("_n")), vectors, "query_id")
 
 
-def _with_tracks(lists: DataFrame, vectors: DataFrame, key: str, score: Column) -> DataFrame:
+def _with_tracks(lists: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
     """Finished lists (key, rank, dst, score) with the columns of their tracks."""
     return lists.join(vectors.select(F.col("row_no").alias("dst"), *TRACK_INFO), "dst").select(
-        key, F.col("rank").cast("int").alias("rank"), *TRACK_INFO[:4], "track_popularity", F.bround(score, 4).alias("similarity_score")
+        key, F.col("rank").cast("int").alias("rank"), *TRACK_INFO[:4], "track_popularity", F.bround("score", 4).alias("similarity_score")
     )
 
 
+def scored_by_distance(lists: DataFrame) -> DataFrame:
+    """The same lists with each score worked out as one minus the cosine distance."""
+    distance = F.lit(1.0) - F.col("similarity_score")
+    return lists.withColumn("similarity_score", F.bround(F.lit(1.0) - distance, 4))
+
+
 PROFILE_SCHEMA = "user_id long, n_resolved int, " + ", ".join(f"{c} double" for c in Z_FEATURES)
 
 
@@ -112,7 +114,7 @@ def profile_recommendations(
     directions = [u.alias(f"q{i}") for i, u in enumerate(unit([F.col(c) for c in Z_FEATURES]))]
     queries = profiles.select(F.col("user_id").alias("src"), F.lit(k).alias("n"), *directions).join(spare, "src")
     pairs = best_per_block(queries, vectors, profiles.count()).join(own, ["src", "dst"], "left_anti")
-    return _with_tracks(ranked(pairs).withColumnRenamed("src", "user_id"), vectors, "user_id", F.col("score"))
+    return _with_tracks(ranked(pairs).withColumnRenamed("src", "user_id"), vectors, "user_id")
 
 
 def item_neighbors(vectors: DataFrame, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:

@@ -20,6 +20,8 @@ from cadenza.schema import Z_FEATURES
 
 # Rows of a block on either side (about 6 MB of vectors).
 BLOCK_ROWS = 65_536
+# Queries that are worth a block of their own.
+LEAST_ROWS = 4096
 # Scores held at once while a pair of blocks is compared (64 MB).
 SCORES_AT_ONCE = 8 << 20
 
@@ -80,9 +82,11 @@ def best_per_block(queries: DataFrame, candidates: DataFrame, n_queries: int, di
     best candidates the caller may strike out before calling `ranked`. `candidates`
     has row_no and u0... `n_queries` is the number of queries, or a bound on it.
     """
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    across = max(1, -(-n_queries // BLOCK_ROWS))
-    down = max(3 * cores, -(-candidates.count() // BLOCK_ROWS))
+    # Blocks are cut smaller than BLOCK_ROWS only to give every core work; queries are
+    # split first, because each block of candidates returns a list for every query.
+    tasks = 3 * candidates.sparkSession.sparkContext.defaultParallelism
+    across = max(1, -(-n_queries // BLOCK_ROWS), min(tasks, n_queries // LEAST_ROWS))
+    down = max(-(-tasks // across), -(-candidates.count() // BLOCK_ROWS))
     # Both sides' block numbers must have the same type, or they would not meet.
     left = queries.select(
         F.pmod(F.xxhash64("src"), F.lit(across)).cast("int").alias("i"), _block_numbers(down).alias("j"),

@@ -108,22 +108,15 @@ def _exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_exclusions(spark, tables.table_path(data_dir, "request_exclusions"))
 
 
-def _similar(spark: SparkSession, data_dir: str, weighted: bool = False, one_minus_distance: bool = False) -> DataFrame:
-    cat = catalog_for(spark, data_dir)
-    requests = _seeds(spark, data_dir)
-    seeds = resolve_seed(spark, data_dir)
-    vectors = recommend.scoring_vectors(cat.tracks, weighted=True) if weighted else cat.vectors
-    return recommend.similar_tracks(requests, seeds, vectors, one_minus_distance=one_minus_distance)
-
-
 def knn_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact cosine neighbours scored as one minus cosine distance."""
-    return _similar(spark, data_dir, one_minus_distance=True)
+    return recommend.scored_by_distance(similar_tracks(spark, data_dir))
 
 
 def weighted_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar tracks by cosine of feature-weighted z-scores."""
-    return _similar(spark, data_dir, weighted=True)
+    vectors = recommend.scoring_vectors(catalog_for(spark, data_dir).tracks, weighted=True)
+    return recommend.similar_tracks(_seeds(spark, data_dir), resolve_seed(spark, data_dir), vectors)
 
 
 def _resolved_likes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,8 +391,8 @@ def _model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _name_requests(top, 10)
     genres = resolve.seed_genre(requests, cat.tracks)
     seeds = durable(resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq, artist=None))
-    cosine = recommend.similar_tracks(requests, seeds, cat.vectors)
-    knn = recommend.similar_tracks(requests, seeds, cat.vectors, one_minus_distance=True)
+    cosine = durable(recommend.similar_tracks(requests, seeds, cat.vectors))
+    knn = recommend.scored_by_distance(cosine)
     genre_reqs = top.select(F.col("row_no").alias("query_id"), "playlist_genre").withColumnRenamed("playlist_genre", "genre").withColumn("n", F.lit(10))
     none = spark.createDataFrame([], "query_id long, track_id string")
     by_genre = popularity.genre_top_n(cat.tracks, genre_reqs, none)
