@@ -106,8 +106,9 @@ def _filled(own: np.ndarray, pieces: int) -> int:
 
 
 def whole_sketch(own: np.ndarray) -> bytes:
-    """The set's parity sketch in one piece, of 8 to 16 bits per shingle."""
-    bits = 64 << max(0, (len(own) // 8).bit_length())
+    """The set's parity sketch in one piece, of two bits per shingle or more: enough to
+    put unrelated sets at several times the distance that linked ones may have."""
+    bits = 64 << (len(own) // 32).bit_length()
     place, odd = np.unique(own & np.uint64(bits - 1), return_counts=True)
     place = place[odd % 2 == 1]
     sketch = np.zeros(bits // 64, dtype=np.uint64)
