@@ -1,19 +1,23 @@
 """Personal data in texts, and the terms that give it away.
 
 Addresses, numbers and cards are found by their form. Other words can reveal them as
-well: a name that is only ever seen beside one e-mail address tells as much as the
+well: a name that is mostly seen beside one e-mail address tells as much as the
 address. How much a term t discloses about an entity e is their pointwise mutual
-information, estimated from how often t stands near e and how often anywhere in the
-corpus. It is at most the information -log2 p(e) of the entity itself, and reaches it
-when t is never seen away from e. Terms that disclose all of an entity, seen so in
-at least MIN_TEXTS different texts, are reported as kind `term` wherever they stand.
-
-All of it is done by built-in column functions. Null texts are empty; repeated texts
-count once as evidence. Rows with a null id are searched for known forms only.
+information, relative to the information -log2 p(e) of the entity itself. Both are
+estimated over the words of the corpus: p(e) is the share of words near e, and p(e | t)
+the share of t's places that are near e. The score is 1 when t is never seen away from
+e. Terms that score DISCLOSURE or more, seen near e in at least MIN_TEXTS different
+texts, are reported as kind `term` wherever they stand. Each kind of entity is scored
+like an entity, so values that are seen only once or twice count as evidence too.
+
+All of it is done by built-in column functions. Null texts are empty. Words inside an
+entity belong to it and are no terms.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +33,13 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 PATTERNS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 
 WORD = r"[\p{L}][\p{L}\p{N}'-]{2,}+"
+# A stretch of text that ends where no word goes on.
+STRETCH = r"(?s).{1,256}+[\p{L}\p{N}'-]*+"
 REACH = 60  # characters on either side of an entity in which a term is near it
 MIN_TEXTS = 3
+DISCLOSURE = 0.9  # share of an entity's information that a term must disclose
+TERM = "term"
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
 def _digits(value: Column) -> Column:
@@ -91,43 +100,99 @@ def _count(kind: str) -> Column:
 
 
 def known_entities(docs: DataFrame) -> DataFrame:
-    """`docs` (doc_id, text) with `entities`, an array of (start, rank, end, kind,
-    value) ordered by start and then kind, for the known forms."""
-    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    """`text` of `docs`, its hash `print`, all other columns as `row`, and `entities`,
+    an array of (start, rank, end, kind, value) ordered by start and then kind, for
+    the known forms."""
+    found = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
     found = found.select("*", *[matches(F.col("text"), pattern).alias(kind) for kind, pattern in PATTERNS.items()])
     spans = [_entities(rank, kind) for rank, kind in enumerate(PATTERNS)]
-    return found.select("doc_id", "text", F.array_sort(F.concat(*spans)).alias("entities"))
+    return found.select("row", "text", F.xxhash64("text").alias("print"), F.array_sort(F.concat(*spans)).alias("entities"))
+
+
+def replaced(text: Column, spans: Column, by: Callable[[Column, Column], Column]) -> Column:
+    """The text with each of its spans, ordered by start, replaced by what `by` makes
+    of the span and the end of those before it."""
+    done = F.aggregate(
+        spans,
+        F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
+        lambda acc, s: F.struct(
+            F.greatest(acc["at"], s["end"]).alias("at"),
+            F.concat(acc["parts"], F.array(F.substring(text, acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0))), by(s, acc["at"]))).alias("parts"),
+        ),
+        lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))),
+    )
+    return F.when(F.size(spans) > 0, done).otherwise(text)
+
+
+def _blank(span: Column, at: Column) -> Column:
+    return F.repeat(F.lit(" "), F.greatest(span["end"] - F.greatest(span["start"], at), F.lit(0)))
+
+
+def _plain() -> Column:
+    """The text with blanks in place of its entities."""
+    return replaced(F.col("text"), F.col("entities"), _blank)
+
+
+def words_near(found: DataFrame) -> DataFrame:
+    """(print, entities, term, start, end) for the words outside the entities, with
+    the entities near each word's stretch of text; words far from all are left out."""
+    parts = found.select("print", "entities", F.explode(matches(_plain(), STRETCH)).alias("part"))
+    near = F.filter("entities", lambda e: (e["start"] - REACH < F.col("part.end")) & (e["end"] + REACH > F.col("part.start")))
+    each = parts.select("print", near.alias("entities"), "part").where(F.size("entities") > 0)
+    each = each.select("print", "entities", F.col("part.start").alias("low"), F.explode(matches(F.col("part.value"), WORD)).alias("m"))
+    return each.select("print", "entities", F.lower("m.value").alias("term"), (F.col("low") + F.col("m.start")).alias("start"), (F.col("low") + F.col("m.end")).alias("end"))
 
 
 def near_terms(found: DataFrame) -> DataFrame:
-    """(doc_id, print, entity, term, start, end) for every word within REACH
-    characters of an entity; words that the reach cuts are left out."""
-    each = found.where(F.size("entities") > 0).select("doc_id", "text", F.xxhash64("text").alias("print"), F.explode("entities").alias("e"))
-    sides = each.select(
-        "doc_id", "print", F.lower("e.value").alias("entity"), F.length("text").alias("length"),
-        F.explode(
-            F.array(
-                F.struct(F.greatest(F.col("e.start") - REACH, F.lit(0)).alias("low"), F.col("e.start").alias("high")),
-                F.struct(F.col("e.end").alias("low"), F.least(F.col("e.end") + REACH, F.length("text")).alias("high")),
-            )
-        ).alias("side"),
-        "text",
-    ).select("*", F.substring("text", F.col("side.low") + 1, F.col("side.high") - F.col("side.low")).alias("part")).drop("text")
-    words = sides.select("*", F.explode(matches(F.col("part"), WORD)).alias("m"))
-    start, end = F.col("side.low") + F.col("m.start"), F.col("side.low") + F.col("m.end")
-    whole = ((F.col("m.start") > 0) | (F.col("side.low") == 0)) & ((F.col("m.end") < F.length("part")) | (F.col("side.high") == F.col("length")))
-    return words.where(whole).select("doc_id", "print", "entity", F.lower("m.value").alias("term"), start.alias("start"), end.alias("end"))
-
-
-def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """(entity, term) for the terms that are near one entity wherever they occur."""
-    together = near.groupBy("entity", "term").agg(
-        F.count_distinct("doc_id", "start").alias("together"), F.count_distinct("print").alias("texts")
+    """(entity, term, together, texts): how often a term stands within REACH characters
+    of an entity, or of any entity of a kind, and in how many different texts."""
+    near = F.filter("entities", lambda e: (F.col("start") >= e["start"] - REACH) & (F.col("end") <= e["end"] + REACH))
+    both = F.array_distinct(F.flatten(F.transform(near, lambda e: F.array(F.lower(e["value"]), e["kind"]))))
+    pairs = words_near(found.where(F.size("entities") > 0)).select("print", "term", F.explode(both).alias("entity"))
+    by_text = pairs.groupBy("entity", "term", "print").agg(F.count("*").alias("n"))
+    return by_text.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("texts"))
+
+
+def disclosing_terms(found: DataFrame) -> DataFrame:
+    """The terms that disclose an entity or a kind of entity."""
+    near = stored(near_terms(found), "near-terms")
+    anywhere = stored(
+        found.select(F.explode(F.regexp_extract_all(_plain(), F.lit(WORD), F.lit(0))).alias("word")).groupBy(F.lower("word").alias("term")).agg(F.count("*").alias("anywhere")),
+        "terms",
+    )
+    total = anywhere.agg(F.sum("anywhere")).first()[0] or 1
+    information = near.groupBy("entity").agg((-F.log2(F.sum("together") / total)).alias("information")).where("information > 0")
+    scored = near.where(F.col("texts") >= MIN_TEXTS).join(anywhere, "term").join(information, "entity")
+    score = 1 + F.log2(F.col("together") / F.col("anywhere")) / F.col("information")
+    return scored.where(score >= DISCLOSURE).select("term").distinct()
+
+
+def _places(chosen: Column) -> Column:
+    """Spans of the chosen terms in the text."""
+
+    def within(part: Column) -> Column:
+        hits = F.filter(matches(part["value"], WORD), lambda m: F.array_contains(chosen, F.lower(m["value"])))
+        return F.transform(
+            hits,
+            lambda m: F.struct((part["start"] + m["start"]).alias("start"), F.lit(len(PATTERNS)).alias("rank"), (part["start"] + m["end"]).alias("end"), F.lit(TERM).alias("kind")),
+        )
+
+    return F.when(chosen.isNotNull(), F.flatten(F.transform(matches(_plain(), STRETCH), within))).otherwise(F.array().cast(SPANS))
+
+
+def with_spans(docs: DataFrame) -> DataFrame:
+    """`text` of `docs`, all other columns as `row`, the spans `known` by their form,
+    and `spans`, these and the disclosing terms; ordered by start."""
+    found = stored(known_entities(docs), "known-entities")
+    terms = stored(disclosing_terms(found), "disclosing-terms")
+    held = found.select("print", F.explode(F.array_distinct(F.regexp_extract_all(_plain(), F.lit(WORD), F.lit(0)))).alias("word"))
+    chosen = held.select("print", F.lower("word").alias("term")).join(terms, "term").groupBy("print").agg(F.collect_set("term").alias("chosen"))
+    known = F.transform("entities", lambda e: F.struct(e["start"].alias("start"), e["rank"].alias("rank"), e["end"].alias("end"), e["kind"].alias("kind")))
+    return (
+        found.join(stored(chosen, "texts-with-terms"), "print", "left")
+        .select("row", "text", known.alias("known"), _places(F.col("chosen")).alias("terms"))
+        .select("row", "text", "known", F.array_sort(F.concat("known", "terms")).alias("spans"))
     )
-    words = docs.where("text IS NOT NULL").select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("term"))
-    anywhere = words.groupBy("term").agg(F.count("*").alias("anywhere"))
-    # log2(together / anywhere) + information of the entity >= information of the entity
-    return together.where(F.col("texts") >= MIN_TEXTS).join(anywhere, "term").where("together >= anywhere").select("entity", "term")
 
 
 def joined(spans: Column) -> Column:
@@ -137,17 +202,9 @@ def joined(spans: Column) -> Column:
 def personal_data(docs: DataFrame) -> DataFrame:
     """Per row of `docs` (doc_id, text): doc_id, a count per known kind, the SHA-256
     of the known spans as kind:start:end joined by commas, and all spans so joined."""
-    found = known_entities(docs)
-    near = stored(near_terms(found), "near-terms")
-    revealing = near.join(disclosing_terms(docs, near), ["entity", "term"]).groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", F.lit(len(PATTERNS)).alias("rank"), "end", F.lit("term").alias("kind"))).alias("terms")
-    )
-    known = F.transform("entities", lambda e: F.struct(e["start"].alias("start"), e["rank"].alias("rank"), e["end"].alias("end"), e["kind"].alias("kind")))
-    base = found.select("doc_id", known.alias("known"))
-    every = F.array_sort(F.concat("known", F.coalesce("terms", F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>"))))
-    return base.join(revealing, "doc_id", "left").select(
-        "doc_id",
+    return with_spans(docs.select("doc_id", "text")).select(
+        "row.doc_id",
         *map(_count, PATTERNS),
         F.sha2(joined(F.col("known")), 256).alias("base_sha256"),
-        joined(every).alias("spans"),
+        joined(F.col("spans")).alias("spans"),
     )

@@ -139,6 +139,17 @@ def test_personal_data(spark):
     assert all(f"term:{t.index('Zyxwert')}:{t.index('Zyxwert') + 7}" in got[3 + k].spans for k, t in enumerate(named))
 
 
+def test_disclosing_terms_are_found_away_from_their_entity(spark):
+    # Made-up people and addresses.
+    filler = [" ".join(f"{w}{k}" for w in WORDS) for k in range(60)]
+    beside = [f"{filler[k]} Zyxwert zy@mail.example {filler[k]}" for k in range(20)]
+    kinds = [f"{filler[k]} Mailbox u{k}@mail.example {filler[k]}" for k in range(20, 30)]
+    away = [f"{filler[40]} {w} {filler[41]} {filler[42]}" for w in ("zyxwert", "MAILBOX", "other")]
+    got = {r.doc_id: r.spans for r in personal_data.personal_data(docs_of(spark, [*beside, *kinds, *away, *filler])).collect()}
+    at = len(filler[40]) + 1
+    assert [got[k] for k in (30, 31, 32)] == [f"term:{at}:{at + 7}"] * 2 + [""]
+
+
 def test_languages():
     g = random.Random(5)
     parts = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ein", "ung", "ver"]}
