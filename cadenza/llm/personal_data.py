@@ -7,7 +7,7 @@ information, relative to the information -log2 p(e) of the entity itself. Both a
 estimated over the words of the corpus: p(e) is the share of words near e, and p(e | t)
 the share of t's places that are near e. The score is 1 when t is never seen away from
 e. Terms that score DISCLOSURE or more, seen near e in at least MIN_TEXTS different
-texts, are reported as kind `term` wherever they stand. Each kind of entity is scored
+texts, are reported as kind `term` wherever they stand, or generalised or removed. Each kind of entity is scored
 like an entity, so values that are seen only once or twice count as evidence too.
 
 All of it is done by built-in column functions. Null texts are empty. Words inside an
@@ -195,6 +195,19 @@ def with_spans(docs: DataFrame) -> DataFrame:
     )
 
 
+def without_personal_data(docs: DataFrame, remove: bool = False) -> DataFrame:
+    """`docs` with the personal data and disclosing terms in its text column
+    generalised to their kind, as in [EMAIL], or removed; spans that overlap share
+    one. All other columns and all rows stay as they are."""
+
+    def general(span: Column, at: Column) -> Column:
+        kind = F.lit("") if remove else F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+        return F.when(span["start"] >= at, kind).otherwise("")
+
+    clean = replaced(F.col("text"), F.col("spans"), general)
+    return with_spans(docs).select(*[clean.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
+
+
 def joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 

@@ -150,6 +150,18 @@ def test_disclosing_terms_are_found_away_from_their_entity(spark):
     assert [got[k] for k in (30, 31, 32)] == [f"term:{at}:{at + 7}"] * 2 + [""]
 
 
+def test_personal_data_is_generalised_or_removed(spark):
+    # Made-up people and numbers.
+    named = [f"{w} Zyxwert wrote from zy@mail.example {w}" for w in WORDS[:4]]
+    docs = docs_of(spark, [None, "", "é a.b@c.example, 10.0.0.1.", " ".join(WORDS * 9), *named])
+    general = personal_data.without_personal_data(docs)
+    got = {r.doc_id: r for r in general.collect()}
+    assert general.columns == docs.columns and len(got) == 8 and got[4].source == "made up"
+    assert [got[k].text for k in range(4)] == [None, "", "é [EMAIL], [IP].", " ".join(WORDS * 9)]
+    assert got[4].text == "sun [TERM] [TERM] [TERM] [EMAIL] sun"
+    assert {r.doc_id: r.text for r in personal_data.without_personal_data(docs, remove=True).collect()}[2] == "é , ."
+
+
 def test_languages():
     g = random.Random(5)
     parts = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ein", "ung", "ver"]}
