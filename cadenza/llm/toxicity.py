@@ -4,7 +4,8 @@ Labels exist for whole documents only, so the model is trained by multiple
 instance learning: each sentence gets a probability from the words in it, and a
 document is toxic unless all its sentences are clean (noisy-or). Fitting the
 document labels this way teaches the sentence model which sentences are at
-fault, and scoring returns them.
+fault, and scoring returns them. A sentence without words that speak for toxicity has
+probability 0, so a clean text stays clean however long it is.
 
 Rows whose text is null or has no letters or digits get score 0 and no
 sentences. Repeated rows are each scored; columns of the input beyond its id and
@@ -21,14 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.tables import stored
 from cadenza.llm.words import hash_spans, slices, text_bytes, translated, word_spans
 
 THRESHOLD = 0.3
-SAMPLE_DOCS = 2500  # labelled documents the model is fitted on, at most
-SAMPLE_BYTES = 10_000  # longer texts are left out of that sample
+SAMPLE_DOCS = 6000  # labelled documents the model is fitted on, at most
 MIN_DOCS = 8  # documents of the sample that must hold a feature for it to have a weight
 LIFT = 2.0
+DEVIATIONS = 4.0  # by which toxic documents must hold a feature more often than by chance
 PENALTY = 0.05  # on squared weights
+BIAS = -9.0  # log-odds of a sentence whose words have no weight
 STEPS = 200  # of Adam, on all documents at once
 STEM_BYTES = 5
 
@@ -42,7 +45,6 @@ STOPS = bytes(b in b".!?\n" for b in range(256))
 class Model:
     features: np.ndarray  # sorted hashes of the words and stems with a weight
     weights: np.ndarray
-    bias: float
 
 
 @dataclass
@@ -75,14 +77,18 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
 
 def sentence_scores(s: Sentences, model: Model) -> np.ndarray:
-    """Probability of each sentence being toxic."""
-    if not len(s.first):
-        return np.zeros(0)
-    total = np.zeros(len(s.features))
-    if len(model.features):
-        at = np.minimum(np.searchsorted(model.features, s.features), len(model.features) - 1)
-        total = np.where(model.features[at] == s.features, model.weights[at], 0.0)
-    return _logistic(model.bias + np.add.reduceat(total, s.first))
+    """Probability of each sentence being toxic, beyond that of one without weights."""
+    if not len(s.first) or not len(model.features):
+        return np.zeros(len(s.first))
+    slots, used = _slots(s, model.features)
+    total = np.add.reduceat(np.where(used, model.weights[slots], 0.0), s.first)
+    return np.maximum(_logistic(BIAS + total) - _logistic(BIAS), 0)
+
+
+def _slots(s: Sentences, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's place among the known ones, and whether it is one of them."""
+    slots = np.minimum(np.searchsorted(known, s.features), len(known) - 1)
+    return slots, known[slots] == s.features
 
 
 def _logistic(z: np.ndarray) -> np.ndarray:
@@ -94,57 +100,91 @@ def noisy_or(scores: np.ndarray, doc: np.ndarray, docs: int) -> np.ndarray:
     return -np.expm1(np.bincount(doc, np.log1p(-np.minimum(scores, 1 - 1e-12)), docs))
 
 
-def fit(texts: list[str], toxic: list[int]) -> Model:
-    """Fit sentence weights to document labels by maximum likelihood.
+def toxic_features(sample: DataFrame) -> np.ndarray:
+    """The sorted features that at least MIN_DOCS documents of `sample` (toxic, text)
+    hold and toxic documents hold LIFT times as often as all do, and not by chance."""
 
-    Features get a weight if at least MIN_DOCS documents hold them and toxic
-    documents hold them LIFT times as often as all do.
-    """
-    s = split_sentences(pa.array(texts, pa.large_string()))
-    docs, y = len(texts), np.asarray(toxic, dtype=float)
-    sizes = np.diff(np.append(s.first, len(s.features)))
-    sentence = np.repeat(np.arange(len(s.first)), sizes)
-    order = np.lexsort((s.doc[sentence], s.features))
-    feature, doc = s.features[order], s.doc[sentence][order]
-    once = np.ones(len(order), dtype=bool)
-    once[1:] = (feature[1:] != feature[:-1]) | (doc[1:] != doc[:-1])
-    known, slot, n = np.unique(feature[once], return_inverse=True, return_counts=True)
-    lift = np.bincount(slot, y[doc[once]], len(known)) / np.maximum(n, 1) / max(y.mean() if docs else 0, 1e-9)
-    known = known[(n >= MIN_DOCS) & (lift >= LIFT)]
-    if not len(known):
-        return Model(known, np.zeros(0), float(np.log(1e-6)))
-    slots = np.minimum(np.searchsorted(known, s.features), len(known) - 1)
-    used = known[slots] == s.features
-    slots, sentence = slots[used], sentence[used]
-    w = np.zeros(len(known) + 1)  # the last is the bias
-    w[-1] = -5.0
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole)):
+            s = split_sentences(batch.column(1))
+            doc = np.repeat(s.doc, np.diff(np.append(s.first, len(s.features))))
+            order = np.lexsort((doc, s.features))
+            feature, doc = s.features[order], doc[order]
+            once = np.ones(len(order), dtype=bool)
+            once[1:] = (feature[1:] != feature[:-1]) | (doc[1:] != doc[:-1])
+            known, slot, n = np.unique(feature[once], return_inverse=True, return_counts=True)
+            toxic = np.bincount(slot, batch.column(0).to_numpy()[doc[once]], len(known)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(n.astype(np.int64)), pa.array(toxic)], ["feature", "n", "toxic"])
+
+    docs, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    counts = sample.mapInArrow(counted, "feature long, n long, toxic long").groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    share = toxic / max(docs, 1)
+    expected = F.col("n") * share
+    beyond = F.col("toxic") - expected > DEVIATIONS * F.sqrt(expected * (1 - share))
+    chosen = counts.where((F.col("n") >= MIN_DOCS) & (F.col("toxic") >= LIFT * expected) & beyond)
+    return np.sort(np.array([r.feature for r in chosen.select("feature").collect()], dtype=np.int64).view(np.uint64))
+
+
+def evidence(sample: DataFrame, known: np.ndarray) -> DataFrame:
+    """(toxic, sentences, slots) per document of `sample` (toxic, text) that holds known
+    features: the sentence and the place among the known ones of each it holds."""
+    shared = sample.sparkSession.sparkContext.broadcast(known)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole)):
+            s = split_sentences(batch.column(1))
+            slots, used = _slots(s, shared.value)
+            sentence = np.repeat(np.arange(len(s.first)), np.diff(np.append(s.first, len(s.features))))[used]
+            offsets = np.searchsorted(s.doc[sentence], np.arange(batch.num_rows + 1)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(values.astype(np.int32))) for values in (sentence, slots[used])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["toxic", "sentences", "slots"]).filter(pa.array(np.diff(offsets) > 0))
+
+    return sample.mapInArrow(found, "toxic int, sentences array<int>, slots array<int>")
+
+
+def fit(known: np.ndarray, docs: list[tuple[int, list[int], list[int]]]) -> Model:
+    """Fit the weights of known features to document labels by maximum likelihood;
+    `docs` are rows of `evidence`."""
+    y = np.array([toxic for toxic, _, _ in docs], dtype=float)
+    doc, sentence, slots = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    size = 0
+    for k, (_, sentences, places) in enumerate(docs):
+        own, within = np.unique(sentences, return_inverse=True)
+        doc.append(np.full(len(own), k))
+        sentence.append(within + size)
+        slots.append(np.array(places))
+        size += len(own)
+    doc, sentence, slots = map(np.concatenate, (doc, sentence, slots))
+    w = np.zeros(len(known))
     m, v = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, STEPS + 1):
-        p = _logistic(w[-1] + np.bincount(sentence, w[slots], len(s.first)))
-        whole = np.clip(noisy_or(p, s.doc, docs), 1e-9, 1)
-        pull = np.where(y > 0, -(1 - whole) / whole, 1.0)[s.doc] * p
-        g = np.append(np.bincount(slots, pull[sentence], len(known)) + PENALTY * w[:-1], pull.sum())
+        p = _logistic(BIAS + np.bincount(sentence, w[slots], size))
+        whole = np.clip(noisy_or(p, doc, len(docs)), 1e-9, 1)
+        pull = np.where(y > 0, -(1 - whole) / whole, 1.0)[doc] * p
+        g = np.bincount(slots, pull[sentence], len(known)) + PENALTY * w
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         w -= 0.2 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    return Model(known, w[:-1], float(w[-1]))
+    return Model(known, w)
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
     """Fit the model to `labels` (doc_id, toxic) of `docs` (doc_id, text).
 
     At most `sample_docs` labelled documents are used, chosen by a hash of
-    doc_id; labels other than 0 and 1 are left out.
+    doc_id, whatever their length; labels other than 0 and 1 are left out. Of a
+    repeated doc_id one text is used. Only the places of known features reach the driver.
     """
     chosen = (
         labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL")
-        .select("doc_id", "toxic")
+        .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
         .limit(sample_docs)
     )
-    texts = docs.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text")
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").limit(2 * sample_docs).collect()
-    rows.sort(key=lambda r: (r.doc_id, r.text, r.toxic))
-    return fit([r.text for r in rows], [r.toxic for r in rows])
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = stored(texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).select("toxic", "text"), "toxicity-sample")
+    known = toxic_features(sample)
+    rows = evidence(sample, known).collect() if len(known) else []
+    return fit(known, sorted(map(tuple, rows)))
 
 
 def score(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:

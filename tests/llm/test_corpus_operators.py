@@ -210,6 +210,24 @@ def test_toxicity_finds_the_sentence(spark):
     assert toxicity.keep_clean(docs, model).columns == docs.columns
 
 
+def test_long_texts_are_toxic_by_their_words_only(spark):
+    g = random.Random(7)
+    texts = [". ".join(sentence(g, 6) for _ in range(5)) + (". vile" if k % 4 == 0 else "") for k in range(400)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(400)], "doc_id long, toxic int")
+    model = toxicity.train(docs_of(spark, texts), labels)
+    long = ". ".join(sentence(g, 6) for _ in range(20_000))
+    clean, toxic = toxicity.score(docs_of(spark, [long, long + ". vile"]), model).orderBy("doc_id").collect()
+    assert clean.predicted == 0 and toxic.predicted == 1
+
+
+def test_long_texts_are_learned_from(spark):
+    g = random.Random(8)
+    texts = [". ".join(sentence(g, 6) for _ in range(400)) + (". vile" if k % 4 == 0 else "") for k in range(60)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(60)], "doc_id long, toxic int")
+    model = toxicity.train(docs_of(spark, texts), labels)
+    assert [r.predicted for r in toxicity.score(docs_of(spark, ["vile", "sun"]), model).orderBy("doc_id").collect()] == [1, 0]
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     result = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert 0 < result.count() <= spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).count()
