@@ -3,8 +3,8 @@
 Known forms are assignments to names such as `password`, cloud access keys, and long
 hexadecimal strings. Beyond these, a tokenizer's vocabulary tells random strings from
 names: it was built from text, so words and identifiers take few tokens for their
-length, while keys take many. Strings that mix letters and digits and have few
-characters per token are reported, except for digests and ids of a known form.
+length, while keys take many. Strings with letters that have few characters per token
+are reported, except for digests and ids of a known form.
 
 Null texts are empty. Repeated rows are each searched.
 """
@@ -29,7 +29,7 @@ KNOWN = (
 )
 RANDOM = "random"
 STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+LETTER = re.compile(r"[A-Za-z]")
 # Digests in hexadecimal and UUIDs.
 IDENTIFIER = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})", re.I)
 CHARS_PER_TOKEN = 2.0
@@ -54,7 +54,7 @@ def random_spans(text: str, rank_file: bytes, known: list[Span]) -> list[Span]:
     found = []
     for m in STRING.finditer(text):
         string = m.group()
-        if not MIXED.match(string) or IDENTIFIER.fullmatch(string.strip("-_=/+")):
+        if not LETTER.search(string) or IDENTIFIER.fullmatch(string.strip("-_=/+")):
             continue
         if len(string) / len(codec(rank_file).encode(string)) >= CHARS_PER_TOKEN:
             continue

@@ -127,6 +127,13 @@ def test_secrets(spark):
     assert clean[4] == "key [SECRET] end" and clean[0] is None and clean[5] == texts[5]
 
 
+def test_random_strings_of_letters_are_secrets():
+    # Made-up keys.
+    key, name = "xQzKpVwRtLmNcYbHsJgDfWqZ", "internationalisation_of_documents"
+    text = f"key {key} in {name} 12345678901234567890 {'-' * 30}"
+    assert secret_strings.random_spans(text, rank_file(), []) == [(4, 4 + len(key), "random")]
+
+
 def test_personal_data(spark):
     # Made-up people and numbers; 4111 1111 1111 1111 is a well-known test number.
     known = "mail a.b@c.example or 10.0.0.1, 999.1.1.1; card 4111 1111 1111 1111 and +1 (555) 010-9999"
