@@ -34,7 +34,7 @@ BLOCK = 256
 @dataclass
 class Model:
     languages: list[str]
-    letters: np.ndarray  # symbol of each character of the basic plane; 0 is a blank
+    letters: np.ndarray  # symbol of each code point; 0 is a blank
     steps: list[np.ndarray]  # per language: next state, plus ENDED if a phrase ends before it
     bits: np.ndarray  # per language: logarithm of the sample's length
 
@@ -91,7 +91,7 @@ def code_points(texts: list[str]) -> np.ndarray:
 
 def _symbols(text: str, letters: np.ndarray) -> np.ndarray:
     """A text's symbols, with runs of blanks as one."""
-    found = letters[np.minimum(code_points([text]), 0xFFFF)]
+    found = letters[code_points([text])]
     keep = found > 0
     keep[1:] |= found[:-1] > 0
     return found[keep]
@@ -101,11 +101,10 @@ def fit(samples: dict[str, list[str]]) -> Model:
     """A model from excerpts per language."""
     languages = sorted(samples)
     seen, n = np.unique(code_points([t for k in languages for t in samples[k]]), return_counts=True)
-    is_letter = np.array([chr(c).isalpha() for c in range(0x10000)])
-    inner = (seen < 0x10000) & is_letter[np.minimum(seen, 0xFFFF)]
+    is_letter = np.array([chr(c).isalpha() for c in range(0x110000)])
+    inner = is_letter[seen]
     common = seen[inner][np.argsort(-n[inner], kind="stable")][:ALPHABET]
     letters = np.where(is_letter, ALPHABET + 1, 0).astype(np.uint8)
-    letters[0xFFFF] = ALPHABET + 1  # stands for all characters beyond the basic plane
     letters[common] = np.arange(1, len(common) + 1)
     texts = [_symbols(" ".join(samples[k]), letters) for k in languages]
     return Model(languages, letters, [parsing_steps(t) for t in texts], np.log2([len(t) + 2 for t in texts]))

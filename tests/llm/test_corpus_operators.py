@@ -178,6 +178,12 @@ def test_languages():
     assert names == ["und", "und", "und", "aa", "bb", "aa"] and scores[:3] == [0, 0, 0] and min(scores[3:]) > 0.5
 
 
+def test_letters_beyond_the_basic_plane():
+    model = languages.fit({"aa": ["kato miru " * 20], "got": ["𐌰𐍄𐍄𐌰 𐌿𐌽𐍃𐌰𐍂 " * 20]})
+    names, scores = languages.predict(["😀🎉 🚀", "𐌿𐌽𐍃𐌰𐍂 𐌰𐍄𐍄𐌰", "miru 😀 kato"], model)
+    assert names == ["und", "got", "aa"] and scores[0] == 0 < min(scores[1:])
+
+
 def test_sharding(spark):
     docs = docs_of(spark, [None, "", *(WORDS * 200)])
     for n in (1, 5, 16):
