@@ -8,8 +8,9 @@ scan of each text; where one occurs next to its partner, the passage around it i
 compared with the whole item by bit-parallel edit distance.
 
 Upper and lower case and runs of white space count as equal. Null texts hold nothing;
-items that are null or shorter than MIN_CHARS are in too many texts to mean anything
-and match none. Repeated items each match; repeated documents are each reported.
+items that are null or blank match none. Items shorter than MIN_CHARS match without
+edits and as whole words only. Repeated items each match; repeated documents are each
+reported.
 """
 
 from __future__ import annotations
@@ -63,18 +64,27 @@ def begins_within_one_edit(piece: str, text: str) -> bool:
     return n >= len(piece) - 1 or text.startswith(rest, n + 1) or text.startswith(rest, n) or text.startswith(piece[n:], n + 1)
 
 
+def inside_word(text: str, at: int) -> bool:
+    """Whether a cut before the character `at` parts a word."""
+    return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+
+
 class Matcher:
     """Finds the items of one block in texts."""
 
     def __init__(self, items: list[tuple[int, str]], edit_percent: int) -> None:
-        self.items = [(i, text, len(text) * edit_percent // 100) for i, text in items]
+        self.items = [(i, text, len(text) * edit_percent // 100 if len(text) >= MIN_CHARS else 0) for i, text in items]
 
     @cached_property
     def pieces(self) -> ahocorasick.Automaton:
         """Every piece with its places: item, end in the item, length, and partner, which
-        follows the piece or, spelt backwards, precedes it."""
-        where: dict[str, list[tuple[int, int, int, str, bool]]] = defaultdict(list)
+        follows the piece or, spelt backwards, precedes it. Short items are one piece
+        without a partner."""
+        where: dict[str, list[tuple[int, int, int, str | None, bool]]] = defaultdict(list)
         for k, (_, text, budget) in enumerate(self.items):
+            if len(text) < MIN_CHARS:
+                where[text].append((k, len(text), len(text), None, True))
+                continue
             pairs = budget // 2 + 1
             cuts = [len(text) * p // (2 * pairs) for p in range(2 * pairs + 1)]
             for a, b, c in zip(cuts[::2], cuts[1::2], cuts[2::2]):
@@ -92,6 +102,10 @@ class Matcher:
         seen: set[tuple[int, int]] = set()
         for end, places in self.pieces.iter(text):
             for k, offset, length, partner, follows in places:
+                if partner is None:
+                    if not (inside_word(text, end + 1 - length) or inside_word(text, end + 1)):
+                        found[k] = 0
+                    continue
                 size = len(partner) + 1
                 start = end + 1 if follows else end + 1 - length
                 beside = text[start : start + size] if follows else text[max(0, start - size) : start][::-1]
@@ -111,11 +125,11 @@ class Matcher:
         return found
 
 
-def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
+def _blocks(items: DataFrame, min_chars: int) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for item in items.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").toLocalIterator():
         text = normal(item.text)
-        if len(text) < MIN_CHARS:
+        if len(text) < max(min_chars, 1):
             continue
         block.append((item.item_id, text))
         size += len(text)
@@ -126,9 +140,10 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield block
 
 
-def leaks(docs: DataFrame, items: DataFrame, edit_percent: int = EDIT_PERCENT) -> DataFrame:
+def leaks(docs: DataFrame, items: DataFrame, edit_percent: int = EDIT_PERCENT, min_chars: int = 1) -> DataFrame:
     """(doc_id, item_id, edits) for each row of `docs` (doc_id, text) and each row
-    of `items` (item_id, text) it holds, with the fewest edits found.
+    of `items` (item_id, text) it holds, with the fewest edits found. Items shorter than
+    `min_chars` are left out.
 
     The documents are read once per BLOCK_CHARS characters of items, and only one
     block is in memory at a time.
@@ -154,5 +169,5 @@ def leaks(docs: DataFrame, items: DataFrame, edit_percent: int = EDIT_PERCENT) -
 
         return docs.mapInArrow(searched, SCHEMA)
 
-    parts = [search(block) for block in _blocks(items)]
+    parts = [search(block) for block in _blocks(items, min_chars)]
     return reduce(DataFrame.union, parts) if parts else docs.sparkSession.createDataFrame([], SCHEMA)

@@ -114,6 +114,13 @@ def test_leaks_allow_a_tenth_of_edits(spark):
     assert benchmark_leaks.leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_match_as_whole_words(spark):
+    docs = docs_of(spark, ["Who is  Ada?", "who is adam", "who was ada?", "so who is ada"])
+    items = spark.createDataFrame([(1, "who is ada"), (2, " ")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.edits) for r in benchmark_leaks.leaks(docs, items).collect()} == {(0, 1, 0), (3, 1, 0)}
+    assert benchmark_leaks.leaks(docs, items, min_chars=benchmark_leaks.MIN_CHARS).count() == 0
+
+
 def test_secrets(spark):
     # Made-up credentials.
     key, random_key = "AKIA" + "Q7" * 8, "x9Qz7Kp2Vw4Rt8Lm3Nc6Yb1Hs5"
