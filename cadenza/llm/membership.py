@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.tables import stored
+
 SLOTS = 1 << 23  # bits of the map
 BUCKET = 1 << 15  # bits that Spark packs into one value
 
@@ -46,3 +48,13 @@ def without(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     tested = docs.withColumn("_hit", hit(slot(key)))
     kept = tested.where("NOT _hit").drop("_hit")
     return kept.unionByName(tested.where("_hit").drop("_hit").join(ids.select(key), key, "left_anti").select(*docs.columns))
+
+
+def without_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of `docs`, with one row for each key and text; rows with a null key stay.
+    Only texts whose key is repeated are shuffled."""
+    repeated = stored(docs.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key), "repeated")
+    if repeated.isEmpty():
+        return docs
+    again = docs.join(repeated, key, "left_semi").select(*docs.columns).dropDuplicates([key, "text"])
+    return without(docs, repeated, key).unionByName(again)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm import benchmark_leaks, near_texts, secret_strings, tokens, toxicity
-from cadenza.llm.membership import without
+from cadenza.llm.membership import without, without_repeats
 from cadenza.llm.queries import rank_file, toxicity_model
 from cadenza.llm.tables import read_table, stored
 
@@ -26,7 +26,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
+    """One document, that with the smallest id, of each group of near copies, and one
+    row of each repeated id and text. Rows without an id are in no group and all stay."""
+    docs = without_repeats(docs)
     groups = near_texts.near_text_groups(docs, SHINGLE_WORDS, SHARE_PERCENT)
     others = groups.where("doc_id <> component_id").select("doc_id").distinct()
     others = stored(others, "near-copies")

@@ -248,6 +248,15 @@ def test_long_texts_are_learned_from(spark):
     assert [r.predicted for r in toxicity.score(docs_of(spark, ["vile", "sun"]), model).orderBy("doc_id").collect()] == [1, 0]
 
 
+def test_near_copies_keep_one_row_of_repeated_ids(spark):
+    g = random.Random(9)
+    a, b, c = (sentence(g, 40) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a), (3, b), (4, c), (4, c), (None, a), (None, a)]
+    docs = spark.createDataFrame([(i, t, None, "made up", 0) for i, t in rows], DOCS)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, a), (0, a), (1, a), (3, b), (4, c)])
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     result = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert 0 < result.count() <= spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).count()
