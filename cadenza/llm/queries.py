@@ -11,10 +11,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import benchmark_leaks, languages, near_texts, personal_data, secret_strings, sharding, tokens, toxicity, vector_links, web_archives
+from cadenza.llm import (
+    benchmark_leaks,
+    collocations,
+    languages,
+    near_texts,
+    packing,
+    personal_data,
+    secret_strings,
+    sharding,
+    tokens,
+    toxicity,
+    vector_links,
+    web_archives,
+)
 from cadenza.llm.tables import fresh_folder, read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def rank_file(folder: str | None = None) -> bytes:
@@ -22,6 +36,12 @@ def rank_file(folder: str | None = None) -> bytes:
     return tokens.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def word_tokenizer(folder: str | None = None) -> str:
+    """The word tokenizer of a tokenizer folder, by default TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), encoding="utf-8") as file:
+        return file.read()
+
+
 def fold(parts: int) -> Column:
     """A document's part in a split of the corpus into so many, from its id."""
     return F.crc32(F.col("doc_id").cast("string")) % parts
@@ -88,3 +108,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "archives")
     web_archives.write_archives(read_table(spark, data_dir, "pages"), folder)
     return web_archives.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces of up to 2048 tokens, and the sequences they are packed in."""
+    return packing.packed_documents(read_table(spark, data_dir, "documents"), word_tokenizer(), capacity=2048, keep_ids=False)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words of every language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
