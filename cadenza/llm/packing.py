@@ -16,6 +16,7 @@ each.
 
 from __future__ import annotations
 
+import json
 import os
 import pickle
 import random
@@ -29,6 +30,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -50,17 +52,29 @@ ELITE = 2  # plans that move on to the next island
 # Blanks for line ends, and small letters for A-Z, which the tokenizers this is for ignore.
 SPACED = bytes(32 if b == 10 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 STOP = re.compile(rb"(?<=[a-z])([.,]) ")
+LATIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")  # small letters of Latin-1
+WORD_END = b"\x01"
 
 # Kinds of bins, as lengths in them from the longest, and the number of each.
 Plan = dict[tuple[int, ...], int]
 
 
+def byte_letters() -> dict[str, int]:
+    """The letters that byte-level vocabularies write bytes with: printable bytes stand for
+    themselves, the others for characters from 256 on, in order."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
 class Encoder:
     """Token ids of texts, as bytes, four per id.
 
-    For tokenizers that ignore case and blanks and never join a letter to a full stop or
-    comma: texts are cut at blanks and before such stops, and every word is encoded once
-    and remembered.
+    For byte-level BPE tokenizers with word ends that ignore case and blanks and never join
+    a letter to a full stop or comma. Texts are cut at blanks and before such stops, and
+    every word is encoded once and remembered. Words of small Latin letters, which are most
+    of the new ones, go through a faster implementation of the same merges, with a control
+    character in place of the word end.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -69,12 +83,32 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
 
+        model, letters = json.loads(tokenizer)["model"], byte_letters()
+        suffix = model["end_of_word_suffix"]
+        merges = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+        tokens = [*letters, *(c + suffix for c in letters), *merges]
+        raw = [bytes(letters[c] for c in t.removesuffix(suffix)) + WORD_END * t.endswith(suffix) for t in tokens]
+        ranks = {token: k for k, token in enumerate(raw)}
+        pattern = f"[^{WORD_END.decode()}]+{WORD_END.decode()}"
+        self.latin = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        self.ids = np.array([model["vocab"][t] for t in tokens], dtype="<u4")
+        self.ends = np.array([t.endswith(WORD_END) for t in raw])
+
+    def encode_latin(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of each of some words of small Latin letters."""
+        found = np.array(self.latin.encode_ordinary(b"".join(w + WORD_END for w in words).decode()), dtype=np.int64)
+        data, cuts = self.ids[found].tobytes(), (4 * np.flatnonzero(self.ends[found]) + 4).tolist()
+        return (data[a:b] for a, b in zip([0, *cuts], cuts))
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [STOP.sub(rb" \1 ", t.translate(SPACED)).split(b" ") for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list({w for words in split for w in words if w not in self.known})
-        for word, own in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+        new = {w for words in split for w in words if w not in self.known}
+        latin = [w for w in new if LATIN.fullmatch(w)]
+        self.known.update(zip(latin, self.encode_latin(latin)))
+        others = list(new.difference(latin))
+        for word, own in zip(others, self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)):
             self.known[word] = np.array(own.ids, dtype="<u4").tobytes()
         ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
         for word in new:
