@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,28 +36,31 @@ SLICE_BYTES = 1 << 22  # text whose phrases are sorted at once
 RANGE_BYTES = 1 << 23  # text for each range of prefixes
 COPIES = 8  # places in which the parts of one range are looked up
 
-AUTOMATON = "words binary, first binary, label binary, weight binary, target binary"
+AUTOMATON = "words binary, arcs binary, label binary, weight binary, target binary"
+COLUMNS = [c.split()[0] for c in AUTOMATON.split(", ")]
 
 
 @dataclass(frozen=True)
-class Automaton:
-    """Arcs sorted by state and label. State k has the arcs first[k] to first[k + 1];
-    state 0 has none, and the last state is the start. Label n stands for word n - 1."""
+class Automata:
+    """One or more automata in a row. State k has arcs[k] arcs, sorted by label; an
+    automaton's last state is its start. Label n stands for word n - 1."""
 
     words: pa.Array
-    first: np.ndarray
+    starts: np.ndarray
+    arcs: np.ndarray
     label: np.ndarray
     weight: np.ndarray
     target: np.ndarray
 
     def phrases(self, longest: int) -> tuple[np.ndarray, np.ndarray]:
         """All phrases, as rows of labels filled up with 0, and their counts."""
-        state = np.array([len(self.first) - 2])
-        path = np.zeros((1, 0), dtype=np.int64)
+        first = np.cumsum(self.arcs) - self.arcs
+        state = self.starts
+        path = np.zeros((len(state), 0), dtype=np.int64)
         rows, counts = [], []
         for length in range(1, longest + 1):
-            size = self.first[state + 1] - self.first[state]
-            arc = np.repeat(self.first[state] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            size = self.arcs[state]
+            arc = np.repeat(first[state] - np.cumsum(size) + size, size) + np.arange(size.sum())
             path = np.column_stack([np.repeat(path, size, axis=0), self.label[arc]])
             state, weight = self.target[arc], self.weight[arc]
             rows.append(np.pad(path[weight > 0], ((0, 0), (0, longest - length))))
@@ -64,10 +68,10 @@ class Automaton:
         return np.concatenate(rows), np.concatenate(counts)
 
     def counts(self, phrases: np.ndarray) -> np.ndarray:
-        """The count of each row of labels, 0 for phrases that are not there."""
+        """The count of each row of labels in the first automaton, 0 if it is not there."""
         span = len(self.words) + 2
-        arcs = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first)) * span + self.label
-        state = np.full(len(phrases), len(self.first) - 2)
+        arcs = np.repeat(np.arange(len(self.arcs)), self.arcs) * span + self.label
+        state = np.full(len(phrases), self.starts[0])
         found = np.zeros(len(phrases), dtype=np.int64)
         for label in phrases.T:
             wanted = state * span + label
@@ -78,6 +82,30 @@ class Automaton:
         return found
 
 
+def _joined(lengths: np.ndarray, data: np.ndarray) -> pa.Array:
+    """Binary values of the given lengths, which follow each other in `data`."""
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def _parted(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary column, and each value's bounds in them."""
+    return text_bytes(column.cast(pa.large_binary()).view(pa.large_string()))
+
+
+def automata_of(columns: list[pa.Array]) -> Automata:
+    """The automata that rows of the columns of AUTOMATON hold."""
+    data, bounds = _parted(columns[0])
+    blank = data == 32
+    ends = np.flatnonzero(blank)
+    words = _joined(np.diff(np.append(-1, ends)) - 1, data[~blank])
+    parts = [_parted(c) for c in columns[1:]]
+    arcs, label, weight, target = (np.frombuffer(raw, t).astype(np.int64) for (raw, _), t in zip(parts, (np.uint32, np.uint32, np.uint64, np.uint32)))
+    states, own = parts[0][1] // 4, np.diff(parts[1][1] // 4)
+    label += np.repeat(np.searchsorted(ends, bounds[:-1]), own)
+    return Automata(words, states[1:] - 1, arcs, label, weight, target + np.repeat(states[:-1], own))
+
+
 def summed(phrases: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct rows of labels in order, with the sum of their counts."""
     if not len(phrases):
@@ -109,50 +137,58 @@ def _first_equal(start: np.ndarray, size: np.ndarray, arcs: np.ndarray) -> np.nd
     return np.where(same & equal, like, np.arange(len(start)))
 
 
-def automaton(words: pa.Array, phrases: np.ndarray, counts: np.ndarray) -> Automaton:
-    """The automaton of sorted, distinct phrases, with the words that they use."""
-    used, labels = np.unique(np.append(0, phrases.ravel()), return_inverse=True)
-    phrases = labels[1:].reshape(phrases.shape)
-    new = np.ones(phrases.shape, dtype=bool)
-    new[1:] = np.logical_or.accumulate(phrases[1:] != phrases[:-1], axis=1)
+def packed_automata(words: pa.Array, owner: np.ndarray, phrases: np.ndarray, counts: np.ndarray) -> list[pa.Array]:
+    """The columns of AUTOMATON, with an automaton of its phrases and their words for each
+    owner from 0 on. Phrases are distinct, and sorted by owner and label."""
+    owners = int(owner[-1]) + 1
+    rows = np.column_stack([owner, phrases])
+    new = np.ones(rows.shape, dtype=bool)
+    new[1:] = np.logical_or.accumulate(rows[1:] != rows[:-1], axis=1)
     length = np.count_nonzero(phrases, axis=1)
     target = np.zeros(len(phrases), dtype=np.int64)  # state after the prefix that begins in a row
-    sizes, kept, states = [np.zeros(1, np.int64)], [], 1
+    states = np.ones(owners, dtype=np.int64)  # each automaton's states so far; state 0 has no arcs
+    kept, sizes, whose = [], [np.zeros(owners, np.int64)], [np.arange(owners)]
     for depth in reversed(range(phrases.shape[1])):
-        row = np.flatnonzero(new[:, depth] & (phrases[:, depth] > 0))
+        row = np.flatnonzero(new[:, depth + 1] & (phrases[:, depth] > 0))
         if not len(row):
             continue
-        arcs = np.column_stack([phrases[row, depth], np.where(length[row] == depth + 1, counts[row], 0), target[row]])
-        parent = np.flatnonzero(new[:, depth - 1]) if depth else np.zeros(1, np.int64)
-        owner = np.searchsorted(parent, row, side="right") - 1
-        start = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+        arcs = np.column_stack([owner[row], phrases[row, depth], np.where(length[row] == depth + 1, counts[row], 0), target[row]])
+        parent = np.flatnonzero(new[:, depth])
+        group = np.searchsorted(parent, row, side="right") - 1
+        start = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
         size = np.diff(np.append(start, len(row)))
         like = _first_equal(start, size, arcs)
         own = like == np.arange(len(start))
-        number = np.cumsum(own) - 1 + states
+        of = arcs[start[own], 0]
+        number = np.zeros(len(start), dtype=np.int64)
+        number[own] = states[of] + np.arange(len(of)) - np.searchsorted(of, of)
+        states += np.bincount(of, minlength=owners)
         target = np.zeros(len(phrases), dtype=np.int64)
-        target[parent[owner[start]]] = number[like]
+        target[parent[group[start]]] = number[like]
         kept.append(arcs[np.repeat(own, size)])
         sizes.append(size[own])
-        states += int(own.sum())
-    label, weight, to = np.concatenate(kept).T
-    first = np.append(0, np.cumsum(np.concatenate(sizes)))
-    return Automaton(words.take(pa.array(used[1:] - 1)), first, label, weight, to)
-
-
-def _packed(made: Automaton) -> list[bytes]:
-    small = [made.first.astype(np.uint32), made.label.astype(np.uint32), made.weight.astype(np.uint64), made.target.astype(np.uint32)]
-    return [b" ".join(made.words.to_pylist()), *(x.tobytes() for x in small)]
-
-
-def _unpacked(values: list[pa.Scalar]) -> Automaton:
-    raw = [np.frombuffer(v.as_buffer(), t).astype(np.int64) for v, t in zip(values[1:], (np.uint32, np.uint32, np.uint64, np.uint32))]
-    return Automaton(pa.array(values[0].as_py().split(b" "), pa.large_binary()), *raw)
+        whose.append(of)
+    arcs = np.concatenate(kept)
+    of, label, weight, to = arcs[np.argsort(arcs[:, 0], kind="stable")].T
+    by_state = np.argsort(np.concatenate(whose), kind="stable")
+    span = len(words) + 1
+    used, place = np.unique(of * span + label, return_inverse=True)
+    first = np.searchsorted(used, np.arange(owners + 1) * span)
+    ended = pc.binary_join_element_wise(words.take(pa.array(used % span - 1)), *(pa.scalar(x, pa.large_binary()) for x in (b"", b" ")))
+    data, bounds = _parted(ended)
+    own = np.bincount(of, minlength=owners)
+    return [
+        _joined(np.diff(bounds[first]), data),
+        _joined(4 * states, np.concatenate(sizes)[by_state].astype(np.uint32)),
+        _joined(4 * own, (place - first[of] + 1).astype(np.uint32)),
+        _joined(8 * own, weight.astype(np.uint64)),
+        _joined(4 * own, to.astype(np.uint32)),
+    ]
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
     """64-bit hash of each word, the same in every task."""
-    data, bounds = text_bytes(pa.array(words).cast(pa.large_binary()).view(pa.large_string()))
+    data, bounds = _parted(words)
     return hash_spans(data, bounds[:-1], bounds[1:])
 
 
@@ -168,8 +204,7 @@ def labelled_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, n
     data, bounds = text_bytes(texts)
     start, end = word_spans(data, bounds, INSIDE)
     letters = translated(data, LOWER)[translated(data, INSIDE).view(bool)]
-    offsets = np.append(0, np.cumsum(end - start))
-    words = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
+    words = _joined(end - start, letters).dictionary_encode()
     text = np.searchsorted(bounds, start, side="right") - 1
     breaks = np.cumsum(translated(data, BREAKING), dtype=np.int64)
     piece = breaks[start] + text if len(start) else text
@@ -203,24 +238,19 @@ def task_automata(docs: DataFrame, longest: int, ranges: int) -> DataFrame:
                 hashes = word_hashes(words)
                 langs = part.column(0).dictionary_encode()
                 lang = langs.indices.to_numpy()[text]
-                rows = []
-                for k, name in enumerate(langs.dictionary.to_pylist()):
-                    if not (lang == k).any():
-                        continue
+                for k in np.unique(lang).tolist():
                     phrases, counts = text_phrases(label[lang == k], piece[lang == k], longest)
                     place = prefix_range(hashes, phrases, ranges)
                     order = np.argsort(place, kind="stable")
-                    for own in np.split(order, np.flatnonzero(np.diff(place[order])) + 1):
-                        rows.append([name, int(place[own[0]]), *_packed(automaton(words, phrases[own], counts[own]))])
-                yield _batch(rows)
+                    used, owner = np.unique(place[order], return_inverse=True)
+                    yield _batch(langs.dictionary[k], used, packed_automata(words, owner, phrases[order], counts[order]))
 
     return docs.mapInArrow(built, f"lang string, range long, {AUTOMATON}")
 
 
-def _batch(rows: list[list], total: bool = False) -> pa.RecordBatch:
-    types = [("lang", pa.string()), ("range", pa.int64()), *((c.split()[0], pa.binary()) for c in AUTOMATON.split(", "))]
-    types += [("total", pa.int64())] * total
-    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, (_, t) in enumerate(types)], [n for n, _ in types])
+def _batch(lang: pa.Scalar, ranges: np.ndarray, columns: list[pa.Array]) -> pa.RecordBatch:
+    head = [pa.array([lang.as_py()] * len(ranges), pa.string()), pa.array(ranges, pa.int64())]
+    return pa.RecordBatch.from_arrays([*head, *(c.cast(pa.binary()) for c in columns)], ["lang", "range", *COLUMNS])
 
 
 def united(parts: DataFrame, longest: int, least: int) -> DataFrame:
@@ -228,19 +258,18 @@ def united(parts: DataFrame, longest: int, least: int) -> DataFrame:
     times, and `total`, the number of words counted in it."""
 
     def union(table: pa.Table) -> pa.Table:
-        made = [_unpacked([table.column(c)[i] for c in range(2, 7)]) for i in range(table.num_rows)]
-        words = pa.chunked_array([m.words for m in made]).dictionary_encode().unify_dictionaries()
-        rows, sums = [], []
-        for m, own in zip(made, words.chunks):
-            phrases, counts = m.phrases(longest)
-            rows.append(np.append(0, own.indices.to_numpy().astype(np.int64) + 1)[phrases])
-            sums.append(counts)
-        phrases, counts = summed(np.concatenate(rows), np.concatenate(sums))
+        made = automata_of([table.column(c).combine_chunks() for c in COLUMNS])
+        words = made.words.dictionary_encode()
+        phrases, counts = made.phrases(longest)
+        phrases, counts = summed(np.append(0, words.indices.to_numpy().astype(np.int64) + 1)[phrases], counts)
         total = int(counts[phrases[:, 1] == 0].sum())
         often = counts >= least
-        head = [table.column(0)[0].as_py(), table.column(1)[0].as_py()]
-        packed = _packed(automaton(words.chunk(0).dictionary, phrases[often], counts[often])) if often.any() else [None] * 5
-        return pa.Table.from_batches([_batch([[*head, *packed, total]], total=True)])
+        if often.any():
+            columns = packed_automata(words.dictionary, np.zeros(int(often.sum()), np.int64), phrases[often], counts[often])
+        else:
+            columns = [pa.nulls(1, pa.binary())] * len(COLUMNS)
+        batch = _batch(table.column(0)[0], table.column(1)[:1].to_numpy(), columns)
+        return pa.Table.from_batches([batch]).append_column("total", pa.array([total]))
 
     return parts.groupBy("lang", "range").applyInArrow(union, f"lang string, range long, {AUTOMATON}, total long")
 
@@ -256,7 +285,7 @@ def wanted_parts(counts: DataFrame, longest: int, ranges: int) -> DataFrame:
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                made = _unpacked([batch.column(c)[i] for c in range(2, 7)])
+                made = automata_of([batch.column(c).slice(i, 1) for c in range(2, 7)])
                 words, hashes = made.words.cast(pa.large_string()).to_pylist(), word_hashes(made.words)
                 phrases, n = made.phrases(longest)
                 size = np.count_nonzero(phrases, axis=1)
@@ -297,10 +326,10 @@ def looked_up(parts: DataFrame, counts: DataFrame, longest: int) -> DataFrame:
     group has to fit in memory. The parts of one range are dealt over a few places.
     """
     copy = F.explode(F.array(*map(F.lit, range(COPIES)))).alias("copy")
-    tables = counts.where("words IS NOT NULL").select("lang", "range", copy, *(c.split()[0] for c in AUTOMATON.split(", ")))
+    tables = counts.where("words IS NOT NULL").select("lang", "range", copy, *COLUMNS)
     asked = parts.where("part IS NOT NULL").select("lang", "range", F.pmod(F.xxhash64("phrase"), F.lit(COPIES)).cast("int").alias("copy"), "part", "phrase", "role")
     both = tables.unionByName(asked, allowMissingColumns=True)
-    columns = ["part", "phrase", "role", "lang", *(c.split()[0] for c in AUTOMATON.split(", "))]
+    columns = ["part", "phrase", "role", "lang", *COLUMNS]
 
     def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made, number = None, {}
@@ -308,7 +337,7 @@ def looked_up(parts: DataFrame, counts: DataFrame, longest: int) -> DataFrame:
             tables = np.flatnonzero(batch.column(4).is_valid().to_numpy(zero_copy_only=False)).tolist()
             for start, end in zip([-1, *tables], [*tables, batch.num_rows]):
                 if start >= 0:
-                    made = _unpacked([batch.column(c)[start] for c in range(4, 9)])
+                    made = automata_of([batch.column(c).slice(start, 1) for c in range(4, 9)])
                     number = {w: k + 1 for k, w in enumerate(made.words.cast(pa.large_string()).to_pylist())}
                 rows = batch.slice(start + 1, end - start - 1)
                 if not rows.num_rows:

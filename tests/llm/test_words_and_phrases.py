@@ -71,7 +71,7 @@ def test_collocations(spark):
 def test_automata_keep_counts_and_share_states(spark):
     texts = [f"{a} {b} end" for a in "abcdefgh" for b in "stuvwxyz"]
     rows = collocations.task_automata(docs_of(spark, texts, ["en"]).select("lang", "text").coalesce(1), 3, 1).collect()
-    [(_, _, words, first, label, weight, target)] = rows
+    [(_, _, words, arcs_of, label, weight, target)] = rows
     arcs = np.frombuffer(label, np.uint32)
     # Each of the 64 beginnings goes on with the same word, so one arc serves all of them.
     assert len(arcs) < 8 + 8 + 1 + 64 + 8 + 2
