@@ -38,12 +38,12 @@ class Catalog:
 _BUILT: dict[tuple, Catalog] = {}
 
 
-def build_catalog(spark: SparkSession, export_path: str) -> Catalog:
-    """Ingest, clean and scale one export, writing reusable copies."""
+def build_catalog(raw: DataFrame) -> Catalog:
+    """Ingest, clean and scale the lines of one export, writing reusable copies."""
     # The ingested lines have a short lineage (one scan and a dedup), so they
     # are kept in memory and recomputed from the export if an executor is lost;
     # the catalog's longer lineage is cut by writing it to the checkpoint folder.
-    lines = ingest_export(read_export(spark, export_path)).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = ingest_export(raw).persist(StorageLevel.MEMORY_AND_DISK)
     clean = durable(spread(clean_catalog(lines)))
     scaler = durable(fit_scaler(clean))
     tracks = durable(apply_scaler(clean, scaler))
@@ -71,7 +71,7 @@ def catalog_for(spark: SparkSession, data_dir: str) -> Catalog:
     path = table_path(data_dir, EXPORT)
     key = (spark.sparkContext.applicationId, path, source_state(spark, path))
     if key not in _BUILT:
-        _BUILT[key] = build_catalog(spark, path)
+        _BUILT[key] = build_catalog(read_export(spark, path))
     return _BUILT[key]
 
 

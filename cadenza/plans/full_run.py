@@ -1,48 +1,66 @@
-"""The whole batch flow in one call: build the catalog, run every batch job
-and write each result table under an output folder.
+"""The whole batch in one run, with all results published together.
 
-Each table goes to a new version folder (`<out>/<job>/v=...`), so a rerun
-never overwrites what an earlier run wrote. The stream jobs are left out: they
-run as long-lived queries of their own.
+Every result is written under a folder of its own run. The manifest, which lists the
+results, is published last and takes the place of the one before. Readers find tables
+through the manifest, so they see the results of one run and never a mix of two, and a run
+that ended early is never seen.
 """
 
 from __future__ import annotations
 
-import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.plans import jobs
-from cadenza.plans.catalog import catalog_for
-from cadenza.sources.versions import new_version
-
-BATCH_JOBS = [
-    "ingest_playlist_export", "table_shape", "null_profile", "duplicate_counts", "numeric_summary", "genre_counts",
-    "head_preview", "clean_catalog", "cleaning_report", "range_audit", "catalog_summary", "feature_stats",
-    "build_scaled_catalog", "scaler_state", "label_dictionary", "label_encode_genre", "distinct_genres",
-    "popularity_histogram", "tempo_histogram", "correlation_matrix", "top_correlations", "box_stats",
-    "density_by_genre", "grid_mean_popularity", "genre_median_order", "popular_top_n", "genre_top_n",
-    "resolve_seed", "similar_tracks", "knn_similar_tracks", "explain_top_match", "resolve_likes", "user_profile",
-    "taste_profile_recommendations", "profile_long", "holdout_evaluation", "kmeans_elbow", "cluster_catalog",
-    "cluster_centroids", "cluster_sizes", "cluster_profiles", "cluster_recommendations", "pca_project",
-    "pca_variance", "seed_list_metrics", "rec_genre_share", "score_labels", "top_seed_per_genre",
-    "model_comparison", "comparison_long", "seed_coverage", "niche_audit", "same_artist_bias", "prolific_artists",
+from cadenza.plans.catalog import source_state
+from cadenza.session import results_dir
+from cadenza.sources.published import publish
+
+RESULTS = [
+    "ingest_playlist_export", "table_shape", "head_preview", "null_profile", "duplicate_counts", "numeric_summary",
+    "genre_counts", "clean_catalog", "cleaning_report", "range_audit", "catalog_summary", "popularity_histogram",
+    "tempo_histogram", "correlation_matrix", "top_correlations", "density_by_genre", "grid_mean_popularity", "box_stats",
+    "genre_median_order", "feature_stats", "build_scaled_catalog", "scaler_state", "label_encode_genre",
+    "label_dictionary", "popular_top_n", "genre_top_n", "item_neighbors", "similar_tracks", "explain_top_match",
+    "knn_similar_tracks", "user_profile", "taste_profile_recommendations", "kmeans_elbow", "cluster_catalog",
+    "cluster_sizes", "cluster_profiles", "pca_project", "pca_variance", "cluster_recommendations", "seed_list_metrics",
+    "holdout_evaluation", "seed_coverage", "niche_audit", "same_artist_bias", "top_seed_per_genre", "model_comparison",
+    "score_labels", "rec_genre_share", "comparison_long", "profile_long", "recommendation_export",
 ]
 
 
-def write_all(spark: SparkSession, data_dir: str, out_dir: str, names: list[str] | None = None) -> DataFrame:
-    """Run the batch jobs and write their results; returns (job, rows,
-    seconds, path) per job."""
-    catalog_for(spark, data_dir)
-    summary = []
-    for name in names or BATCH_JOBS:
-        start = time.time()
-        path = new_version(f"{out_dir.rstrip('/')}/{name}")
-        result = getattr(jobs, name)(spark, data_dir)
-        result.write.mode("errorifexists").parquet(path)
-        rows = spark.read.parquet(path).count()
-        summary.append((name, rows, round(time.time() - start, 3), path))
-    exported = jobs.export_recommendations(spark, data_dir, f"{out_dir.rstrip('/')}/recommendation_export")
-    if exported is not None:
-        summary.append(("recommendation_export", exported.count(), 0.0, f"{out_dir.rstrip('/')}/recommendation_export"))
-    return spark.createDataFrame(summary, "job string, rows long, seconds double, path string")
+def write_all(spark: SparkSession, data_dir: str, folder: str, names: list[str] = RESULTS) -> DataFrame:
+    """Run the named jobs, write their results under `folder` and publish the manifest
+    there. Returns the manifest: result, rows and path.
+
+    Fails, and publishes nothing, if the tables change while it runs, as the results would
+    then not belong together.
+    """
+    folder = folder.rstrip("/")
+    before = source_state(spark, data_dir)
+    run = f"{folder}/runs/{uuid.uuid4().hex}"
+    written = []
+    for name in names:
+        path = f"{run}/{name}"
+        getattr(jobs, name)(spark, data_dir).write.parquet(path)
+        written.append((name, spark.read.parquet(path).count(), path))
+    if source_state(spark, data_dir) != before:
+        raise RuntimeError(f"tables in {data_dir} changed during the run")
+    manifest = spark.createDataFrame(written, "result string, rows long, path string").coalesce(1)
+    publish(spark, f"{folder}/manifest", manifest.write.parquet)
+    return spark.read.parquet(f"{folder}/manifest")
+
+
+def read_result(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A result of the last complete run that was written under `folder`."""
+    row = spark.read.parquet(f"{folder.rstrip('/')}/manifest").where(f"result = '{name}'").first()
+    if row is None:
+        raise ValueError(f"the last run has no result {name}")
+    return spark.read.parquet(row.path)
+
+
+def full_catalog_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch result on a data folder, saved for later sessions; one row per result
+    with the number of its rows."""
+    return write_all(spark, data_dir, f"{results_dir(spark, data_dir)}/full_catalog_run").select("result", "rows")

@@ -6,15 +6,18 @@ seed_requests, liked_songs, genre_requests and request_exclusions.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import (
     cleaning,
     clustering,
+    continuation,
     evaluate,
+    genre_model,
     metrics,
     pca,
     popularity,
@@ -23,12 +26,13 @@ from cadenza.operators import (
     reports,
     resolve,
     scaling,
+    songs,
 )
 from cadenza.plans import merge
-from cadenza.plans.catalog import catalog_for, clustering_for, shared
+from cadenza.plans.catalog import build_catalog, catalog_for, clustering_for, shared
 from cadenza.schema import CATALOG_COLUMNS, Z_FEATURES
-from cadenza.session import checkpoint_dir, durable
-from cadenza.sources import csv_delivery, csv_files, tables
+from cadenza.session import checkpoint_dir, durable, results_dir
+from cadenza.sources import csv_delivery, csv_files, published, tables
 from cadenza.streaming import catalog_upsert, like_stream, quality, request_stream
 
 
@@ -489,21 +493,82 @@ def tagged_lists(requests: DataFrame, lists: DataFrame, model: str = "content_ba
     )
 
 
-def export_recommendations(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame | None:
-    """Write every similar-tracks list as one headed CSV under `out_dir` and
-    return the rows read back (None when there were no lists)."""
-    rows = tagged_lists(_seeds(spark, data_dir), similar_tracks(spark, data_dir))
-    if csv_files.write_csv(rows, out_dir) is None:
-        return None
-    return csv_files.read_csv(spark, out_dir, EXPORT_SCHEMA)
-
-
 def recommendation_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the lists to a CSV folder beside the checkpoints; the rows as
-    read back from the file."""
-    out = f"{checkpoint_dir(spark).rstrip('/')}/exports/recommendation_export"
-    back = export_recommendations(spark, data_dir, out)
-    return back if back is not None else spark.createDataFrame([], EXPORT_SCHEMA)
+    """Make the similar-tracks lists the headed CSV files of the results folder, in place
+    of an earlier export; the rows as read back. Without lists nothing is written."""
+    folder = f"{results_dir(spark, data_dir)}/recommendation_export"
+    if not csv_files.write_csv(tagged_lists(_seeds(spark, data_dir), similar_tracks(spark, data_dir)), folder):
+        return spark.createDataFrame([], EXPORT_SCHEMA)
+    return csv_files.read_csv(spark, folder, EXPORT_SCHEMA)
+
+
+UTC = dt.timezone.utc
+EXPORT_TIMES = [dt.datetime(2026, 3, 11, tzinfo=UTC), dt.datetime(2026, 3, 21, tzinfo=UTC), dt.datetime(2026, 4, 1, tzinfo=UTC)]
+AUDIT_TIMES = [dt.datetime(2026, 3, 10, 12, tzinfo=UTC), dt.datetime(2026, 3, 20, 23, 59, 59, tzinfo=UTC), dt.datetime(2026, 3, 21, tzinfo=UTC)]
+
+
+def _micros(at: dt.datetime) -> Column:
+    return F.timestamp_micros(F.lit(published.micros(at)))
+
+
+def export_as_of(spark: SparkSession, data_dir: str, folder: str, at: dt.datetime) -> bool:
+    """Export to `folder` the lists that the lines and requests before a time give."""
+    lines = tables.read_export(spark, tables.table_path(data_dir, "playlist_tracks")).where(F.col("ingested_at") < _micros(at))
+    requests = _seeds(spark, data_dir).where(F.col("requested_at") < _micros(at))
+    if lines.isEmpty() or requests.isEmpty():
+        return False
+    cat = build_catalog(lines)
+    seeds = durable(resolve.resolve_seed(requests, cat.names, cat.grams, cat.gram_freq))
+    lists = durable(recommend.similar_tracks(requests, seeds, cat.vectors))
+    cat.lines.unpersist()
+    return csv_files.write_csv(tagged_lists(requests, lists), folder, at)
+
+
+def recommendation_list_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the lists of three dates to one folder, each in place of the one before, and
+    read it as it stood at the audit times; exported_at is the version found."""
+    folder = f"{_scratch(spark, 'recommendation_list_versions')}/lists"
+    for at in EXPORT_TIMES:
+        export_as_of(spark, data_dir, folder, at)
+    found = spark.createDataFrame([], f"as_of timestamp, exported_at timestamp, {EXPORT_SCHEMA}")
+    for at in AUDIT_TIMES:
+        version = published.version_at(spark, folder, at)
+        if version is not None:
+            rows = csv_files.read_csv(spark, folder, EXPORT_SCHEMA, at)
+            found = found.union(rows.select(_micros(at).alias("as_of"), _micros(version[1]).alias("exported_at"), "*"))
+    return found
+
+
+def song_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog tracks that are the same song under different track ids."""
+    return songs.song_versions(catalog_for(spark, data_dir).tracks)
+
+
+def _save(df: DataFrame, folder: str) -> DataFrame:
+    """Make `df` the parquet table in a results folder, and continue from it."""
+    published.publish(df.sparkSession, folder, df.write.parquet)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def genre_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each track's genre as its sound suggests. The share predicted right, overall and
+    per genre, is saved in the results folder, in genre_prediction/shares."""
+    folder = f"{results_dir(spark, data_dir)}/genre_prediction"
+    predictions = durable(genre_model.predict_genres(catalog_for(spark, data_dir).tracks))
+    _save(genre_model.shares_right(predictions), f"{folder}/shares")
+    return predictions
+
+
+def playlist_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100 further tracks for every playlist. The learned relations and the held-out hits
+    are saved in the results folder, in playlist_continuation/relations and /hits."""
+    folder = f"{results_dir(spark, data_dir)}/playlist_continuation"
+    listings = continuation.split_listings(catalog_for(spark, data_dir).lines)
+    popular = durable(continuation.popularity(listings.learning))
+    related = _save(continuation.related_tracks(listings.learning, popular), f"{folder}/relations")
+    lists = durable(continuation.continued(listings.learning, related, popular, 100))
+    _save(continuation.held_out_hits(lists, listings, popular, 100), f"{folder}/hits")
+    return lists
 
 
 def _scratch(spark: SparkSession, name: str) -> str:

@@ -4,6 +4,7 @@ shared checkpoint folder used to cut long lineages."""
 from __future__ import annotations
 
 import tempfile
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +46,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a shared folder for lineage cuts")
 
 
+def results_dir(spark: SparkSession, data_dir: str) -> str:
+    """The folder for lasting results on a data folder, beside the session's own folder
+    for checkpoints, so that later sessions find it too."""
+    own = checkpoint_dir(spark).rstrip("/")
+    source = data_dir.rstrip("/")
+    return f"{own.rsplit('/', 1)[0]}/results/{source.rsplit('/', 1)[-1]}-{zlib.crc32(source.encode()):08x}"
+
+
 # Rows per partition aimed for when spreading a reused table over the cluster.
 ROWS_PER_PARTITION = 500_000
 

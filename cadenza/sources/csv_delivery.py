@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,18 +28,22 @@ FIELDS = [f for f in EXPORT_SCHEMA.fields if f.name not in ("line_no", "ingested
 RECORDS = 5_000  # records in one output batch
 
 
+NUMBER = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
+LONE_CR = re.compile(r"\r(?!\n)")
+
+
 def number(text: str | None) -> float | None:
-    """The number written; text that is none is null."""
-    try:
-        return None if text is None else float(text)
-    except ValueError:
-        return None
+    """The decimal number written; text that is none is null."""
+    return float(text) if text is not None and NUMBER.fullmatch(text) else None
 
 
 def records(content: str) -> Iterator[list[str | None]]:
     """The fields of each record, in the order of FIELDS."""
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    rows = (row for row in csv.reader(io.StringIO(content, newline="")) if row)
+    # The reader would end a record at a CR without LF, which is text here, so another
+    # character that the file does not have stands in for it.
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in content)
+    rows = (row for row in csv.reader(io.StringIO(LONE_CR.sub(stand_in, content), newline="")) if row)
     header = next(rows, None)
     if header is None:
         return
@@ -46,8 +51,11 @@ def records(content: str) -> Iterator[list[str | None]]:
     if missing:
         raise ValueError(f"the file lacks declared columns: {', '.join(missing)}")
     places = [header.index(f.name) for f in FIELDS]
-    for row in rows:
-        yield [None if row[p] in NULL_TOKENS else row[p] for p in places]
+    for k, row in enumerate(rows, start=1):
+        if len(row) != len(header):
+            raise ValueError(f"record {k} has {len(row)} fields where the header has {len(header)}")
+        fields = [row[p].replace(stand_in, "\r") for p in places]
+        yield [None if field in NULL_TOKENS else field for field in fields]
 
 
 def parse_files(files: DataFrame) -> DataFrame:

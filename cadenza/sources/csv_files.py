@@ -4,19 +4,19 @@ Text is quoted with doubled inner quotes (RFC 4180) and read back in
 multi-line mode, so commas, quotes, line breaks and non-Latin text survive a
 round trip; NULL is an empty field and the empty string is `""`.
 
-Each write goes to a new version folder under the output folder and a reader
-takes the newest complete version (one with a _SUCCESS marker), so a new
-export replaces the earlier one for readers without deleting anything, and an
-interrupted write is never read.
+A new export replaces the earlier one in its folder; `read_csv` can still read any
+earlier one by time (see `published`).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.sources.versions import latest_version, new_version
+from cadenza.sources.published import publish, version_at
 
 CSV_OPTIONS = {
     "header": "true",
@@ -30,16 +30,15 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, folder: str) -> str | None:
-    """Write `df` as a new headed-CSV version; nothing when it has no rows.
+def write_csv(df: DataFrame, folder: str, at: dt.datetime | None = None) -> bool:
+    """Make `df` the headed CSV files in `folder`; nothing when it has no rows.
 
-    Returns the version folder written, or None.
+    Returns whether anything was written. The version counts as made `at` that time.
     """
     if df.isEmpty():
-        return None
-    version = new_version(folder)
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(version)
-    return version
+        return False
+    publish(df.sparkSession, folder, lambda path: df.write.options(**CSV_OPTIONS).csv(path), at)
+    return True
 
 
 # A quoted empty field is read as this marker and turned back into "", since
@@ -47,12 +46,12 @@ def write_csv(df: DataFrame, folder: str) -> str | None:
 EMPTY_MARK = "\u0000"
 
 
-def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
-    """The newest complete version read under a declared schema."""
-    version = latest_version(spark, folder)
+def read_csv(spark: SparkSession, folder: str, schema: str, at: dt.datetime | None = None) -> DataFrame | None:
+    """What was written last, or last by the time `at`, read under a declared schema."""
+    version = version_at(spark, folder, at)
     if version is None:
         return None
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARK).csv(version)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARK).csv(version[0])
     return df.select(
         *[
             F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)

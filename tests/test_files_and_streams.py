@@ -1,3 +1,4 @@
+import datetime as dt
 import glob
 import os
 
@@ -113,12 +114,57 @@ def test_csv_export_reader_keeps_text_order_and_types(spark, small_dir, tmp_path
     assert [tuple(r)[1:] for r in got] == [tuple(r) for r in original]
 
 
-def test_full_run_writes_each_table(spark, small_dir, tmp_path):
-    from cadenza.plans.full_run import write_all
-
-    summary = {r.job: r for r in write_all(spark, small_dir, str(tmp_path / "out"), ["clean_catalog", "similar_tracks"]).collect()}
-    assert summary["clean_catalog"].rows == catalog_for(spark, small_dir).tracks.count()
-    assert "recommendation_export" in summary
+def test_full_run_publishes_results_together(spark, small_dir, tmp_path, monkeypatch):
+    from cadenza.plans import full_run
+
+    out = str(tmp_path / "out")
+    names = ["clean_catalog", "similar_tracks"]
+    first = full_run.write_all(spark, small_dir, out, names).collect()
+    again = full_run.write_all(spark, small_dir, out, names).collect()
+    assert [r[:2] for r in first] == [r[:2] for r in again] and {r.path for r in first}.isdisjoint(r.path for r in again)
+    assert first[0].rows == catalog_for(spark, small_dir).tracks.count() == full_run.read_result(spark, out, "clean_catalog").count()
+
+    # A run that fails half way, or whose tables change, leaves the results before it in place.
+    with pytest.raises(AttributeError):
+        full_run.write_all(spark, small_dir, out, ["catalog_summary", "no_such_job"])
+    states = iter(["before", "after"])
+    monkeypatch.setattr(full_run, "source_state", lambda *_: next(states))
+    with pytest.raises(RuntimeError):
+        full_run.write_all(spark, small_dir, out, ["catalog_summary"])
+    assert {r.path for r in spark.read.parquet(f"{out}/manifest").collect()} == {r.path for r in again}
+
+
+def test_earlier_exports_stay_readable_by_time(spark, tmp_path):
+    folder = str(tmp_path / "lists")
+    days = [dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc) for day in (1, 11, 21, 31)]
+    assert csv_files.read_csv(spark, folder, "n int") is None
+    csv_files.write_csv(spark.range(1).toDF("n"), folder, days[1])
+    csv_files.write_csv(spark.range(0).toDF("n"), folder, days[2])
+    csv_files.write_csv(spark.range(3).toDF("n"), folder, days[3])
+    assert spark.read.option("header", True).csv(folder).count() == 3
+    assert csv_files.read_csv(spark, folder, "n int", days[0]) is None
+    counts = [csv_files.read_csv(spark, folder, "n int", day).count() for day in (days[1], days[2], days[3], None)]
+    assert counts == [1, 1, 3, 3]
+    (tmp_path / "other").mkdir()
+    (tmp_path / "other" / "notes.txt").write_text("not an export")
+    with pytest.raises(FileExistsError):
+        csv_files.write_csv(spark.range(1).toDF("n"), str(tmp_path / "other"))
+
+
+def test_delivered_csv_records():
+    from cadenza.sources.csv_delivery import FIELDS, records, number
+
+    header = ",".join(f.name for f in FIELDS)
+    rest = "," * (len(FIELDS) - 3)
+    # Made-up records: a CR inside plain and quoted fields, both line ends, a blank line.
+    content = f'{header}\r\na,x\ry,NA{rest}\n\nb,"q ""\r\n\r,", NA{rest}\r\nc,\ue000\r,z{rest}'
+    assert [r[:3] for r in records(content)] == [["a", "x\ry", None], ["b", 'q "\r\n\r,', " NA"], ["c", "\ue000\r", "z"]]
+    assert list(records(header)) == list(records("")) == []
+    with pytest.raises(ValueError, match="record 2 has 2 fields"):
+        list(records(f"{header}\na,b,c{rest}\na,b"))
+    with pytest.raises(ValueError, match="lacks declared columns"):
+        list(records("track_id,track_name\na,b"))
+    assert [number(t) for t in ("1.5", "-2", ".5", "1e-3", "1_000", "inf", " 1", None)] == [1.5, -2, 0.5, 0.001, None, None, None, None]
 
 
 def test_csv_missing_tokens(spark, tmp_path):
