@@ -37,7 +37,7 @@ from cadenza.llm.tables import stored
 from cadenza.llm.words import hashed_words, mix, shingles, slices
 
 LONGEST = 1 << 32  # shingles of the largest set there is a band for
-SPARE = 4  # pieces beyond the bound, at least
+SPARE = 4  # pieces beyond the bound, at least; a quarter of the bound comes on top
 FEW = 32  # members of a key whose pairs are listed; beyond it they are compared in place
 BLOCK = 1024  # texts with an equal piece that are compared in one place
 
@@ -61,7 +61,7 @@ def pieces_per_band(starts: np.ndarray, share: int) -> tuple[np.ndarray, np.ndar
     """
     largest = starts[1:] - 1
     d = (100 - share) * (largest + largest * 100 // share) // (100 + share)
-    spare = SPARE + d // 40
+    spare = SPARE + d // 4
     return np.where(d > 0, d + 1 + spare, 0), spare
 
 
@@ -238,8 +238,8 @@ def screened(members: DataFrame, share: int) -> DataFrame:
     """Pairs (a, b) of sets in different groups that have a key in common and
     whose sketches are as near as `share` percent allows.
 
-    `members` has (key, n, set_id, group, size, sketch), n being an upper bound on
-    the key's members. Keys with many members are cut into blocks, and each pair
+    `members` has (key, n, set_id, group, size, sketch), n being the number of the
+    key's members. Keys with many members are cut into blocks, and each pair
     of blocks is compared in a place of its own.
     """
     blocks = F.ceil(F.col("n") / BLOCK)
@@ -327,8 +327,8 @@ def near_text_groups(docs: DataFrame, words: int = 4, share: int = 85) -> DataFr
         .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
         .select("key", "n", "set_id", "size", F.coalesce("component", "set_id").alias("group"))
     )
-    mixed = placed.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("key")
-    placed = stored(placed.join(mixed, "key"), "open-pieces")
+    mixed = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("key", "n")
+    placed = stored(placed.drop("n").join(mixed, "key"), "open-pieces")
     few = placed.where(F.col("n") <= FEW)
     other = few.select("key", F.col("set_id").alias("b"), F.col("group").alias("other"), F.col("size").alias("other_size"))
     alike = f"100 * least(size, other_size) >= {share} * greatest(size, other_size)"

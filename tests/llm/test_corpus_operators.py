@@ -53,8 +53,10 @@ def test_components(spark):
     assert connected(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-@pytest.mark.parametrize(("words", "share"), [(4, 85), (5, 80)])
-def test_near_texts(spark, words, share):
+@pytest.mark.parametrize(("words", "share", "few"), [(4, 85, 32), (5, 80, 2)])
+def test_near_texts(spark, monkeypatch, words, share, few):
+    monkeypatch.setattr(near_texts, "FEW", few)
+    monkeypatch.setattr(near_texts, "BLOCK", few * 2)
     g = random.Random(words)
     texts = [None, "", " \n", "one", "One", "one two", "one two three"]
     for n in (8, 30, 90, 400):
@@ -75,6 +77,18 @@ def test_near_texts(spark, words, share):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), expected[i]) for i in expected}
 
 
+def test_a_passage_found_everywhere_brings_no_texts_together(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(near_texts, "screened", lambda members, share, find=near_texts.screened: compared.append(members.count()) or find(members, share))
+    g = random.Random(9)
+    passage = sentence(g, 60)
+    texts = [f"{sentence(g, 100)} {passage} {sentence(g, 100)}" for _ in range(150)]
+    texts += [texts[0] + " end", texts[1] + " end"]
+    got = {r.doc_id: r.component_id for r in near_texts.near_text_groups(docs_of(spark, texts), 5, 80).collect()}
+    assert got == {k: k for k in range(150)} | {150: 0, 151: 1}
+    assert compared == [0]
+
+
 def test_near_vectors(spark):
     g = np.random.default_rng(2)
     base = g.standard_normal((40, 16))
