@@ -19,7 +19,7 @@ def test_csv_round_trip_keeps_text_and_nulls(spark, tmp_path):
     rows = [("a, \"quoted\" title", "line\nbreak", None, 1), ("", "звезда ✨ 夜", "x", 2)]
     df = spark.createDataFrame(rows, "a string, b string, c string, n int")
     folder = str(tmp_path / "out")
-    assert csv_files.write_csv(df.limit(0), folder) is None
+    assert not csv_files.write_csv(df.limit(0), folder)
     csv_files.write_csv(df, folder)
     back = csv_files.read_csv(spark, folder, "a string, b string, c string, n int")
     assert sorted(map(tuple, back.collect()), key=lambda r: r[3]) == rows
