@@ -63,6 +63,27 @@ def test_inertia_close_to_reference_kmeans(spark):
     assert elbow[2] >= elbow[3]
 
 
+def test_no_cluster_stays_empty(spark, planted):
+    x, df = planted
+    data = df.select(*Z_FEATURES)
+    # Two of the three starting centres are too far away to have any points.
+    start = np.vstack([x[:1], np.full((2, 10), 1e3)])
+    [cents], _, [inertia] = clustering._lloyd(data, [start], 10, 50, 1e-9)
+    nearest = ((x[:, None, :] - cents[None]) ** 2).sum(-1)
+    assert set(nearest.argmin(1)) == {0, 1, 2} and inertia == pytest.approx(nearest.min(1).sum())
+    # With fewer different points than centres, the others have nothing to start from.
+    same = spark.createDataFrame([[1.0] * 10] * 5, data.schema)
+    [cents], _, [inertia] = clustering._lloyd(same, [start], 10, 50, 1e-9)
+    assert inertia == pytest.approx(0) and (cents == 1).all(1).sum() == 1
+
+
+def test_every_elbow_model_is_near_the_reference(spark, planted):
+    x, df = planted
+    ks = list(range(2, 16))
+    for k, inertia in clustering.elbow(df, ks, starts=5):
+        assert inertia <= 1.05 * min(numpy_kmeans(x, k, np.random.default_rng(s)) for s in range(5)), k
+
+
 def test_pca_matches_numpy(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(200, 10)) @ rng.normal(size=(10, 10))
