@@ -32,7 +32,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase crosses these
 INSIDE = bytes(b not in b" \t" + BREAKS for b in range(256))
 BREAKING = bytes(b in BREAKS for b in range(256))
 
-SLICE_BYTES = 1 << 22  # text whose phrases are sorted at once
+SLICE_BYTES = 1 << 21  # text whose phrases are sorted at once
 RANGE_BYTES = 1 << 23  # text for each range of prefixes
 COPIES = 8  # places in which the parts of one range are looked up
 
