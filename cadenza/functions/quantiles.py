@@ -1,11 +1,8 @@
 """Quantile aggregates.
 
-`exact_quantile` uses Spark's exact `percentile`, which interpolates linearly
-between order statistics (the even-count median is the mean of the two middle
-values). Its partial aggregates hold one entry per distinct value, so memory
-grows with the number of distinct values in a group; it serves per-group
-statistics. `exact_quantiles` computes whole-column quantiles exactly by
-distributed selection, never gathering a column in one task. `approx_quantile`
+`exact_quantiles` computes whole-column quantiles exactly by
+distributed selection, never gathering a column in one task; for quantiles per
+group see `cadenza.operators.ranking`. `approx_quantile`
 is the one-pass bounded-memory alternative: a sketch whose rank error is at
 most count / accuracy.
 """
@@ -22,15 +19,6 @@ from pyspark.sql import functions as F
 DEFAULT_ACCURACY = 10_000
 
 
-def exact_quantile(col: Column, p: float) -> Column:
-    """Exact p-quantile with linear interpolation; NULL for an empty group."""
-    return F.percentile(col, F.lit(p))
-
-
-def exact_median(col: Column) -> Column:
-    return exact_quantile(col, 0.5)
-
-
 def approx_quantile(col: Column, p: float, accuracy: int = DEFAULT_ACCURACY) -> Column:
     """A value of the column whose rank is within count / accuracy of p."""
     return F.percentile_approx(col, F.lit(p), F.lit(accuracy)).cast("double")

@@ -65,24 +65,24 @@ def clip_unit_features(df: DataFrame, features: list[str] = UNIT_FEATURES) -> Da
     return df.select(*[clip_unit(F.col(c)).alias(c) if c in features else F.col(c) for c in df.columns])
 
 
-def clean_catalog(lines: DataFrame, approx_medians: bool = False) -> DataFrame:
-    """The clean catalog from ingested export lines (one row per line_no)."""
-    kept = drop_incomplete(lines)
-    firsts = first_line_per_track(kept)
-    filled = fill_features(firsts, median_fill_values(kept, approx=approx_medians))
-    numbered = dense_ordinal(clip_unit_features(filled), "line_no")
-    return numbered.select(*CATALOG_COLUMNS)
+def unclipped_catalog(lines: DataFrame, fill_values: DataFrame) -> DataFrame:
+    """The catalog after steps 1 to 3: one row per track, before clipping."""
+    return fill_features(first_line_per_track(drop_incomplete(lines)), fill_values)
+
 
+def numbered_catalog(unclipped: DataFrame) -> DataFrame:
+    """The clean catalog from its rows before clipping: step 4 and the numbering."""
+    return dense_ordinal(clip_unit_features(unclipped), "line_no").select(*CATALOG_COLUMNS)
 
-def unclipped_catalog(lines: DataFrame) -> DataFrame:
-    """The catalog after steps 1 to 3, before clipping (for range audits)."""
-    kept = drop_incomplete(lines)
-    return fill_features(first_line_per_track(kept), median_fill_values(kept))
+
+def clean_catalog(lines: DataFrame, approx_medians: bool = False) -> DataFrame:
+    """The clean catalog from ingested export lines (one row per line_no)."""
+    fill_values = median_fill_values(drop_incomplete(lines), approx=approx_medians)
+    return numbered_catalog(unclipped_catalog(lines, fill_values))
 
 
-def range_audit(lines: DataFrame, features: list[str] = UNIT_FEATURES) -> DataFrame:
+def range_audit(unclipped: DataFrame, features: list[str] = UNIT_FEATURES) -> DataFrame:
     """Per unit-range feature: values outside [0, 1] before clipping, min, max."""
-    df = unclipped_catalog(lines)
     aggs: list[Column] = []
     for f in features:
         c = F.col(f)
@@ -91,7 +91,7 @@ def range_audit(lines: DataFrame, features: list[str] = UNIT_FEATURES) -> DataFr
             F.min(c).alias(f"{f}__min"),
             F.max(c).alias(f"{f}__max"),
         ]
-    wide = df.agg(*aggs)
+    wide = unclipped.agg(*aggs)
     stacked = F.explode(
         F.array(
             *[
@@ -108,8 +108,8 @@ def range_audit(lines: DataFrame, features: list[str] = UNIT_FEATURES) -> DataFr
     return wide.select(stacked).select("r.*")
 
 
-def cleaning_report(lines: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """What cleaning did, as (item, value) rows.
+def cleaning_report(lines: DataFrame, fill_values: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """What cleaning did, as (item, value) rows, given the medians it filled in.
 
     rows_in, dropped_missing, dropped_duplicates, rows_out and pct_removed,
     then filled_<feature> (NULLs replaced) and median_<feature> (the fill).
@@ -121,8 +121,7 @@ def cleaning_report(lines: DataFrame, features: list[str] = FEATURES) -> DataFra
         F.count_distinct(F.when(kept_flag, F.col("track_id"))).alias("rows_out"),
         *[F.count_if(kept_flag & F.col(f).isNull()).alias(f"filled_{f}") for f in features],
     )
-    medians = median_fill_values(drop_incomplete(lines), features)
-    wide = counts.crossJoin(medians).select(
+    wide = counts.crossJoin(fill_values).select(
         "*",
         (F.col("rows_in") - F.col("dropped_missing") - F.col("rows_out")).alias("dropped_duplicates"),
         exact_ratio((F.col("rows_in") - F.col("rows_out")) * 100, F.col("rows_in"), 1).alias("pct_removed"),

@@ -1,9 +1,8 @@
 """Popularity baselines and catalog rankings.
 
-Per-request lists are built from a short global (or per-genre) top list that
-is over-fetched by the largest number of exclusions any request has, so the
-catalog is ranked once for all requests and only that short list is paired
-with the requests.
+The catalog is ranked once for all requests, as a whole and within each genre.
+Every request reads the ranks that its own list needs: its length plus the
+number of its exclusions.
 """
 
 from __future__ import annotations
@@ -11,36 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.operators.ordinal import ROWS_PER_BUCKET
+from cadenza.operators.ranking import first_ranks, with_rank
 from cadenza.schema import DEFAULT_LIST_LENGTH, TRACK_INFO
 
-POPULAR_SCHEMA = (
-    "query_id long, rank int, track_id string, track_name string, track_artist string, "
-    "playlist_genre string, track_popularity double"
-)
-
 
 def popularity_order():
     return [F.desc_nulls_last("track_popularity"), F.asc("row_no")]
 
 
-def _requests(requests: DataFrame, default_n: int) -> DataFrame:
-    return requests.select("query_id", "genre", F.coalesce("n", F.lit(default_n)).alias("_n")).where(F.col("_n") > 0)
-
+def by_popularity(catalog: DataFrame, group: list[str]) -> DataFrame:
+    """Track info with `place`, the rank by popularity (NULL last, then row_no)
+    in each group. Tracks of one popularity are ranked in runs of row_no."""
+    step = F.struct(F.coalesce(-F.col("track_popularity"), F.lit(float("inf"))), F.floor(F.col("row_no") / ROWS_PER_BUCKET))
+    return with_rank(catalog.select(*TRACK_INFO, "row_no"), group, step, popularity_order(), "place")
 
-def _fetch_size(reqs: DataFrame, exclusions: DataFrame) -> tuple[int, int]:
-    per_req = exclusions.groupBy("query_id").agg(F.count(F.lit(1)).alias("e"))
-    row = (
-        reqs.join(per_req, "query_id", "left")
-        .agg(F.count(F.lit(1)).alias("r"), F.max(F.col("_n") + F.coalesce("e", F.lit(0))).alias("k"))
-        .first()
-    )
-    return int(row["r"] or 0), int(row["k"] or 0)
 
-
-def _finish(pairs: DataFrame, exclusions: DataFrame) -> DataFrame:
-    kept = pairs.join(exclusions.distinct(), ["query_id", "track_id"], "left_anti")
-    w = Window.partitionBy("query_id").orderBy(*popularity_order())
-    ranked = kept.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("_n"))
+def _lists(catalog: DataFrame, requests: DataFrame, exclusions: DataFrame, group: list[str], default_n: int) -> DataFrame:
+    wanted = requests.withColumn("_n", F.coalesce("n", F.lit(default_n))).where(F.col("_n") > 0)
+    left_out = exclusions.select("query_id", "track_id").distinct()
+    surplus = left_out.groupBy("query_id").agg(F.count(F.lit(1)).alias("_left_out"))
+    reach = wanted.join(surplus, "query_id", "left").select("query_id", *group, "_n", (F.col("_n") + F.coalesce("_left_out", F.lit(0))).alias("_reach"))
+    kept = first_ranks(reach, by_popularity(catalog, group), group, "_reach", "place").join(left_out, ["query_id", "track_id"], "left_anti")
+    ranked = kept.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("place"))).where(F.col("rank") <= F.col("_n"))
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), *TRACK_INFO)
 
 
@@ -49,13 +41,7 @@ def popular_top_n(
 ) -> DataFrame:
     """Most popular tracks (NULL popularity last, then row_no) for each
     request without a genre, leaving out the request's excluded track ids."""
-    reqs = _requests(requests, default_n).where(F.col("genre").isNull())
-    excl = exclusions.select("query_id", "track_id").join(reqs.select("query_id"), "query_id", "left_semi")
-    r, k = _fetch_size(reqs, excl)
-    if r == 0:
-        return requests.sparkSession.createDataFrame([], POPULAR_SCHEMA)
-    top = catalog.select(*TRACK_INFO, "row_no").orderBy(*popularity_order()).limit(k)
-    return _finish(reqs.crossJoin(F.broadcast(top)), excl)
+    return _lists(catalog, requests.where(F.col("genre").isNull()), exclusions, [], default_n)
 
 
 def genre_top_n(
@@ -63,20 +49,8 @@ def genre_top_n(
 ) -> DataFrame:
     """Most popular tracks of the requested genre (matched exactly) per
     request, after the request's exclusions."""
-    reqs = _requests(requests, default_n).where(F.col("genre").isNotNull())
-    excl = exclusions.select("query_id", "track_id").join(reqs.select("query_id"), "query_id", "left_semi")
-    r, k = _fetch_size(reqs, excl)
-    if r == 0:
-        return requests.sparkSession.createDataFrame([], POPULAR_SCHEMA)
-    w = Window.partitionBy("playlist_genre").orderBy(*popularity_order())
-    top = (
-        catalog.select(*TRACK_INFO, "row_no")
-        .withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") <= F.lit(k))
-        .drop("_r")
-    )
-    pairs = reqs.join(top, reqs["genre"] == top["playlist_genre"]).drop("genre")
-    return _finish(pairs, excl)
+    named = requests.where(F.col("genre").isNotNull()).withColumnRenamed("genre", "playlist_genre")
+    return _lists(catalog, named, exclusions, ["playlist_genre"], default_n)
 
 
 def top_seed_per_genre(catalog: DataFrame) -> DataFrame:

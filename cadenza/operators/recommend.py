@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.numeric import unit
 from cadenza.functions.text import query_text
 from cadenza.operators.clustering import fit_from_sample
+from cadenza.operators.ranking import first_ranks, with_rank
 from cadenza.operators.scaling import weighted_z
 from cadenza.operators.similarity import all_pairs_top_k, best_per_block, probe_top_k, ranked, unit_columns
 from cadenza.schema import DEFAULT_LIST_LENGTH, TRACK_INFO, Z_FEATURES
@@ -164,10 +165,8 @@ def holdout_evaluation(split: DataFrame, resolve_training, tracks: DataFrame, ve
     )
 
 
-CLUSTER_REC_SCHEMA = (
-    "query_id long, rank int, track_id string, track_name string, track_artist string, "
-    "playlist_genre string, track_popularity double, distance_to_centroid double"
-)
+# Steps per unit of distance in which the tracks of a cluster are ranked.
+CLUSTER_STEPS = 1000
 
 
 def cluster_recommendations(
@@ -176,23 +175,18 @@ def cluster_recommendations(
     """Other tracks of each seed's cluster, by distance to the cluster's
     centroid (not to the seed), then row_no.
 
-    Each cluster is ranked once, cut to the longest list any request wants
-    plus one (the seed may be among them) per partition before the shuffle,
-    and that short ranking is joined to the requests by cluster.
+    Each cluster is ranked once, and every request reads as many ranks as it
+    wants tracks, plus one (the seed may be among them).
     """
     wanted = requests.select("query_id", list_length(default=default_n).alias("_n")).where(F.col("_n") > 0)
     with_seed = wanted.join(seeds.select("query_id", F.col("track_id").alias("_seed")), "query_id").join(
         assigned.select(F.col("track_id").alias("_seed"), "cluster"), "_seed"
     )
-    k = with_seed.agg(F.max("_n")).first()[0]
-    if not k:
-        return requests.sparkSession.createDataFrame([], CLUSTER_REC_SCHEMA)
     members = assigned.join(tracks.select(*TRACK_INFO, "row_no"), "track_id")
-    w = Window.partitionBy("cluster").orderBy("distance_to_centroid", "row_no")
-    short = members.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.lit(int(k) + 1))
-    pairs = with_seed.join(short, "cluster").where(F.col("track_id") != F.col("_seed"))
-    wq = Window.partitionBy("query_id").orderBy("distance_to_centroid", "row_no")
-    ranked = pairs.withColumn("rank", F.row_number().over(wq)).where(F.col("rank") <= F.col("_n"))
+    step = F.floor(F.col("distance_to_centroid") * CLUSTER_STEPS)
+    places = with_rank(members, ["cluster"], step, [F.asc("distance_to_centroid"), F.asc("row_no")], "place")
+    pairs = first_ranks(with_seed.withColumn("_reach", F.col("_n") + 1), places, ["cluster"], "_reach", "place").where(F.col("track_id") != F.col("_seed"))
+    ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("place"))).where(F.col("rank") <= F.col("_n"))
     return ranked.select(
         "query_id", F.col("rank").cast("int").alias("rank"), *TRACK_INFO[:4], "track_popularity", "distance_to_centroid"
     )

@@ -9,7 +9,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.quantiles import exact_median, exact_quantile, exact_quantiles
+from cadenza.functions.quantiles import exact_quantiles
+from cadenza.operators.ranking import group_quantiles
 from cadenza.schema import FEATURES
 
 
@@ -89,11 +90,7 @@ def top_correlations(matrix: DataFrame, features: list[str] = FEATURES, top: int
 
 def box_stats(catalog: DataFrame, feature: str = "energy", group: str = "playlist_genre") -> DataFrame:
     """Quartiles, whiskers within 1.5 IQR and outlier count per group."""
-    quart = catalog.groupBy(group).agg(
-        exact_quantile(F.col(feature), 0.25).alias("q1"),
-        exact_quantile(F.col(feature), 0.5).alias("median"),
-        exact_quantile(F.col(feature), 0.75).alias("q3"),
-    )
+    quart = group_quantiles(catalog, group, feature, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select("*", iqr.alias("iqr"), (F.col("q1") - 1.5 * iqr).alias("_lf"), (F.col("q3") + 1.5 * iqr).alias("_uf"))
     v = F.col(feature)
@@ -139,6 +136,6 @@ def grid_mean_popularity(catalog: DataFrame, cells: int = 20) -> DataFrame:
 
 def genre_median_order(catalog: DataFrame, feature: str = "energy") -> DataFrame:
     """Genres ranked by descending median of a feature."""
-    med = catalog.groupBy("playlist_genre").agg(exact_median(F.col(feature)).alias(f"median_{feature}"))
+    med = group_quantiles(catalog, "playlist_genre", feature, {f"median_{feature}": 0.5})
     w = Window.orderBy(F.desc(f"median_{feature}"), F.asc("playlist_genre"))
     return med.select("playlist_genre", f"median_{feature}", F.row_number().over(w).cast("int").alias("rank"))

@@ -14,8 +14,8 @@ matching is a join on an inverted trigram index of catalog names: a name can
 contain the request only if it contains every trigram of it, so each request
 is joined to the posting list of its rarest trigram and only those candidates
 are checked with `contains`. Requests shorter than three characters (including
-the empty request, which every name contains) have no trigram and are checked
-against every catalog name in a broadcast nested-loop join.
+the empty request, which every name contains) have lists of their own in the
+index, which hold only the first track of each artist.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ from cadenza.functions.text import query_text
 
 GRAM = 3
 KEY = ["q", "af", "qa"]
-# Distinct short requests broadcast to every catalog partition at most.
-SHORT_BROADCAST_ROWS = 100_000
 
 
 def match_keys(requests: DataFrame, name: str = "name", artist: str | None = "artist") -> DataFrame:
@@ -60,17 +58,21 @@ def catalog_names(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _grams(col: Column) -> Column:
-    """Distinct trigrams of a string (empty for strings shorter than three)."""
+def _grams(col: Column, size: int = GRAM) -> Column:
+    """Distinct substrings of a size (none for shorter strings)."""
     return F.when(
-        F.length(col) >= GRAM,
-        F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(col) - (GRAM - 1)), lambda i: F.substring(col, i, GRAM))),
+        F.length(col) >= size,
+        F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(col) - (size - 1)), lambda i: F.substring(col, i, size))),
     ).otherwise(F.array().cast("array<string>"))
 
 
 def name_grams(names: DataFrame) -> DataFrame:
-    """Inverted trigram index of catalog names: (gram, row_no)."""
-    return names.select(F.explode(_grams(F.col("lname"))).alias("gram"), "row_no")
+    """Inverted index of catalog names, (gram, row_no): every name of a trigram,
+    and for shorter texts, the empty one included, each artist's first name."""
+    name = F.col("lname")
+    short = F.concat(F.array(F.lit("")), *[_grams(name, size) for size in range(1, GRAM)])
+    firsts = names.where(name.isNotNull()).select(F.explode(short).alias("gram"), "lartist", "row_no").groupBy("gram", "lartist").agg(F.min("row_no").alias("row_no"))
+    return names.select(F.explode(_grams(name)).alias("gram"), "row_no").unionByName(firsts.select("gram", "row_no"))
 
 
 def gram_frequency(grams: DataFrame) -> DataFrame:
@@ -101,20 +103,15 @@ def all_exact(keys: DataFrame, names: DataFrame) -> DataFrame:
 
 def first_containing(keys: DataFrame, names: DataFrame, grams: DataFrame, freq: DataFrame) -> DataFrame:
     """Per distinct key, the lowest-row_no catalog name containing it."""
-    distinct = keys.select(*KEY).distinct()
-    long_keys = distinct.where(F.length("q") >= GRAM)
-    short_keys = distinct.where(F.length("q") < GRAM)
-
-    key_grams = long_keys.select(*KEY, F.explode(_grams(F.col("q"))).alias("gram"))
+    wanted = F.when(F.length("q") < GRAM, F.array("q")).otherwise(_grams(F.col("q")))
+    key_grams = keys.select(*KEY).distinct().select(*KEY, F.explode(wanted).alias("gram"))
     rated = key_grams.join(freq, "gram", "left").fillna(0, subset=["postings"])
     chosen = rated.groupBy(*KEY).agg(F.min_by("gram", "postings").alias("gram"))
-    candidates = chosen.join(grams, "gram").join(names, "row_no")
-    long_hits = _first(candidates.where(_substring_condition()))
-
-    n_short = short_keys.count()
-    short_side = F.broadcast(short_keys) if n_short <= SHORT_BROADCAST_ROWS else short_keys
-    short_hits = _first(names.crossJoin(short_side).where(_substring_condition()))
-    return long_hits.unionByName(short_hits)
+    # Without an artist, a short text needs only the first track of all.
+    short = F.length("gram") < GRAM
+    firsts = grams.where(short).groupBy("gram").agg(F.min("row_no").alias("row_no"))
+    rows = chosen.where(F.col("af") | ~short).join(grams, "gram").unionByName(chosen.where(~F.col("af") & short).join(firsts, "gram"))
+    return _first(rows.join(names, "row_no").where(_substring_condition()))
 
 
 def resolve_exact(requests: DataFrame, names: DataFrame, key_col: str = "query_id") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators import clustering
-from cadenza.operators.cleaning import clean_catalog
+from cadenza.operators.cleaning import drop_incomplete, median_fill_values, numbered_catalog, unclipped_catalog
 from cadenza.operators.recommend import scoring_vectors
 from cadenza.operators.resolve import catalog_names, gram_frequency, name_grams
 from cadenza.operators.scaling import apply_scaler, fit_scaler
@@ -27,6 +27,8 @@ EXPORT = "playlist_tracks"
 @dataclass
 class Catalog:
     lines: DataFrame  # ingested export, one row per line_no
+    fill_values: DataFrame  # one row: median_ per feature
+    unclipped: DataFrame  # one filled row per track, before clipping
     tracks: DataFrame  # clean catalog with z_ columns
     scaler: DataFrame  # one row: mean_, sd_, scale_ per feature
     vectors: DataFrame  # track info, row_no and unit vectors u0..u9
@@ -44,14 +46,16 @@ def build_catalog(raw: DataFrame) -> Catalog:
     # are kept in memory and recomputed from the export if an executor is lost;
     # the catalog's longer lineage is cut by writing it to the checkpoint folder.
     lines = ingest_export(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    clean = durable(spread(clean_catalog(lines)))
+    fill_values = median_fill_values(drop_incomplete(lines))
+    unclipped = durable(unclipped_catalog(lines, fill_values))
+    clean = durable(spread(numbered_catalog(unclipped), unclipped.count()))
     scaler = durable(fit_scaler(clean))
     tracks = durable(apply_scaler(clean, scaler))
     vectors = durable(scoring_vectors(tracks))
     names = catalog_names(tracks)
     grams = durable(name_grams(names))
     freq = durable(gram_frequency(grams))
-    return Catalog(lines, tracks, scaler, vectors, names, grams, freq)
+    return Catalog(lines, fill_values, unclipped, tracks, scaler, vectors, names, grams, freq)
 
 
 def source_state(spark: SparkSession, data_dir: str) -> tuple:

@@ -264,11 +264,12 @@ def head_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.range_audit(catalog_for(spark, data_dir).lines)
+    return cleaning.range_audit(catalog_for(spark, data_dir).unclipped)
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.cleaning_report(catalog_for(spark, data_dir).lines)
+    cat = catalog_for(spark, data_dir)
+    return cleaning.cleaning_report(cat.lines, cat.fill_values)
 
 
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:

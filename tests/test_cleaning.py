@@ -58,7 +58,8 @@ def test_row_no_follows_line_order(spark):
 def test_duplicate_lines_count_once(spark):
     raw = export_rows(spark, [{"track_id": "a", "tempo": 1.0}, {"track_id": "b", "tempo": 5.0}, {"track_id": "c", "tempo": None}])
     doubled = raw.unionByName(raw.where(F.col("track_id") == "a"))
-    report = {r.item: r.value for r in cleaning.cleaning_report(ingest_export(doubled)).collect()}
+    lines = ingest_export(doubled)
+    report = {r.item: r.value for r in cleaning.cleaning_report(lines, cleaning.median_fill_values(lines)).collect()}
     assert report["rows_in"] == 3 and report["median_tempo"] == 3.0 and report["filled_tempo"] == 1
 
 
