@@ -10,8 +10,9 @@ e. Terms that score DISCLOSURE or more, seen near e in at least MIN_TEXTS differ
 texts, are reported as kind `term` wherever they stand, or generalised or removed. Each kind of entity is scored
 like an entity, so values that are seen only once or twice count as evidence too.
 
-All of it is done by built-in column functions. Null texts are empty. Words inside an
-entity belong to it and are no terms.
+All of it is done by built-in column functions. Long texts are searched in parts, cut
+where neither an entity nor a word can go on, so the work grows in step with their
+length. Null texts are empty. Words inside an entity belong to it and are no terms.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ PATTERNS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 WORD = r"[\p{L}][\p{L}\p{N}'-]{2,}+"
 # A stretch of text that ends where no word goes on.
 STRETCH = r"(?s).{1,256}+[\p{L}\p{N}'-]*+"
+PART_CHARS = 4096
+# A longer text is cut after a letter and before a blank, or before a character that
+# no word and no known form contains.
+PART = rf"(?s).{{{PART_CHARS}}}.*?(?:(?<=\p{{L}})(?= )|(?=[^\p{{L}}\p{{N}}'._%+@ ()-]))|.+"
 REACH = 60  # characters on either side of an entity in which a term is near it
 MIN_TEXTS = 3
 DISCLOSURE = 0.9  # share of an entity's information that a term must disclose
@@ -87,12 +92,20 @@ def matches(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
-def _entities(rank: int, kind: str) -> Column:
-    """The valid matches in the column named after a kind, as entities."""
-    return F.transform(
-        F.filter(kind, lambda m: _valid(kind, m["value"])),
-        lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value")),
-    )
+def _entities(text: Column) -> Column:
+    """The valid matches of all known forms in a text, by start and then kind."""
+
+    def of_kind(rank: int, kind: str) -> Column:
+        return F.transform(
+            F.filter(matches(text, PATTERNS[kind]), lambda m: _valid(kind, m["value"])),
+            lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value")),
+        )
+
+    return F.array_sort(F.concat(*[of_kind(rank, kind) for rank, kind in enumerate(PATTERNS)]))
+
+
+def _moved(spans: Column, by: Column) -> Column:
+    return F.transform(spans, lambda s: s.withField("start", s["start"] + by).withField("end", s["end"] + by))
 
 
 def _count(kind: str) -> Column:
@@ -100,13 +113,14 @@ def _count(kind: str) -> Column:
 
 
 def known_entities(docs: DataFrame) -> DataFrame:
-    """`text` of `docs`, its hash `print`, all other columns as `row`, and `entities`,
-    an array of (start, rank, end, kind, value) ordered by start and then kind, for
-    the known forms."""
-    found = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
-    found = found.select("*", *[matches(F.col("text"), pattern).alias(kind) for kind, pattern in PATTERNS.items()])
-    spans = [_entities(rank, kind) for rank, kind in enumerate(PATTERNS)]
-    return found.select("row", "text", F.xxhash64("text").alias("print"), F.array_sort(F.concat(*spans)).alias("entities"))
+    """All columns of `docs` but `text` as `row`, the hash `print` of the text, and its
+    `parts`: each part's start in the text, its `value`, the `entities` of the known forms
+    in it, as (start, rank, end, kind, value) with places in the part."""
+    text = F.col("text")
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.length(text).alias("end"), text.alias("value")))
+    cut = F.when(F.length(text) > PART_CHARS, matches(text, PART)).otherwise(whole)
+    found = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), F.xxhash64("text").alias("print"), cut.alias("parts"))
+    return found.withColumn("parts", F.transform("parts", lambda p: p.withField("entities", _entities(p["value"]))))
 
 
 def replaced(text: Column, spans: Column, by: Callable[[Column, Column], Column]) -> Column:
@@ -128,17 +142,29 @@ def _blank(span: Column, at: Column) -> Column:
     return F.repeat(F.lit(" "), F.greatest(span["end"] - F.greatest(span["start"], at), F.lit(0)))
 
 
-def _plain() -> Column:
-    """The text with blanks in place of its entities."""
-    return replaced(F.col("text"), F.col("entities"), _blank)
+def _plain(part: Column) -> Column:
+    """A part with blanks in place of its entities."""
+    return replaced(part["value"], part["entities"], _blank)
+
+
+def _words() -> Column:
+    """All words of a text outside its entities."""
+    return F.flatten(F.transform("parts", lambda p: F.coalesce(F.regexp_extract_all(_plain(p), F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))))
 
 
 def words_near(found: DataFrame) -> DataFrame:
     """(print, entities, term, start, end) for the words outside the entities, with
-    the entities near each word's stretch of text; words far from all are left out."""
-    parts = found.select("print", "entities", F.explode(matches(_plain(), STRETCH)).alias("part"))
+    the entities near each word's stretch of text; words far from all are left out.
+    Places are counted from the start of the word's part."""
+
+    def with_neighbours(part: Column, i: Column) -> Column:
+        around = F.slice("parts", F.greatest(i, F.lit(1)), F.when(i == 0, 2).otherwise(3))
+        return F.struct(_plain(part).alias("plain"), F.flatten(F.transform(around, lambda p: _moved(p["entities"], p["start"] - part["start"]))).alias("entities"))
+
+    parts = found.select("print", F.explode(F.transform("parts", with_neighbours)).alias("part")).where(F.size("part.entities") > 0)
+    stretches = parts.select("print", F.col("part.entities").alias("entities"), F.explode(matches(F.col("part.plain"), STRETCH)).alias("part"))
     near = F.filter("entities", lambda e: (e["start"] - REACH < F.col("part.end")) & (e["end"] + REACH > F.col("part.start")))
-    each = parts.select("print", near.alias("entities"), "part").where(F.size("entities") > 0)
+    each = stretches.select("print", near.alias("entities"), "part").where(F.size("entities") > 0)
     each = each.select("print", "entities", F.col("part.start").alias("low"), F.explode(matches(F.col("part.value"), WORD)).alias("m"))
     return each.select("print", "entities", F.lower("m.value").alias("term"), (F.col("low") + F.col("m.start")).alias("start"), (F.col("low") + F.col("m.end")).alias("end"))
 
@@ -148,7 +174,7 @@ def near_terms(found: DataFrame) -> DataFrame:
     of an entity, or of any entity of a kind, and in how many different texts."""
     near = F.filter("entities", lambda e: (F.col("start") >= e["start"] - REACH) & (F.col("end") <= e["end"] + REACH))
     both = F.array_distinct(F.flatten(F.transform(near, lambda e: F.array(F.lower(e["value"]), e["kind"]))))
-    pairs = words_near(found.where(F.size("entities") > 0)).select("print", "term", F.explode(both).alias("entity"))
+    pairs = words_near(found.where(F.exists("parts", lambda p: F.size(p["entities"]) > 0))).select("print", "term", F.explode(both).alias("entity"))
     by_text = pairs.groupBy("entity", "term", "print").agg(F.count("*").alias("n"))
     return by_text.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("texts"))
 
@@ -157,7 +183,7 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
     """The terms that disclose an entity or a kind of entity."""
     near = stored(near_terms(found), "near-terms")
     anywhere = stored(
-        found.select(F.explode(F.regexp_extract_all(_plain(), F.lit(WORD), F.lit(0))).alias("word")).groupBy(F.lower("word").alias("term")).agg(F.count("*").alias("anywhere")),
+        found.select(F.explode(_words()).alias("word")).groupBy(F.lower("word").alias("term")).agg(F.count("*").alias("anywhere")),
         "terms",
     )
     total = anywhere.agg(F.sum("anywhere")).first()[0] or 1
@@ -167,32 +193,34 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
     return scored.where(score >= DISCLOSURE).select("term").distinct()
 
 
-def _places(chosen: Column) -> Column:
-    """Spans of the chosen terms in the text."""
+def _places(plain: Column, chosen: Column) -> Column:
+    """Spans of the chosen terms in a part without its entities."""
 
-    def within(part: Column) -> Column:
-        hits = F.filter(matches(part["value"], WORD), lambda m: F.array_contains(chosen, F.lower(m["value"])))
+    def within(stretch: Column) -> Column:
+        hits = F.filter(matches(stretch["value"], WORD), lambda m: F.array_contains(chosen, F.lower(m["value"])))
         return F.transform(
             hits,
-            lambda m: F.struct((part["start"] + m["start"]).alias("start"), F.lit(len(PATTERNS)).alias("rank"), (part["start"] + m["end"]).alias("end"), F.lit(TERM).alias("kind")),
+            lambda m: F.struct((stretch["start"] + m["start"]).alias("start"), F.lit(len(PATTERNS)).alias("rank"), (stretch["start"] + m["end"]).alias("end"), F.lit(TERM).alias("kind")),
         )
 
-    return F.when(chosen.isNotNull(), F.flatten(F.transform(matches(_plain(), STRETCH), within))).otherwise(F.array().cast(SPANS))
+    return F.when(chosen.isNotNull(), F.flatten(F.transform(matches(plain, STRETCH), within))).otherwise(F.array().cast(SPANS))
 
 
 def with_spans(docs: DataFrame) -> DataFrame:
-    """`text` of `docs`, all other columns as `row`, the spans `known` by their form,
-    and `spans`, these and the disclosing terms; ordered by start."""
+    """All columns of `docs` but `text` as `row`, and the `parts` of the text: start,
+    value, the spans `known` by their form, and `spans`, these and the disclosing terms;
+    ordered by start, with places in the part."""
     found = stored(known_entities(docs), "known-entities")
     terms = stored(disclosing_terms(found), "disclosing-terms")
-    held = found.select("print", F.explode(F.array_distinct(F.regexp_extract_all(_plain(), F.lit(WORD), F.lit(0)))).alias("word"))
+    held = found.select("print", F.explode(F.array_distinct(_words())).alias("word"))
     chosen = held.select("print", F.lower("word").alias("term")).join(terms, "term").groupBy("print").agg(F.collect_set("term").alias("chosen"))
-    known = F.transform("entities", lambda e: F.struct(e["start"].alias("start"), e["rank"].alias("rank"), e["end"].alias("end"), e["kind"].alias("kind")))
-    return (
-        found.join(stored(chosen, "texts-with-terms"), "print", "left")
-        .select("row", "text", known.alias("known"), _places(F.col("chosen")).alias("terms"))
-        .select("row", "text", "known", F.array_sort(F.concat("known", "terms")).alias("spans"))
-    )
+
+    def spans(part: Column) -> Column:
+        known = F.transform(part["entities"], lambda e: e.dropFields("value"))
+        both = F.array_sort(F.concat(known, _places(_plain(part), F.col("chosen"))))
+        return F.struct(part["start"].alias("start"), part["value"].alias("value"), known.alias("known"), both.alias("spans"))
+
+    return found.join(stored(chosen, "texts-with-terms"), "print", "left").select("row", F.transform("parts", spans).alias("parts"))
 
 
 def without_personal_data(docs: DataFrame, remove: bool = False) -> DataFrame:
@@ -204,8 +232,9 @@ def without_personal_data(docs: DataFrame, remove: bool = False) -> DataFrame:
         kind = F.lit("") if remove else F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
         return F.when(span["start"] >= at, kind).otherwise("")
 
-    clean = replaced(F.col("text"), F.col("spans"), general)
-    return with_spans(docs).select(*[clean.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
+    cleaned = with_spans(docs).withColumn("parts", F.transform("parts", lambda p: replaced(p["value"], p["spans"], general)))
+    text = F.when(F.size("parts") == 1, F.col("parts")[0]).otherwise(F.array_join("parts", ""))
+    return cleaned.select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def joined(spans: Column) -> Column:
@@ -215,8 +244,10 @@ def joined(spans: Column) -> Column:
 def personal_data(docs: DataFrame) -> DataFrame:
     """Per row of `docs` (doc_id, text): doc_id, a count per known kind, the SHA-256
     of the known spans as kind:start:end joined by commas, and all spans so joined."""
-    return with_spans(docs.select("doc_id", "text")).select(
-        "row.doc_id",
+    found = with_spans(docs.select("doc_id", "text"))
+    known, spans = (F.flatten(F.transform("parts", lambda p: _moved(p[name], p["start"]))).alias(name) for name in ("known", "spans"))
+    return found.select("row.doc_id", known, spans).select(
+        "doc_id",
         *map(_count, PATTERNS),
         F.sha2(joined(F.col("known")), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
