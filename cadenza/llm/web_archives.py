@@ -7,7 +7,8 @@ whole file. An index maps each record to its bundle, frame and place in the fram
 
 Pages with the same content are stored once: the page with the smallest id is a
 `response`, the others are `revisit` records that name it. A null payload is empty.
-Rows with a null id are left out; repeated rows become a record each.
+Rows with a null id are left out; repeated rows become a record each, also those that
+repeat an id with other content. Readers check every payload against its digest.
 
 Bundles are written by tasks that may run more than once. Each attempt writes files
 under names of its own, and only the index, written when all is done, says which
@@ -85,19 +86,20 @@ def seek_table(sizes: list[tuple[int, int]]) -> bytes:
     return struct.pack("<II", SKIPPABLE, len(body)) + body
 
 
-def frame_sizes(bundle: bytes) -> list[tuple[int, int]]:
-    """Each frame's compressed and full size, read from the end of a bundle."""
-    frames, _, magic = struct.unpack("<IBI", bundle[-9:])
+def frame_sizes(bundle: pa.NativeFile) -> list[tuple[int, int]]:
+    """Each frame's compressed and full size, from the end of an open bundle."""
+    end = bundle.size() - 9
+    frames, _, magic = struct.unpack("<IBI", bundle.read_at(9, end))
     if magic != SEEKABLE:
         raise ValueError("not a seekable bundle")
-    return [struct.unpack_from("<II", bundle, len(bundle) - 9 - 8 * (frames - i)) for i in range(frames)]
+    return list(struct.iter_unpack("<II", bundle.read_at(8 * frames, end - 8 * frames)))
 
 
-def read_frame(bundle: bytes, frame: int) -> bytes:
-    """The records of one frame; no other frame is decompressed."""
-    sizes = frame_sizes(bundle)
+def read_frame(bundle: pa.NativeFile, sizes: list[tuple[int, int]], frame: int) -> bytes:
+    """The records of one frame of an open bundle; no other frame is read."""
+    packed, full = sizes[frame]
     start = sum(s for s, _ in sizes[:frame])
-    return zstandard.ZstdDecompressor().decompress(bundle[start : start + sizes[frame][0]], max_output_size=max(1, sizes[frame][1]))
+    return zstandard.ZstdDecompressor().decompress(bundle.read_at(packed, start), max_output_size=max(1, full))
 
 
 class BundleWriter:
@@ -107,7 +109,7 @@ class BundleWriter:
         self.files, self.root = fs.FileSystem.from_uri(folder)
         self.attempt = uuid.uuid4().hex
         self.bundles = 0
-        self.compressor = zstandard.ZstdCompressor(level=3)
+        self.compressor = zstandard.ZstdCompressor(level=3, write_checksum=True)
         self._open()
 
     def _open(self) -> None:
@@ -142,17 +144,17 @@ class BundleWriter:
 
 
 def originals(pages: DataFrame) -> DataFrame:
-    """(page_id, original) with the smallest page_id of the same payload. Only ids
-    and digests are shuffled, and the minimum is combined before the shuffle."""
-    keys = pages.select("page_id", F.sha1(F.coalesce("html", F.lit(""))).alias("sha1"))
+    """(page_id, sha1, original) with the smallest page_id of the same payload. Only
+    ids and digests are shuffled, and the minimum is combined before the shuffle."""
+    keys = pages.select("page_id", "sha1")
     first = keys.groupBy("sha1").agg(F.min("page_id").alias("original"))
-    return keys.join(first, "sha1").select("page_id", "original").distinct()
+    return keys.join(first, "sha1").select("page_id", "sha1", "original").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write `pages` (page_id, url, html) as bundles into a new folder, which all
     executors reach, and return the index, kept in the folder as parquet."""
-    pages = pages.select(F.col("page_id").cast("long"), "url", "html").where("page_id IS NOT NULL")
+    pages = pages.select(F.col("page_id").cast("long"), "url", "html", F.sha1(F.coalesce("html", F.lit(""))).alias("sha1")).where("page_id IS NOT NULL")
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, places = BundleWriter(f"{folder}/bundles"), []
@@ -168,7 +170,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     files, root = fs.FileSystem.from_uri(folder)
     files.create_dir(f"{root}/bundles", recursive=True)
-    pages.join(originals(pages), "page_id").select("page_id", "url", "html", "original").mapInArrow(written, INDEX_SCHEMA).write.parquet(f"{folder}/index")
+    pages.join(originals(pages), ["page_id", "sha1"]).select("page_id", "url", "html", "original").mapInArrow(written, INDEX_SCHEMA).write.parquet(f"{folder}/index")
     return pages.sparkSession.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
 
 
@@ -182,24 +184,53 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         reader, base = fs.FileSystem.from_uri(folder)
         for batch in batches:
             for name in batch.column(0).to_pylist():
-                with reader.open_input_file(f"{base}/bundles/{name}") as source:
-                    bundle = source.read()
-                for frame in range(len(frame_sizes(bundle))):
-                    yield _record_batch(list(parse_records(read_frame(bundle, frame))))
+                with reader.open_input_file(f"{base}/bundles/{name}") as bundle:
+                    sizes = frame_sizes(bundle)
+                    for frame in range(len(sizes)):
+                        yield _record_batch(list(parse_records(read_frame(bundle, sizes, frame))))
 
     return bundles.repartition("bundle").mapInArrow(records, RECORD_SCHEMA)
 
 
+def read_pages(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:
+    """The records of the pages in `wanted` (page_id), with the columns of
+    `read_archives`. Of each bundle, only the seek table and the frames that hold
+    wanted records are read."""
+    index = spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
+    places = index.join(wanted.select(F.col("page_id").cast("long")).distinct(), "page_id")
+    frames = places.groupBy("bundle", "frame").agg(F.collect_list("offset").alias("offsets"), F.collect_list("length").alias("lengths"))
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, base = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for row in batch.to_pylist():
+                with reader.open_input_file(f"{base}/bundles/{row['bundle']}") as bundle:
+                    data = read_frame(bundle, frame_sizes(bundle), row["frame"])
+                yield _record_batch([r for at, size in zip(row["offsets"], row["lengths"]) for r in parse_records(data[at : at + size])])
+
+    return frames.mapInArrow(records, RECORD_SCHEMA)
+
+
 def _page(identifier: str | None) -> int | None:
     return int(identifier[len("<urn:page:") : -1]) if identifier else None
 
 
+def checked(fields: dict[str, str], body: bytes) -> tuple[int, str]:
+    """Length and digest of a record's full payload. Those of a response are worked out
+    from the payload itself, and an error tells if the record states others."""
+    stated = int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    if fields["WARC-Type"] == "response" and stated != (len(body), digest(body)):
+        raise ValueError(f"damaged payload in record {fields['WARC-Record-ID']}")
+    return stated
+
+
 def _record_batch(records: list[tuple[dict[str, str], bytes]]) -> pa.RecordBatch:
     heads = [head for head, _ in records]
+    payloads = [checked(head, body) for head, body in records]
     columns = {
         "page_id": pa.array([_page(h["WARC-Record-ID"]) for h in heads], pa.int64()),
-        "payload_bytes": pa.array([int(h["X-Payload-Length"]) for h in heads], pa.int64()),
-        "payload_digest": pa.array([h["WARC-Payload-Digest"].removeprefix("sha1:") for h in heads], pa.string()),
+        "payload_bytes": pa.array([size for size, _ in payloads], pa.int64()),
+        "payload_digest": pa.array([sha1 for _, sha1 in payloads], pa.string()),
         "record_type": pa.array([h["WARC-Type"] for h in heads], pa.string()),
         "refers_to": pa.array([_page(h.get("WARC-Refers-To")) for h in heads], pa.int64()),
         "url": pa.array([h["WARC-Target-URI"] for h in heads], pa.string()),
