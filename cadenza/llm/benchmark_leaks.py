@@ -8,8 +8,8 @@ scan of each text; where one occurs next to its partner, the passage around it i
 compared with the whole item by bit-parallel edit distance.
 
 Upper and lower case and runs of white space count as equal. Null texts hold nothing;
-items that are null or blank match none. Items shorter than MIN_CHARS match without
-edits and as whole words only. Repeated items each match; repeated documents are each
+items that are null or blank match none. Items too short for an edit match as whole
+words only. Repeated items each match; repeated documents are each
 reported.
 """
 
@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EDIT_PERCENT = 10
-MIN_CHARS = 20
 BLOCK_CHARS = 2_000_000  # characters of items searched for in one pass over the documents
 
 SCHEMA = "doc_id long, item_id long, edits int"
@@ -73,16 +72,16 @@ class Matcher:
     """Finds the items of one block in texts."""
 
     def __init__(self, items: list[tuple[int, str]], edit_percent: int) -> None:
-        self.items = [(i, text, len(text) * edit_percent // 100 if len(text) >= MIN_CHARS else 0) for i, text in items]
+        self.items = [(i, text, len(text) * edit_percent // 100) for i, text in items]
 
     @cached_property
     def pieces(self) -> ahocorasick.Automaton:
         """Every piece with its places: item, end in the item, length, and partner, which
-        follows the piece or, spelt backwards, precedes it. Short items are one piece
-        without a partner."""
+        follows the piece or, spelt backwards, precedes it. Items without an edit budget are
+        one piece without a partner."""
         where: dict[str, list[tuple[int, int, int, str | None, bool]]] = defaultdict(list)
         for k, (_, text, budget) in enumerate(self.items):
-            if len(text) < MIN_CHARS:
+            if not budget:
                 where[text].append((k, len(text), len(text), None, True))
                 continue
             pairs = budget // 2 + 1

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -128,11 +129,11 @@ def test_leaks_allow_a_tenth_of_edits(spark):
     assert benchmark_leaks.leaks(docs, items.limit(0)).count() == 0
 
 
-def test_short_items_match_as_whole_words(spark):
+def test_items_too_short_for_an_edit_match_as_whole_words(spark):
     docs = docs_of(spark, ["Who is  Ada?", "who is adam", "who was ada?", "so who is ada"])
-    items = spark.createDataFrame([(1, "who is ada"), (2, " ")], "item_id long, text string")
+    items = spark.createDataFrame([(1, "is ada"), (2, " ")], "item_id long, text string")
     assert {(r.doc_id, r.item_id, r.edits) for r in benchmark_leaks.leaks(docs, items).collect()} == {(0, 1, 0), (3, 1, 0)}
-    assert benchmark_leaks.leaks(docs, items, min_chars=benchmark_leaks.MIN_CHARS).count() == 0
+    assert benchmark_leaks.leaks(docs, items, min_chars=20).count() == 0
 
 
 def test_secrets(spark):
@@ -167,6 +168,35 @@ def test_personal_data(spark):
     assert all(f"term:{t.index('Zyxwert')}:{t.index('Zyxwert') + 7}" in got[3 + k].spans for k, t in enumerate(named))
 
 
+def plain_spans(text):
+    """The spans of the known forms by Python's own patterns."""
+
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    forms = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 12 <= len(re.sub("[^0-9]", "", v)) <= 19 and luhn(re.sub("[^0-9]", "", v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(re.sub("[^0-9]", "", v)) <= 15),
+    }
+    found = [(m.start(), k, kind, m.end()) for k, (kind, (form, valid)) in enumerate(forms.items()) for m in re.finditer(form, text) if valid(m.group())]
+    return ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found))
+
+
+def test_personal_data_in_long_and_random_texts(spark):
+    # Made-up addresses and numbers.
+    g = random.Random(10)
+    bits = ["a", "é", "@", ".", " ", " ", "-", "+", "(", ",", "\n", "7", "10.0.0.1", "a@b.co", "4111 1111 1111 1111", "+1 555 010 9999", "'", "語", "🎉"]
+    texts = ["".join(g.choices(bits, k=3000)) for _ in range(20)]
+    texts += [" ".join(f"u{k}@mail.example" for k in range(100_000)), "1" * 50_000 + " 10.0.0.1" * 2000]
+    got = {r.doc_id: r for r in personal_data.personal_data(docs_of(spark, texts)).collect()}
+    for k, text in enumerate(texts):
+        want = plain_spans(text)
+        assert got[k].base_sha256 == hashlib.sha256(want.encode()).hexdigest()
+    assert got[20].n_email == 100_000
+
+
 def test_disclosing_terms_are_found_away_from_their_entity(spark):
     # Made-up people and addresses.
     filler = [" ".join(f"{w}{k}" for w in WORDS) for k in range(60)]
@@ -223,9 +253,27 @@ def test_archives(spark, tmp_path):
     assert {k: (r.record_type, r.refers_to) for k, r in rows.items()} == {1: ("response", None), 2: ("response", None), 3: ("revisit", 2), 4: ("revisit", 1), 5: ("response", None), 6: ("response", None)}
     assert rows[3].payload_digest == base64.b32encode(hashlib.sha1("<p>é</p>".encode()).digest()).decode()
     for place in index.collect():
-        bundle = (tmp_path / "archive" / "bundles" / place.bundle).read_bytes()
-        record = web_archives.read_frame(bundle, place.frame)[place.offset : place.offset + place.length]
+        bundle = pa.BufferReader((tmp_path / "archive" / "bundles" / place.bundle).read_bytes())
+        record = web_archives.read_frame(bundle, web_archives.frame_sizes(bundle), place.frame)[place.offset : place.offset + place.length]
         assert web_archives.record_id(place.page_id).encode() in record
+    wanted = spark.createDataFrame([(5,), (3,), (3,), (99,)], "page_id long")
+    assert sorted(web_archives.read_pages(spark, str(tmp_path / "archive"), wanted).collect()) == [rows[3], rows[5]]
+
+
+def test_archived_pages_that_repeat_an_id(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "a"), (1, "u", "b"), (2, "v", "b"), (3, "w", "c")], "page_id long, url string, html string")
+    web_archives.write_archives(pages, str(tmp_path / "archive"))
+    rows = web_archives.read_archives(spark, str(tmp_path / "archive")).collect()
+    assert sorted((r.page_id, bytes(r.payload), r.refers_to or 0) for r in rows) == [(1, b"a", 0), (1, b"b", 0), (2, b"", 1), (3, b"c", 0)]
+
+
+def test_damaged_payloads_are_noticed():
+    record = web_archives.warc_record(1, "u", b"content", 1)
+    (whole,) = web_archives.parse_records(record)
+    assert web_archives.checked(*whole)[0] == 7
+    (damaged,) = web_archives.parse_records(record.replace(b"content", b"c0ntent"))
+    with pytest.raises(ValueError):
+        web_archives.checked(*damaged)
 
 
 def test_toxicity_finds_the_sentence(spark):
@@ -275,3 +323,15 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
     result = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert 0 < result.count() <= spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).count()
     assert result.where(F.col("ids").isNull()).count() == 0
+
+
+def test_items_of_any_length_are_leaks(spark, tmp_path):
+    # Made-up items of 5, 15 and 25 characters; one edit is allowed for every ten.
+    items = ["plume", "quartz lanterns", "violet harbour bell tower"]
+    texts = ["a plume b", "a plumes b", "a plums b", "so quartz lanterns", "so quarts lanterns", "so quarts lantern", "violet harbor bell towers", "violet bell", None]
+    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = docs_of(spark, texts)
+    found = benchmark_leaks.leaks(docs, spark.read.parquet(str(tmp_path / "benchmark.parquet"))).collect()
+    assert sorted(map(tuple, found)) == [(0, 0, 0), (3, 1, 0), (4, 1, 1), (6, 2, 1)]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 5, 7, 8]
