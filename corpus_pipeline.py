@@ -36,9 +36,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item. Items of a few words stand in many texts
-    by chance, so they remove none."""
-    found = benchmark_leaks.leaks(docs, read_table(spark, sf_dir, "benchmark"), min_chars=benchmark_leaks.MIN_CHARS)
+    """Documents that hold no benchmark item, however short."""
+    found = benchmark_leaks.leaks(docs, read_table(spark, sf_dir, "benchmark"))
     return without(docs, stored(found.select("doc_id").distinct(), "leaking"))
 
 
