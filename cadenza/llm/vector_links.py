@@ -15,7 +15,9 @@ Vectors that are null, empty or all zeros, or that hold null or non-finite compo
 link with nothing. Vectors of unequal length never link. Equal vectors link like others.
 
 The work grows with the pairs in neighbouring slabs. For vectors spread evenly over
-many dimensions that is a fixed share of all pairs, as for any exact method.
+many dimensions that is a fixed share of all pairs, as for any exact method. A vector is
+sent once to each tile that it meets, so tiles are as large as a task can well hold, and
+vectors travel in the type they came in.
 """
 
 from __future__ import annotations
@@ -26,14 +28,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cadenza.llm.components import connected
+from cadenza.llm.components import connected, smallest_reachable
 from cadenza.llm.tables import stored
 
 BLOCKS = 4
 UNIT = 1 << 20  # fixed-point steps of a coordinate
-TILE = 8192  # vectors of a slab that are compared in one place, about
-STRIP = 256  # of them that are compared at a time
+TILE = 65536  # vectors of a slab that are compared in one place, about
+STRIP, WIDTH = 256, 4096  # of them that are compared at a time
 SEED = 7
 
 
@@ -48,9 +51,22 @@ def block_bounds(size: int) -> list[int]:
     return [size * b // parts for b in range(parts + 1)]
 
 
+def component_type(vectors: DataFrame) -> str:
+    """The NumPy type that holds the components of `embedding` as they are."""
+    return "f4" if isinstance(vectors.schema["embedding"].dataType.elementType, T.FloatType) else "f8"
+
+
+def unit_rows(x: np.ndarray) -> np.ndarray:
+    """The rows of x as doubles of unit length."""
+    x = x.astype(np.float64)
+    x /= np.abs(x).max(1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
 def rotated(vectors: DataFrame) -> DataFrame:
-    """(vec_id, size, vector, place) for the vectors that can link: the components as
-    packed doubles, and the rotated unit vector in fixed-point numbers."""
+    """(vec_id, size, vector, place) for the vectors that can link: the packed components,
+    and the rotated unit vector in fixed-point numbers."""
+    kind = component_type(vectors)
 
     def turned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turns: dict[int, np.ndarray] = {}
@@ -63,9 +79,8 @@ def rotated(vectors: DataFrame) -> DataFrame:
                 scale = np.abs(x).max()
                 if not np.isfinite(scale) or scale == 0:
                     continue
-                unit = x / scale / np.linalg.norm(x / scale)
                 turn = turns.setdefault(len(x), rotation(len(x)) if len(x) not in turns else None)
-                rows.append((vec_id, len(x), unit.tobytes(), np.rint(unit @ turn * UNIT).tobytes()))
+                rows.append((vec_id, len(x), x.astype(kind).tobytes(), np.rint(unit_rows(x[None, :])[0] @ turn * UNIT).astype(np.int32).tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
                 ["vec_id", "size", "vector", "place"],
@@ -74,9 +89,13 @@ def rotated(vectors: DataFrame) -> DataFrame:
     return vectors.mapInArrow(turned, "vec_id long, size int, vector binary, place binary")
 
 
-def _squared(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Squared distances between the rows of x and y, exact for fixed-point numbers."""
-    return (x * x).sum(1)[:, None] + (y * y).sum(1)[None, :] - 2 * (x @ y.T)
+def _sides(place: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two forms of fixed-point rows. The product of one row's first and another's second
+    form is at least 0 if their squared distance is within the budget. It is exact."""
+    x = place.astype(np.float64)
+    half = (x * x).sum(1, keepdims=True) / 2
+    one = np.ones_like(half)
+    return np.hstack([x, one, budget / 2 - half]), np.hstack([x, -half, one])
 
 
 def tile_links(ids: np.ndarray, side: np.ndarray, vector: np.ndarray, place: np.ndarray, block: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -84,36 +103,41 @@ def tile_links(ids: np.ndarray, side: np.ndarray, vector: np.ndarray, place: np.
     smallest id that these links connect it to. `side` tells the tiles apart; if all
     are on one side the tile is compared with itself."""
     cut = block_bounds(place.shape[1])
+    parts = [slice(a, b) for a, b in zip(cut, cut[1:])]
     # Rounding moves each coordinate by half a step at most.
-    budget = [((2 - 2 * cosine) * (b - a) / place.shape[1] + 1e-4) * UNIT**2 for a, b in zip(cut, cut[1:])]
+    budget = [int(((2 - 2 * cosine) * (p.stop - p.start) / place.shape[1] + 1e-4) * UNIT**2) for p in parts]
     across = bool(side.any() and not side.all())
     left, right = (np.flatnonzero(side == 0), np.flatnonzero(side == 1)) if across else (np.arange(len(ids)),) * 2
+    first, second = _sides(place[:, parts[block]], budget[block])
+    first, second = first[left], second[right]
     count, label = np.zeros(len(ids), dtype=np.int64), ids.copy()
     for s in range(0, len(left), STRIP):
-        a = left[s : s + STRIP]
-        b = right if across else right[s:]
-        near = _squared(place[a, cut[block] : cut[block + 1]], place[b, cut[block] : cut[block + 1]]) <= budget[block]
-        if not across:
-            near &= a[:, None] < b[None, :]
-        rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
-        if not len(rows):
-            continue
-        a, b = a[rows], b[columns]
-        linked = near[np.ix_(rows, columns)] & (vector[a] @ vector[b].T >= cosine)
-        for earlier in range(block):
-            part = slice(cut[earlier], cut[earlier + 1])
-            linked &= _squared(place[a, part], place[b, part]) > budget[earlier]
-        count[a] += linked.sum(1)
-        count[b] += linked.sum(0)
-        for i in np.flatnonzero(linked.any(1)):
-            joined = np.unique(np.append(label[b[linked[i]]], label[a[i]]))
-            if len(joined) > 1:
-                label[np.isin(label, joined)] = joined[0]
+        start = 0 if across else s
+        for t in range(start, len(right), WIDTH):
+            near = first[s : s + STRIP] @ second[t : t + WIDTH].T >= 0
+            if not across and t == start:
+                near = np.triu(near, 1)
+            rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
+            if not len(rows):
+                continue
+            a, b = left[s + rows], right[t + columns]
+            linked = near[np.ix_(rows, columns)] & (unit_rows(vector[a]) @ unit_rows(vector[b]).T >= cosine)
+            for earlier in range(block):
+                linked &= _sides(place[a, parts[earlier]], budget[earlier])[0] @ _sides(place[b, parts[earlier]], budget[earlier])[1].T < 0
+            i, j = np.nonzero(linked)
+            if not len(i):
+                continue
+            count[a] += linked.sum(1)
+            count[b] += linked.sum(0)
+            joined, root = smallest_reachable(label[a[i]], label[b[j]])
+            at = np.minimum(np.searchsorted(joined, label), len(joined) - 1)
+            label = np.where(joined[at] == label, root[at], label)
     return count, label
 
 
-def block_links(vectors: DataFrame, cosine: float) -> DataFrame:
-    """(vec_id, links, root) per vector and place where it has links."""
+def block_links(vectors: DataFrame, cosine: float, kind: str) -> DataFrame:
+    """(vec_id, links, root) per vector and place where it has links; `kind` is the
+    type of the packed components."""
     slab = F.struct("size", "block", "slab")
     width = float(np.sqrt((2 - 2 * cosine) / BLOCKS + 1e-3))
 
@@ -121,7 +145,7 @@ def block_links(vectors: DataFrame, cosine: float) -> DataFrame:
         for batch in batches:
             rows = []
             for vec_id, size, place in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                x, cut = np.frombuffer(place.as_buffer(), dtype=np.float64), block_bounds(size)
+                x, cut = np.frombuffer(place.as_buffer(), dtype=np.int32), block_bounds(size)
                 rows += [(vec_id, size, b, int(np.floor(x[cut[b]] / UNIT / max(width, np.sqrt((2 - 2 * cosine) * (cut[b + 1] - cut[b]) / size + 1e-3))))) for b in range(len(cut) - 1)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int32(), pa.int32(), pa.int32()))], ["vec_id", "size", "block", "slab"]
@@ -159,7 +183,7 @@ def block_links(vectors: DataFrame, cosine: float) -> DataFrame:
 
     def linked(key: tuple, table: pa.Table) -> pa.Table:
         size = key[0].as_py()
-        vector, place = (np.frombuffer(b"".join(x.as_py() for x in table[c]), dtype=np.float64).reshape(-1, size) for c in ("vector", "place"))
+        vector, place = (np.frombuffer(b"".join(table[c].to_pylist()), dtype=t).reshape(-1, size) for c, t in (("vector", kind), ("place", np.int32)))
         ids = table["vec_id"].to_numpy()
         count, label = tile_links(ids, table["side"].to_numpy(), vector, place, key[1].as_py(), cosine)
         found = count > 0
@@ -173,7 +197,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """Per row of `vectors` (vec_id, embedding): vec_id, n_links, component_id (the
     smallest vec_id reachable over links) and kept, true for one of each group."""
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    parts = stored(block_links(stored(rotated(vectors.where("vec_id IS NOT NULL")), "rotated"), cosine), "vector-links")
+    placed = stored(rotated(vectors.where("vec_id IS NOT NULL")), "rotated")
+    parts = stored(block_links(placed, cosine, component_type(vectors)), "vector-links")
     totals = parts.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     groups = connected(parts.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "vec_id")
     component = F.coalesce("component", "vec_id")

@@ -102,6 +102,23 @@ def test_near_vectors(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {i: (sum(i in p for p in links), c, c == i) for i, c in expected.items()}
 
 
+def test_near_vectors_over_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "TILE", 20)
+    monkeypatch.setattr(vector_links, "STRIP", 4)
+    monkeypatch.setattr(vector_links, "WIDTH", 8)
+    g = np.random.default_rng(5)
+    base = g.standard_normal((30, 8))
+    rows = np.array([base[k % 30] + g.standard_normal(8) * 0.15 for k in range(150)], dtype=np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    links = [(i, j) for i, j in itertools.combinations(range(150), 2) if unit[i] @ unit[j] >= 0.9]
+    expected = roots(range(150), links)
+    assert {r.vec_id: (r.n_links, r.component_id) for r in vector_links.near_vectors(vectors).collect()} == {i: (sum(i in p for p in links), c) for i, c in expected.items()}
+    # Each tile that a vector meets gets a copy of it, so a copy must be small.
+    sent = vector_links.rotated(vectors).selectExpr("max(length(vector) + length(place))").first()[0]
+    assert sent == 8 * (4 + 4)
+
+
 def test_tokens_equal_the_library(spark):
     ranks = rank_file()
     own = tokens.Codec(ranks)
