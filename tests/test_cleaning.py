@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadenza.operators import cleaning, scaling
+from cadenza.plans.catalog import build_catalog
 from cadenza.sources.tables import ingest_export
 from tests.helpers import export_rows
 
@@ -74,3 +75,10 @@ def test_scaling_uses_population_deviation(spark):
 def test_missing_feature_column_is_rejected(spark):
     with pytest.raises(ValueError):
         scaling.select_features(spark.createDataFrame([(1,)], "track_id int"), ["tempo"])
+
+
+def test_catalog_tables_are_built_when_asked_for(spark):
+    catalog = build_catalog(export_rows(spark, [{}, {"track_id": "t0"}]))
+    assert catalog.lines.count() == 2 and set(vars(catalog)) == {"lines"}
+    assert catalog.tracks.count() == 1 and "grams" not in vars(catalog)
+    catalog.lines.unpersist()
