@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.operators import recommend, resolve
+from cadenza.operators import recommend, resolve, similarity
 from cadenza.schema import TRACK_INFO, Z_FEATURES
 
 
@@ -158,3 +158,16 @@ def test_requests_for_one_seed_get_their_own_lengths(spark):
     lists = {q: [r.track_id for r in got if r.query_id == q] for q in (1, 2, 3)}
     assert [len(lists[q]) for q in (1, 2, 3)] == [3, 49, 1]
     assert lists[1] == lists[2][:3]
+
+
+def test_best_of_many_candidates_equal_a_full_sort():
+    rng = np.random.default_rng(3)
+    u = rng.normal(size=(9000, 4))
+    u[2000:2600] = u[0]  # equal candidates, which row_no must decide between
+    u /= np.linalg.norm(u, axis=1)[:, None]
+    row_no, want = rng.permutation(len(u)), rng.integers(1, 40, size=50)
+    row, column, score = similarity._nearest(u[:50], u, row_no, want)
+    for i in range(50):
+        scores = u @ u[i]
+        best = np.lexsort((row_no, -np.round(scores, 9)))[: want[i]]
+        assert column[row == i].tolist() == best.tolist() and np.allclose(score[row == i], scores[best])
