@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.operators import cleaning, scaling
+from cadenza.operators import cleaning, profiling, scaling
 from cadenza.plans.catalog import build_catalog
 from cadenza.sources.tables import ingest_export
 from tests.helpers import export_rows
@@ -82,3 +82,10 @@ def test_catalog_tables_are_built_when_asked_for(spark):
     assert catalog.lines.count() == 2 and set(vars(catalog)) == {"lines"}
     assert catalog.tracks.count() == 1 and "grams" not in vars(catalog)
     catalog.lines.unpersist()
+
+
+def test_distinct_counts_take_lines_delivered_twice_once(spark):
+    rows = [{"line_no": 1}, {"line_no": 2, "track_id": "t0"}, {"line_no": 3, "playlist_genre": None}, {"line_no": 4, "playlist_genre": None}]
+    lines = export_rows(spark, rows)
+    found = {r.playlist_genre: (r.lines, r.n_tracks, r.n_playlists) for r in profiling.approx_distinct_counts(lines.union(lines)).collect()}
+    assert found == {"pop": (2, 1, 1), None: (2, 2, 1)}
