@@ -77,6 +77,30 @@ def test_no_cluster_stays_empty(spark, planted):
     assert inertia == pytest.approx(0) and (cents == 1).all(1).sum() == 1
 
 
+def test_refining_reads_only_points_near_a_border(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(3000, 10)) * np.array([4, 3, *[0.3] * 8])
+    read, stats_of = [], clustering._lloyd_stats
+
+    def counted(data, cents, dims):
+        stats = stats_of(data, cents, dims)
+        read.append(stats["n"].sum())
+        return stats
+
+    monkeypatch.setattr(clustering, "_lloyd_stats", counted)
+    start = x[:4]
+    fit = clustering.refine(points_frame(spark, x), clustering.KMeansFit(4, 0, start, 0.0, 0))
+    expected, moving = start, True
+    while moving:
+        label = ((x[:, None] - expected[None]) ** 2).sum(-1).argmin(1)
+        means = np.array([x[label == j].mean(0) for j in range(4)])
+        moving, expected = np.abs(means - expected).max() > 1e-9, means
+    assert np.allclose(fit.centroids, expected)
+    assert fit.inertia == pytest.approx(((x - expected[label]) ** 2).sum())
+    assert fit.iterations == len(read) - 1
+    assert read[-1] == len(x) and max(read[:-1]) < len(x) / 4
+
+
 def test_every_elbow_model_is_near_the_reference(spark, planted):
     x, df = planted
     ks = list(range(2, 16))
